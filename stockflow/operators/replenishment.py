@@ -87,6 +87,34 @@ def _excluded_peer_flag(movement: DataFrame, warehouse: DataFrame, codes) -> Dat
     ).drop("excluded_dest")
 
 
+EXCLUDED_COLUMNS = ["movement_id", "doc_no", "line_no", "org_id", "warehouse_id", "item_id", "move_date",
+                    "direction", "qty", "peer_warehouse_id"]
+
+
+def exclude_destinations(movement: DataFrame, warehouse: DataFrame, codes) -> DataFrame:
+    """Postings once each, without transfer documents into warehouses with a listed code.
+
+    A transfer leg whose peer warehouse has a listed code marks its document;
+    both legs of a marked document go (an anti join on doc_no, so nulls never
+    drop anything). Codes match exactly and no warehouse status applies; an
+    empty list keeps every posting.
+    """
+    rows = distinct_movements(movement, [*EXCLUDED_COLUMNS, "kind"])
+    codes = list(codes or [])
+    if codes:
+        dest = warehouse.filter(F.col("warehouse_code").isin(codes)).select(
+            F.col("warehouse_id").alias("peer_warehouse_id")
+        ).distinct()
+        marked = (
+            rows.filter(canonical_kind("kind") == "transfer")
+            .join(dest, "peer_warehouse_id", "left_semi")
+            .select("doc_no")
+            .distinct()
+        )
+        rows = rows.join(marked, "doc_no", "left_anti")
+    return rows.select(*EXCLUDED_COLUMNS)
+
+
 def movement_history(
     movement: DataFrame,
     as_of,

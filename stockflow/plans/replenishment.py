@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from stockflow.functions.columns import as_date, date_lit
 from stockflow.operators import replenishment as rp
-from stockflow.operators.clean import PLAN_KEY
+from stockflow.operators.clean import PLAN_KEY, current_purchase_lines
 from stockflow.session import run_dir
-from stockflow.sources.store import read_snapshot, snapshot_schema, write_snapshot
+from stockflow.sources.store import merge_by_key, read_snapshot, snapshot_schema, write_snapshot
 from stockflow.sources.tables import Tables
 
 AS_OF = "2024-04-20"
@@ -225,3 +225,54 @@ def scoped_plan_job(spark: SparkSession, source: str, org_id=None, item_codes=()
     plan = rp.scope_plan(plan, tables.material, tables.warehouse, org_id, item_codes, group_code,
                          category_codes, warehouse_codes)
     return plan.select(*PLAN_KEY, "rate_5d", "stockout_date", "purchase_flag", "order_qty")
+
+
+def plan_override_current_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the planners' edit log into the current override table keyed by plan row.
+
+    The table keeps every edit it has seen (re-sent edits count once) and the
+    current values are resolved from that log, so replaying edits changes
+    nothing and the result never depends on arrival order.
+    """
+    target = target or run_dir(spark, "plan_override_current")
+    edits = Tables(spark, source).plan_override
+    log = merge_by_key(spark, f"{target}/log", edits, lambda rows: rows.dropDuplicates(["override_id"]))
+    return rp.override_values(log)
+
+
+def purchase_line_current_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Upsert the purchase line change log into the current-state table keyed by line_id.
+
+    Stored and arriving rows are resolved together: the highest revision wins
+    and the distinct revisions seen are counted, so a late lower revision
+    never replaces a higher one and a rerun with the same log changes nothing.
+    """
+    target = target or run_dir(spark, "purchase_line_current")
+    log = Tables(spark, source).purchase_line
+    seen = log.select("line_id", "revision").distinct().groupBy("line_id").agg(
+        F.collect_set("revision").alias("seen_revisions")
+    )
+    current = current_purchase_lines(log).join(seen, "line_id")
+    updates = current.select("line_id", "revision", "seen_revisions", *CURRENT_REST)
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy("line_id").agg(
+            F.max_by(F.struct("revision", *CURRENT_REST), "revision").alias("cur"),
+            F.array_distinct(F.flatten(F.collect_list("seen_revisions"))).alias("seen_revisions"),
+        )
+        return merged.select("line_id", "cur.revision", "seen_revisions", *[f"cur.{c}" for c in CURRENT_REST])
+
+    stored = merge_by_key(spark, target, updates, resolve)
+    return stored.select(
+        "line_id", "revision", F.size("seen_revisions").cast("bigint").alias("revisions"), *CURRENT_REST
+    )
+
+
+CURRENT_REST = ["po_no", "org_id", "warehouse_id", "item_id", "due_date", "order_qty", "open_qty",
+                "doc_status", "revised_at"]
+
+
+def exclude_destinations_job(spark: SparkSession, source: str, codes=EXCLUDED_DEST_CODES) -> DataFrame:
+    """Postings without the transfer documents whose receiving warehouse has a listed code."""
+    tables = Tables(spark, source)
+    return rp.exclude_destinations(tables.movement, tables.warehouse, codes)

@@ -305,3 +305,24 @@ SCOPED_PLAN_SQL = plan_sql(
 SELECT org_id, warehouse_id, item_id, rate_5d, stockout_date, purchase_flag, order_qty
 FROM plan WHERE org_id = (SELECT min(org_id) FROM movement)
 """
+
+EXCLUDE_DESTINATIONS_SQL = """
+WITH mv AS (SELECT DISTINCT movement_id, doc_no, line_no, org_id, warehouse_id, item_id, move_date, direction, qty,
+                            peer_warehouse_id, kind FROM movement),
+marked AS (
+  SELECT DISTINCT doc_no FROM mv
+  WHERE lower(trim(kind)) = 'transfer'
+    AND peer_warehouse_id IN (SELECT warehouse_id FROM warehouse WHERE warehouse_code IN ('CK01.001', 'CK02.002'))
+)
+SELECT movement_id, doc_no, line_no, org_id, warehouse_id, item_id, move_date, direction, qty, peer_warehouse_id
+FROM mv WHERE doc_no NOT IN (SELECT doc_no FROM marked)
+"""
+
+PURCHASE_LINE_CURRENT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM purchase_line),
+r AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY revision DESC) AS rn,
+             count(*) OVER (PARTITION BY line_id) AS revisions FROM d)
+SELECT line_id, revision, revisions, po_no, org_id, warehouse_id, item_id, due_date, order_qty, open_qty,
+       doc_status, revised_at
+FROM r WHERE rn = 1
+"""
