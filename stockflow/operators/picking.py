@@ -62,7 +62,8 @@ def shop_stops(route_header: DataFrame, route_stop: DataFrame) -> DataFrame:
     """One stop per shop: the greatest (route_doc_id, stop_id) among approved sheets."""
     stops = approved_stops(route_header, route_stop)
     chosen = stops.groupBy("shop_id").agg(
-        F.max_by(F.struct("route_no", "batch_no", "stop_id", "stop_seq"), F.struct("route_doc_id", "stop_id")).alias("s")
+        F.max_by(F.struct("route_no", "batch_no", "stop_id", "stop_seq", "shop_name"),
+                 F.struct("route_doc_id", "stop_id")).alias("s")
     )
     return chosen.select(
         "shop_id",
@@ -70,20 +71,23 @@ def shop_stops(route_header: DataFrame, route_stop: DataFrame) -> DataFrame:
         F.col("s.batch_no").alias("batch_no"),
         F.col("s.stop_id").alias("stop_id"),
         F.col("s.stop_seq").alias("stop_seq"),
+        F.col("s.shop_name").alias("shop_name"),
     )
 
 
 def route_demand(shop_order: DataFrame, route_header: DataFrame, route_stop: DataFrame,
-                 demand_filter: Column | None = None) -> DataFrame:
+                 demand_filter: Column | None = None, with_shop_name: bool = False) -> DataFrame:
     """Approved demand lines, once each, with their shop's route, batch and stop.
 
     ``demand_filter`` restricts the order lines before de-duplication (a date,
     an organisation), so it reaches the Parquet scan. Shops without a stop
-    are left out; quantities are never converted between units.
+    are left out; quantities are never converted between units. With
+    ``with_shop_name`` the chosen stop's shop name comes along.
     """
     orders = shop_order if demand_filter is None else shop_order.filter(demand_filter)
     demand = approved_demand(orders, DEMAND_COLUMNS)
-    return demand.join(shop_stops(route_header, route_stop), "shop_id", "inner").select(*ROUTED_COLUMNS)
+    cols = [*ROUTED_COLUMNS, "shop_name"] if with_shop_name else ROUTED_COLUMNS
+    return demand.join(shop_stops(route_header, route_stop), "shop_id", "inner").select(*cols)
 
 
 def delivery_scope(routed: DataFrame, delivery_date, org_id=None, route_no=None, batch_no=None) -> DataFrame:

@@ -12,14 +12,13 @@ WITH stops AS (
   FROM route_stop s JOIN route_header h ON h.route_doc_id = s.route_doc_id AND h.doc_status = 'C'
 ),
 shop AS (
-  SELECT shop_id, arg_max(route_no, (route_doc_id, stop_id)) AS route_no,
-         arg_max(batch_no, (route_doc_id, stop_id)) AS batch_no, arg_max(stop_id, (route_doc_id, stop_id)) AS stop_id,
-         arg_max(stop_seq, (route_doc_id, stop_id)) AS stop_seq
-  FROM stops GROUP BY shop_id
+  SELECT shop_id, route_no, batch_no, stop_id, stop_seq, shop_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY route_doc_id DESC, stop_id DESC) AS pick FROM stops
+  ) WHERE pick = 1
 ),
 demand AS (SELECT DISTINCT order_line_id, org_id, shop_id, item_id, unit_id, delivery_date, qty
            FROM shop_order WHERE doc_status = 'C'),
-routed AS (SELECT d.*, s.route_no, s.batch_no, s.stop_id, s.stop_seq FROM demand d JOIN shop s USING (shop_id))
+routed AS (SELECT d.*, s.route_no, s.batch_no, s.stop_id, s.stop_seq, s.shop_name FROM demand d JOIN shop s USING (shop_id))
 """
 
 ROUTE_LIST_SQL = ROUTED + "SELECT DISTINCT route_no FROM stops"
@@ -30,7 +29,7 @@ SELECT '' AS batch UNION ALL SELECT DISTINCT CAST(batch_no AS VARCHAR) FROM stop
 
 APPROVED_STOPS_SQL = ROUTED + "SELECT * FROM stops"
 
-ROUTE_DEMAND_SQL = ROUTED + "SELECT * FROM routed"
+ROUTE_DEMAND_SQL = ROUTED + "SELECT * EXCLUDE (shop_name) FROM routed"
 
 ROUTE_PICK_TOTALS_SQL = ROUTED + """
 SELECT org_id, delivery_date, route_no, item_id, unit_id, CAST(sum(qty) AS DECIMAL(28,4)) AS qty, count(*) AS lines
