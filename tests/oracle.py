@@ -12,10 +12,6 @@ import duckdb
 from stockflow import schemas
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_rows(source: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in schemas.TABLES:
