@@ -36,6 +36,22 @@ def stock_summary_job(spark: SparkSession, source: str, start=START, end=END, sk
     return summary(Tables(spark, source), start, end, skip_internal, skip_adjustments)
 
 
+# Summary dimensions with the lot number added; postings without a lot share one row per key.
+LOT_DIMS = [*lg.SUMMARY_KEY, "lot_no"]
+LEDGER_COLUMNS = ["movement_id", "org_id", "warehouse_id", "item_id", "move_date", "kind", "direction", "qty", "amount"]
+
+
+def stock_summary_by_lot_job(spark: SparkSession, source: str, start=START, end=END) -> DataFrame:
+    """The stock summary per organisation, warehouse, item and lot number.
+
+    Lots are tracked inside a warehouse, so the roll-forward of every lot is
+    kept apart; the lot column only widens the grouping key, and the summary
+    stays one partial aggregation per map task and one shuffle.
+    """
+    rows = lg.ledger_scope(Tables(spark, source).movement, end, columns=[*LEDGER_COLUMNS, "lot_no"])
+    return lg.stock_summary(rows, start, end, LOT_DIMS)
+
+
 def stock_summary_by_period_job(spark: SparkSession, source: str, start=YEAR_START, end=END) -> DataFrame:
     rows = lg.ledger_scope(Tables(spark, source).movement, end)
     return lg.stock_summary_by_period(rows, start, end)

@@ -35,6 +35,28 @@ summary AS (
 )
 """
 
+STOCK_SUMMARY_BY_LOT_SQL = """
+WITH mv AS (
+  SELECT DISTINCT movement_id, org_id, warehouse_id, item_id, lot_no, move_date, direction, qty,
+         coalesce(amount, 0) AS amount
+  FROM movement WHERE move_date <= DATE '2024-04-30'
+),
+s AS (
+  SELECT org_id, warehouse_id, item_id, lot_no,
+    CAST(coalesce(sum(direction * qty) FILTER (WHERE move_date < DATE '2024-04-01'), 0) AS DECIMAL(38,4)) AS opening_qty,
+    CAST(coalesce(sum(direction * amount) FILTER (WHERE move_date < DATE '2024-04-01'), 0) AS DECIMAL(38,2)) AS opening_amount,
+    CAST(coalesce(sum(qty) FILTER (WHERE move_date >= DATE '2024-04-01' AND direction = 1), 0) AS DECIMAL(38,4)) AS received_qty,
+    CAST(coalesce(sum(amount) FILTER (WHERE move_date >= DATE '2024-04-01' AND direction = 1), 0) AS DECIMAL(38,2)) AS received_amount,
+    CAST(coalesce(sum(qty) FILTER (WHERE move_date >= DATE '2024-04-01' AND direction = -1), 0) AS DECIMAL(38,4)) AS issued_qty,
+    CAST(coalesce(sum(amount) FILTER (WHERE move_date >= DATE '2024-04-01' AND direction = -1), 0) AS DECIMAL(38,2)) AS issued_amount
+  FROM mv GROUP BY ALL
+)
+SELECT org_id, warehouse_id, item_id, lot_no, opening_qty, opening_amount, received_qty, received_amount, issued_qty,
+       issued_amount, CAST(opening_qty + received_qty - issued_qty AS DECIMAL(38,4)) AS closing_qty,
+       CAST(opening_amount + received_amount - issued_amount AS DECIMAL(38,2)) AS closing_amount
+FROM s
+"""
+
 STOCK_SUMMARY_SQL = SUMMARY + """
 SELECT org_id, warehouse_id, item_id, opening_qty, opening_amount, received_qty, received_amount, issued_qty,
        issued_amount, closing_qty, closing_amount FROM summary

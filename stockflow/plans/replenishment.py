@@ -8,11 +8,12 @@ shared folder unless a target is given, and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions.columns import as_date, date_lit
+from stockflow.operators import layout
 from stockflow.operators import replenishment as rp
 from stockflow.operators.clean import PLAN_KEY, current_purchase_lines
 from stockflow.session import run_dir
@@ -195,10 +196,16 @@ def enrich_plan_master_data_job(spark: SparkSession, source: str, as_of=AS_OF) -
 
 
 def number_plan_lines_job(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
-    """Number each organisation's plan document 1..n by (warehouse_id, item_id)."""
+    """Number each organisation's plan document 1..n by (warehouse_id, item_id).
+
+    Plan rows are unique per key, so a bucket of one warehouse and a range of
+    item ids holds at most ``BUCKET_ROWS`` rows, and the numbering of an
+    organisation that holds most of the plan is still spread over many tasks.
+    """
     plan = build_plan(Tables(spark, source), as_of).select(*PLAN_KEY)
-    w = Window.partitionBy("org_id").orderBy("warehouse_id", "item_id")
-    return plan.select("org_id", F.row_number().over(w).alias("line_no"), "warehouse_id", "item_id")
+    bucket = F.struct(F.col("warehouse_id"), F.floor(F.col("item_id") / layout.BUCKET_ROWS).alias("b"))
+    numbered = layout.bucketed_numbering(plan, ["org_id"], bucket, ["warehouse_id", "item_id"], "line_no")
+    return numbered.select("org_id", F.col("line_no").cast("int").alias("line_no"), "warehouse_id", "item_id")
 
 
 def smallest_org(movement: DataFrame):

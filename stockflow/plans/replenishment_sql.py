@@ -18,8 +18,8 @@ def plan_sql(as_of: str = AS_OF, today: str | None = None, horizon: int = 15, up
     today = today or as_of
     codes = ", ".join(f"'{c}'" for c in excluded_codes)
     excluded = (
-        f"AND NOT (kind = 'transfer' AND peer_warehouse_id IN "
-        f"(SELECT warehouse_id FROM warehouse WHERE warehouse_code IN ({codes})))"
+        f"AND NOT coalesce(kind = 'transfer' AND peer_warehouse_id IN "
+        f"(SELECT warehouse_id FROM warehouse WHERE warehouse_code IN ({codes})), false)"
         if excluded_codes
         else ""
     )
