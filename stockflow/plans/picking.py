@@ -71,8 +71,10 @@ def validation_failures(route_lines: DataFrame, batch_lines: DataFrame, material
     """Every reason a document cannot be published, one row per failed check.
 
     Document checks (organisation, date) give rows without a line number;
-    each line is checked for a known item and a known unit, two semi joins
-    against the small item master.
+    each line is checked for a known item and a known unit. All checks run in
+    one pass over the lines: two lookups against the small item master flag
+    each line, its problems are exploded into rows, and only those rows, not
+    the lines, are shuffled to drop the copies of document-level problems.
     """
     lines = route_lines.select(
         F.lit("route").alias("doc_type"), "org_id", "delivery_date",
@@ -82,19 +84,28 @@ def validation_failures(route_lines: DataFrame, batch_lines: DataFrame, material
         F.col("seq").alias("line_seq"), "item_id", "unit_id",
     ))
     doc_keys = ["doc_type", "org_id", "delivery_date", "doc_key"]
-    docs = lines.select(*doc_keys).distinct()
-    null_line = [F.lit(None).cast("int").alias("line_seq"), F.lit(None).cast("bigint").alias("item_id"),
-                 F.lit(None).cast("bigint").alias("unit_id")]
-    missing_org = docs.filter(F.col("org_id").isNull()).select(*doc_keys, *null_line, F.lit("missing_org").alias("problem"))
-    missing_date = docs.filter(F.col("delivery_date").isNull()).select(
-        *doc_keys, *null_line, F.lit("missing_date").alias("problem"))
-    items = material.select("item_id").distinct()
-    units = material.select("unit_id").distinct()
-    unknown_item = lines.join(items, "item_id", "left_anti").withColumn("problem", F.lit("unknown_item"))
-    unknown_unit = lines.join(units, "unit_id", "left_anti").withColumn("problem", F.lit("unknown_unit"))
+    items = material.select("item_id").distinct().withColumn("_item_known", F.lit(True))
+    units = material.select("unit_id").distinct().withColumn("_unit_known", F.lit(True))
+    checked = lines.join(items, "item_id", "left").join(units, "unit_id", "left")
+
+    def doc_problem(name: str, failed) -> F.Column:
+        return F.when(failed, F.struct(
+            F.lit(None).cast("int").alias("line_seq"), F.lit(None).cast("bigint").alias("item_id"),
+            F.lit(None).cast("bigint").alias("unit_id"), F.lit(name).alias("problem"),
+        ))
+
+    def line_problem(name: str, failed) -> F.Column:
+        return F.when(failed, F.struct("line_seq", "item_id", "unit_id", F.lit(name).alias("problem")))
+
+    found = F.array(
+        doc_problem("missing_org", F.col("org_id").isNull()),
+        doc_problem("missing_date", F.col("delivery_date").isNull()),
+        line_problem("unknown_item", F.col("_item_known").isNull()),
+        line_problem("unknown_unit", F.col("_unit_known").isNull()),
+    )
+    problems = checked.select(*doc_keys, F.explode(F.filter(found, lambda x: x.isNotNull())).alias("f"))
     cols = [*doc_keys, "line_seq", "item_id", "unit_id", "problem"]
-    return (missing_org.select(*cols).unionByName(missing_date.select(*cols))
-            .unionByName(unknown_item.select(*cols)).unionByName(unknown_unit.select(*cols)))
+    return problems.select(*doc_keys, "f.*").select(*cols).distinct()
 
 
 def publish_documents(spark: SparkSession, docs: DataFrame, failures: DataFrame, target: str, delivery_date,
