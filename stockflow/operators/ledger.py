@@ -132,56 +132,61 @@ def months(start, end) -> Column:
     return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
 
 
-def stock_summary_by_period(rows: DataFrame, start, end, dims: list[str] = SUMMARY_KEY) -> DataFrame:
-    """Monthly roll-forward: one row per key and month, months without activity included.
-
-    Postings are summed per key and month (everything before the first month
-    falls into one opening bucket) in one aggregate; each key then holds at
-    most one entry per month, from which the month series and its running
-    opening balance are built with array functions in the same task.
+def _monthly_roll_forward(rows: DataFrame, start, end, keys: list[str],
+                          measures: list[tuple[str, Column, T.DataType]]) -> DataFrame:
+    """One row per key and month with opening, received, issued and closing of each measure.
+
+    ``measures`` are (name, value, type): a value is summed signed by the
+    posting's direction for the balance, and unsigned by direction for the
+    month's receipts and issues. Postings are summed per key and month in one
+    aggregate (everything before the first month falls into one opening
+    bucket), so each key holds at most one entry per month; the month series
+    and its running opening balance are then built from those entries with
+    array functions in the same task, and no window spans a key's postings.
     """
-    amount = F.coalesce(F.col("amount"), F.lit(0).cast(T.DecimalType(18, 2)))
     d = F.col("direction").cast(T.DecimalType(10, 0))
     first = F.trunc(date_lit(start), "month")
     bucket = F.when(F.col("move_date") < first, F.lit(None).cast("date")).otherwise(F.trunc("move_date", "month"))
-    per_month = (
-        rows.filter(F.col("move_date") <= date_lit(end))
-        .withColumn("month", bucket)
-        .groupBy(*dims, "month")
-        .agg(
-            F.sum(F.col("qty") * d).cast(QTY_TOTAL).alias("net_qty"),
-            F.sum(amount * d).cast(AMOUNT_TOTAL).alias("net_amount"),
-            F.sum(F.when(F.col("direction") == 1, F.col("qty"))).cast(QTY_TOTAL).alias("received_qty"),
-            F.sum(F.when(F.col("direction") == 1, amount)).cast(AMOUNT_TOTAL).alias("received_amount"),
-            F.sum(F.when(F.col("direction") == -1, F.col("qty"))).cast(QTY_TOTAL).alias("issued_qty"),
-            F.sum(F.when(F.col("direction") == -1, amount)).cast(AMOUNT_TOTAL).alias("issued_amount"),
-        )
-    )
-    entries = per_month.groupBy(*dims).agg(
-        F.collect_list(F.struct("month", "net_qty", "net_amount", "received_qty", "received_amount", "issued_qty",
-                                "issued_amount")).alias("e")
-    )
-    zq, za = F.lit(0).cast(QTY_TOTAL), F.lit(0).cast(AMOUNT_TOTAL)
+    sums = []
+    for name, value, dtype in measures:
+        sums += [
+            F.sum(value * d).cast(dtype).alias(f"net_{name}"),
+            F.sum(F.when(F.col("direction") == 1, value)).cast(dtype).alias(f"received_{name}"),
+            F.sum(F.when(F.col("direction") == -1, value)).cast(dtype).alias(f"issued_{name}"),
+        ]
+    per_month = rows.filter(F.col("move_date") <= date_lit(end)).withColumn("month", bucket).groupBy(
+        *keys, "month").agg(*sums)
+    fields = [c for c in per_month.columns if c not in keys]
+    entries = per_month.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("e"))
 
     def before(m, field, dtype):
         kept = F.filter("e", lambda x: x["month"].isNull() | (x["month"] < m))
-        return F.aggregate(kept, F.lit(0).cast(dtype), lambda acc, x: (acc + x[field]).cast(dtype))
+        return F.aggregate(kept, F.lit(0).cast(dtype), lambda acc, x: (acc + F.coalesce(x[field], F.lit(0))).cast(dtype))
 
-    def at(m, field, zero):
+    def at(m, field, dtype):
         hit = F.filter("e", lambda x: x["month"] == m)
-        return F.coalesce(F.get(F.transform(hit, lambda x: x[field]), 0), zero)
+        return F.coalesce(F.get(F.transform(hit, lambda x: x[field]), 0), F.lit(0).cast(dtype))
 
     series = F.transform(months(start, end), lambda m: F.struct(
         m.alias("month"),
-        before(m, "net_qty", QTY_TOTAL).alias("opening_qty"),
-        before(m, "net_amount", AMOUNT_TOTAL).alias("opening_amount"),
-        at(m, "received_qty", zq).alias("received_qty"),
-        at(m, "received_amount", za).alias("received_amount"),
-        at(m, "issued_qty", zq).alias("issued_qty"),
-        at(m, "issued_amount", za).alias("issued_amount"),
+        *[before(m, f"net_{n}", t).alias(f"opening_{n}") for n, _, t in measures],
+        *[at(m, f"received_{n}", t).alias(f"received_{n}") for n, _, t in measures],
+        *[at(m, f"issued_{n}", t).alias(f"issued_{n}") for n, _, t in measures],
     ))
-    out = entries.select(*dims, F.explode(series).alias("p")).select(*dims, "p.*")
-    out = with_closing(out)
+    out = entries.select(*keys, F.explode(series).alias("p")).select(*keys, "p.*")
+    for name, _, dtype in measures:
+        out = out.withColumn(
+            f"closing_{name}",
+            (F.col(f"opening_{name}") + F.col(f"received_{name}") - F.col(f"issued_{name}")).cast(dtype),
+        )
+    return out
+
+
+def stock_summary_by_period(rows: DataFrame, start, end, dims: list[str] = SUMMARY_KEY) -> DataFrame:
+    """Monthly roll-forward: one row per key and month, months without activity included."""
+    amount = F.coalesce(F.col("amount"), F.lit(0).cast(T.DecimalType(18, 2)))
+    out = _monthly_roll_forward(rows, start, end, dims, [("qty", F.col("qty"), QTY_TOTAL),
+                                                         ("amount", amount, AMOUNT_TOTAL)])
     return out.select(*dims, "month", *SUMMARY_COLUMNS)
 
 
@@ -205,19 +210,24 @@ def stock_subtotals(summary: DataFrame, totals_only: bool = False) -> DataFrame:
     return out
 
 
-def stock_cost_breakdown(movement: DataFrame, movement_cost: DataFrame, start, end,
-                         dims: list[str] = SUMMARY_KEY) -> DataFrame:
-    """The amount roll-forward split by cost item.
+def cost_rows(movement: DataFrame, movement_cost: DataFrame, end, dims: list[str] = SUMMARY_KEY) -> DataFrame:
+    """Cost rows once each, with their movement's keys, date and direction, up to ``end``.
 
-    Cost rows (once each) take their movement's keys, date and direction by
-    one equi-join on movement_id; cost rows of unknown movements drop out.
+    One equi-join on movement_id against the postings once each; cost rows of
+    unknown movements drop out.
     """
     moves = distinct_movements(
         movement.filter(F.col("move_date") <= date_lit(end)),
         ["movement_id", *dims, "move_date", "direction"],
     )
     costs = movement_cost.select("movement_id", "cost_item", "amount").distinct()
-    rows = costs.join(moves, "movement_id", "inner")
+    return costs.join(moves, "movement_id", "inner")
+
+
+def stock_cost_breakdown(movement: DataFrame, movement_cost: DataFrame, start, end,
+                         dims: list[str] = SUMMARY_KEY) -> DataFrame:
+    """The amount roll-forward split by cost item, over the cost rows of ``cost_rows``."""
+    rows = cost_rows(movement, movement_cost, end, dims)
     d = F.col("direction").cast(T.DecimalType(10, 0))
     inside = _in(start, end)
     za = F.lit(0).cast(AMOUNT_TOTAL)
@@ -235,6 +245,24 @@ def stock_cost_breakdown(movement: DataFrame, movement_cost: DataFrame, start, e
     )
 
 
+COST_COLUMNS = [f"{p}_amount" for p in PARTS]
+
+
+def stock_summary_by_period_cost(movement: DataFrame, movement_cost: DataFrame, start, end,
+                                 dims: list[str] = SUMMARY_KEY) -> DataFrame:
+    """Monthly amount roll-forward per key and cost item, months without activity included.
+
+    Each month's closing amount of a cost item is the next month's opening, so
+    the months of a cost item add up to its period totals in
+    ``stock_cost_breakdown``.
+    """
+    amount = F.coalesce(F.col("amount"), F.lit(0).cast(T.DecimalType(18, 2)))
+    keys = [*dims, "cost_item"]
+    out = _monthly_roll_forward(cost_rows(movement, movement_cost, end, dims), start, end, keys,
+                                [("amount", amount, AMOUNT_TOTAL)])
+    return out.select(*keys, "month", *COST_COLUMNS)
+
+
 def union_org_reports(reports: dict) -> DataFrame:
     """Tag each organisation's report with its id and append them all, duplicates kept."""
     tagged = [df.withColumn("org_id", F.lit(org).cast("bigint")) for org, df in reports.items()]

@@ -147,3 +147,42 @@ def labelled_batch_totals(totals: DataFrame, total_label: str = TOTAL_LABEL) ->
     """Batch totals with ``batch_label``: the batch number as text, or the total label."""
     text = F.when(~F.col("is_total"), F.col("batch_no").cast("string"))
     return totals.withColumn("batch_label", batch_label(text, total_label))
+
+
+def route_load_summary(routed: DataFrame) -> DataFrame:
+    """Header figures of each route's load per organisation and delivery date.
+
+    Shops on the route, demand lines, pick lines (distinct item and unit) and
+    the quantity per unit as (unit_id, qty) entries ordered by unit, since
+    quantities of different units are never added. Demand is first summed per route, shop, item and unit with partial
+    aggregation before the shuffle; every count and the per-unit totals then
+    come from that much smaller frame, so a route that carries a third of all
+    lines is pre-summed in every map task instead of arriving whole.
+    """
+    route = ["org_id", "delivery_date", "route_no"]
+    cells = routed.groupBy(*route, "shop_id", "item_id", "unit_id").agg(
+        F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines")
+    )
+    shops = cells.groupBy(*route, "shop_id").agg(F.sum("lines").alias("lines")).groupBy(*route).agg(
+        F.count(F.lit(1)).alias("shops"), F.sum("lines").alias("order_lines")
+    )
+    items = cells.groupBy(*route, "item_id", "unit_id").agg(F.sum("qty").alias("qty"))
+    per_unit = items.groupBy(*route, "unit_id").agg(
+        F.count(F.lit(1)).alias("pick_lines"), F.sum("qty").cast(QTY_SUM).alias("qty")
+    )
+    loads = per_unit.groupBy(*route).agg(
+        F.sum("pick_lines").alias("pick_lines"),
+        F.array_sort(F.collect_list(F.struct("unit_id", "qty")), _by_unit).alias("qty_by_unit"),
+    )
+    # Keys may be null (a line without a route or date), so the two halves meet null-safely.
+    same = [shops[c].eqNullSafe(loads[c]) for c in route]
+    return shops.join(loads, same, "inner").select(
+        *[shops[c] for c in route], "shops", "order_lines", "pick_lines", "qty_by_unit"
+    )
+
+
+def _by_unit(a: Column, b: Column) -> Column:
+    """Order (unit_id, qty) entries by unit id, a null unit first."""
+    x, y = a["unit_id"], b["unit_id"]
+    return (F.when(x.isNull() & y.isNull(), 0).when(x.isNull(), -1).when(y.isNull(), 1)
+            .when(x < y, -1).when(x > y, 1).otherwise(0))

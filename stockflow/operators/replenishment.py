@@ -538,5 +538,33 @@ def enrich_plan(plan: DataFrame, material: DataFrame, warehouse: DataFrame) -> D
     return plan.join(items, "item_id", "left").join(places, "warehouse_id", "left")
 
 
+# Plan columns compared between stored plan dates.
+HISTORY_FIELDS = ["stockout_date", "purchase_flag", "order_date", "order_qty", "arrival_date"]
+
+
+def plan_history(snapshots: DataFrame) -> DataFrame:
+    """Each stored plan row beside the same key's row in the previous stored plan.
+
+    ``snapshots`` holds plan rows with their ``as_of``. The window is
+    partitioned by the plan key and ordered by plan date, so a partition holds
+    one row per stored date of one key, however large the plans are. A key
+    missing from a date is compared with its latest earlier plan; its first
+    plan has no previous values.
+    """
+    w = Window.partitionBy(*PLAN_KEY).orderBy("as_of")
+
+    def prev(c: str) -> Column:
+        return F.lag(c).over(w)
+
+    return snapshots.select(
+        *PLAN_KEY, "as_of", *HISTORY_FIELDS,
+        prev("as_of").alias("prev_as_of"),
+        prev("stockout_date").alias("prev_stockout_date"),
+        prev("order_qty").alias("prev_order_qty"),
+        F.datediff("stockout_date", prev("stockout_date")).alias("stockout_shift_days"),
+        (F.col("order_qty") - prev("order_qty")).alias("order_qty_change"),
+    )
+
+
 def default_today(as_of, today) -> dt.date:
     return as_date(as_of if today is None else today)

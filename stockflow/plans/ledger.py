@@ -68,6 +68,12 @@ def stock_cost_breakdown_job(spark: SparkSession, source: str, start=START, end=
     return lg.stock_cost_breakdown(t.movement, t.movement_cost, start, end)
 
 
+def stock_summary_by_period_cost_job(spark: SparkSession, source: str, start=YEAR_START, end=END) -> DataFrame:
+    """Monthly amount roll-forward per organisation, warehouse, item and cost item."""
+    t = Tables(spark, source)
+    return lg.stock_summary_by_period_cost(t.movement, t.movement_cost, start, end)
+
+
 def unit_prices_job(spark: SparkSession, source: str, start=START, end=END) -> DataFrame:
     out = lg.unit_prices(summary(Tables(spark, source), start, end))
     return out.select(*lg.SUMMARY_KEY, *[f"{p}_price" for p in lg.PARTS])

@@ -152,6 +152,38 @@ s AS (
 SELECT *, CAST(opening_amount + received_amount - issued_amount AS DECIMAL(38,2)) AS closing_amount FROM s
 """
 
+STOCK_SUMMARY_BY_PERIOD_COST_SQL = """
+WITH mv AS (SELECT DISTINCT movement_id, org_id, warehouse_id, item_id, move_date, direction FROM movement
+            WHERE move_date <= DATE '2024-04-30'),
+c AS (SELECT DISTINCT movement_id, cost_item, coalesce(amount, 0) AS amount FROM movement_cost),
+j AS (SELECT * FROM c JOIN mv USING (movement_id)),
+keys AS (SELECT DISTINCT org_id, warehouse_id, item_id, cost_item FROM j),
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2024-01-01', DATE '2024-05-01', INTERVAL 1 MONTH) t(m)),
+grid AS (SELECT * FROM keys, months),
+base AS (SELECT org_id, warehouse_id, item_id, cost_item, sum(direction * amount) AS ba
+         FROM j WHERE move_date < DATE '2024-01-01' GROUP BY ALL),
+act AS (
+  SELECT org_id, warehouse_id, item_id, cost_item, CAST(date_trunc('month', move_date) AS DATE) AS month,
+         sum(amount) FILTER (WHERE direction = 1) AS ra, sum(amount) FILTER (WHERE direction = -1) AS ia
+  FROM j WHERE move_date >= DATE '2024-01-01' GROUP BY ALL
+),
+g AS (
+  SELECT g.org_id, g.warehouse_id, g.item_id, g.cost_item, g.month, coalesce(b.ba, 0) AS ba,
+         coalesce(a.ra, 0) AS ra, coalesce(a.ia, 0) AS ia
+  FROM grid g LEFT JOIN base b USING (org_id, warehouse_id, item_id, cost_item)
+  LEFT JOIN act a USING (org_id, warehouse_id, item_id, cost_item, month)
+),
+r AS (
+  SELECT *, ba + coalesce(sum(ra - ia) OVER w, 0) AS oa
+  FROM g WINDOW w AS (PARTITION BY org_id, warehouse_id, item_id, cost_item ORDER BY month
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT org_id, warehouse_id, item_id, cost_item, month, CAST(oa AS DECIMAL(38,2)) AS opening_amount,
+       CAST(ra AS DECIMAL(38,2)) AS received_amount, CAST(ia AS DECIMAL(38,2)) AS issued_amount,
+       CAST(oa + ra - ia AS DECIMAL(38,2)) AS closing_amount
+FROM r
+"""
+
 ORG_REPORTS = SUMMARY + """,
 rep AS (
   SELECT org_id, row_number() OVER (PARTITION BY org_id ORDER BY warehouse_id, item_id) AS old_row,

@@ -162,6 +162,11 @@ def batch_pick_totals_job(spark: SparkSession, source: str) -> DataFrame:
     return pk.batch_pick_totals(routed(Tables(spark, source)))
 
 
+def route_load_summary_job(spark: SparkSession, source: str) -> DataFrame:
+    """Shops, demand lines, pick lines and quantity per unit of every route and delivery date."""
+    return pk.route_load_summary(routed(Tables(spark, source)))
+
+
 def delivery_scope_job(spark: SparkSession, source: str, delivery_date=DELIVERY_DATE, org_id=None, route_no=None,
                        batch_no=None) -> DataFrame:
     scoped = pk.delivery_scope(routed(Tables(spark, source), delivery_date, org_id), delivery_date, org_id,

@@ -44,6 +44,27 @@ SELECT org_id, delivery_date, NULL, true, item_id, unit_id, CAST(sum(qty) AS DEC
 FROM routed GROUP BY org_id, delivery_date, item_id, unit_id
 """
 
+ROUTE_LOAD_SUMMARY_SQL = ROUTED + """,
+per_unit AS (
+  SELECT org_id, delivery_date, route_no, unit_id, count(DISTINCT item_id) AS pick_lines,
+         CAST(sum(qty) AS DECIMAL(28,4)) AS qty
+  FROM routed GROUP BY ALL
+),
+loads AS (
+  SELECT org_id, delivery_date, route_no, sum(pick_lines) AS pick_lines,
+         list(struct_pack(unit_id := unit_id, qty := qty) ORDER BY unit_id NULLS FIRST) AS qty_by_unit
+  FROM per_unit GROUP BY ALL
+),
+heads AS (
+  SELECT org_id, delivery_date, route_no, count(DISTINCT shop_id) AS shops, count(*) AS order_lines
+  FROM routed GROUP BY ALL
+)
+SELECT h.org_id, h.delivery_date, h.route_no, h.shops, h.order_lines, CAST(l.pick_lines AS BIGINT) AS pick_lines,
+       l.qty_by_unit
+FROM heads h JOIN loads l ON h.org_id IS NOT DISTINCT FROM l.org_id
+  AND h.delivery_date IS NOT DISTINCT FROM l.delivery_date AND h.route_no IS NOT DISTINCT FROM l.route_no
+"""
+
 DELIVERY_SCOPE_SQL = ROUTED + """
 SELECT order_line_id, org_id, shop_id, item_id, unit_id, delivery_date, qty, route_no, batch_no
 FROM routed WHERE delivery_date = DATE '2024-04-15'

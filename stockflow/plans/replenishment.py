@@ -24,6 +24,8 @@ AS_OF = "2024-04-20"
 HORIZON = rp.DEFAULT_HORIZON
 # Warehouse codes whose incoming transfers are left out of demand by default.
 EXCLUDED_DEST_CODES = ("CK01.001", "CK02.002")
+# Plan dates of the default plan history: three consecutive daily runs.
+PLAN_DATES = ("2024-04-18", "2024-04-19", "2024-04-20")
 # Uniform uplift percentages of the default sensitivity run.
 UPLIFT_SCENARIOS = (-20, 0, 20, 50)
 
@@ -69,6 +71,28 @@ def replenishment_plan_job(spark: SparkSession, source: str, target: str | None
     return publish_plan(spark, plan, target or run_dir(spark, "replenishment_plan"), as_of)
 
 
+def plan_snapshot_history_job(spark: SparkSession, source: str, target: str | None = None,
+                              plan_dates=PLAN_DATES, horizon_days: int = HORIZON) -> DataFrame:
+    """Store the plan of each date in ``plan_dates`` and compare consecutive stored plans per key.
+
+    Every plan date is one run of the plan over the whole tables, stored in
+    one snapshot table partitioned by plan date (a rerun of a date replaces
+    only that date). The history then reads the stored plans back, pruned to
+    the chosen dates by partition, and shows how each key's stockout date and
+    order suggestion moved from one run to the next.
+    """
+    tables = Tables(spark, source)
+    target = target or run_dir(spark, "plan_snapshot_history")
+    columns = None
+    for as_of in plan_dates:
+        plan = build_plan(tables, as_of, None, horizon_days).select(*rp.PLAN_COLUMNS)
+        write_snapshot(plan, target, {"as_of": as_date(as_of)}, ["org_id"])
+        columns = plan
+    stored = read_snapshot(spark, target, snapshot_schema(columns, {"as_of": T.DateType(), "org_id": T.LongType()}))
+    dates = [as_date(d) for d in plan_dates]
+    return rp.plan_history(stored.filter(F.col("as_of").isin(dates)))
+
+
 def plan_inputs_job(spark: SparkSession, source: str, target: str | None = None, as_of=AS_OF) -> DataFrame:
     """Persist the plan inputs for later recalculation; return their totals."""
     inputs = build_inputs(Tables(spark, source), as_of)

@@ -282,6 +282,23 @@ FROM plan)"""
     for u in (-20, 0, 20, 50)
 )
 
+PLAN_SNAPSHOT_HISTORY_SQL = "WITH p AS (\n" + "\nUNION ALL\n".join(
+    plan_sql(as_of=f"DATE '{d}'").replace("WITH mv AS", "SELECT * FROM (WITH mv AS", 1)
+    + f"""
+SELECT DATE '{d}' AS as_of, org_id, warehouse_id, item_id, stockout_date, purchase_flag, order_date, order_qty,
+       arrival_date
+FROM plan)"""
+    for d in ("2024-04-18", "2024-04-19", "2024-04-20")
+) + """
+)
+SELECT org_id, warehouse_id, item_id, as_of, stockout_date, purchase_flag, order_date, order_qty, arrival_date,
+       lag(as_of) OVER w AS prev_as_of, lag(stockout_date) OVER w AS prev_stockout_date,
+       lag(order_qty) OVER w AS prev_order_qty,
+       CAST(stockout_date - lag(stockout_date) OVER w AS INTEGER) AS stockout_shift_days,
+       order_qty - lag(order_qty) OVER w AS order_qty_change
+FROM p WINDOW w AS (PARTITION BY org_id, warehouse_id, item_id ORDER BY as_of)
+"""
+
 ENRICH_PLAN_MASTER_DATA_SQL = PLAN + """
 SELECT p.org_id, p.warehouse_id, w.warehouse_code, p.item_id, m.item_code, m.item_name, m.unit_id, m.unit_code,
        m.unit_name, p.order_qty

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import Row
 
 from stockflow import schemas
 
@@ -29,6 +30,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, Row):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

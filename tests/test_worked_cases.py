@@ -196,3 +196,55 @@ def test_roll_forward_with_prices(spark):
     assert (r["received_qty"], r["received_amount"], r["received_price"]) == (D(5), D(80), D(16))
     assert (r["issued_qty"], r["issued_amount"], r["issued_price"]) == (D(3), D(36), D(12))
     assert (r["closing_qty"], r["closing_amount"], r["closing_price"]) == (D(12), D(144), D(12))
+
+
+def test_route_load_counts_shops_lines_and_units_apart(spark):
+    day = dt.date(2024, 4, 1)
+    routed = spark.createDataFrame(
+        [(1, day, 7, 100, 9, 1, D(2)), (1, day, 7, 100, 9, 1, D(3)), (1, day, 7, 101, 9, 2, D(4)),
+         (1, day, 7, 101, 8, None, D(1)), (1, day, None, 102, 9, 1, D(6))],
+        "org_id long, delivery_date date, route_no int, shop_id long, item_id long, unit_id long, "
+        "qty decimal(18,4)",
+    )
+    got = {r["route_no"]: r for r in picking.route_load_summary(routed).collect()}
+    r7 = got[7]
+    assert (r7["shops"], r7["order_lines"], r7["pick_lines"]) == (2, 4, 3)
+    assert [(e["unit_id"], e["qty"]) for e in r7["qty_by_unit"]] == [(None, D(1)), (1, D(5)), (2, D(4))]
+    # A line without a route keeps its own load row instead of vanishing in the join.
+    assert (got[None]["shops"], got[None]["order_lines"]) == (1, 1)
+
+
+def test_monthly_cost_roll_forward_carries_closing_into_opening(spark):
+    mv = spark.createDataFrame(
+        [(1, 1, 1, 1, dt.date(2023, 12, 5), 1), (2, 1, 1, 1, dt.date(2024, 2, 3), 1),
+         (3, 1, 1, 1, dt.date(2024, 2, 9), -1)],
+        "movement_id long, org_id long, warehouse_id long, item_id long, move_date date, direction int",
+    )
+    cost = spark.createDataFrame(
+        [(1, "material", D(100)), (2, "material", D(50)), (2, "freight", D(7)), (3, "material", D(30)),
+         (3, "material", D(30)), (9, "material", D(999))],
+        "movement_id long, cost_item string, amount decimal(18,2)",
+    )
+    out = ledger.stock_summary_by_period_cost(mv, cost, "2024-01-01", "2024-03-31")
+    got = {(r["cost_item"], r["month"].month): (r["opening_amount"], r["received_amount"], r["issued_amount"],
+                                                 r["closing_amount"]) for r in out.collect()}
+    assert got[("material", 1)] == (D(100), 0, 0, D(100))
+    assert got[("material", 2)] == (D(100), D(50), D(30), D(120))
+    assert got[("material", 3)] == (D(120), 0, 0, D(120))
+    assert got[("freight", 1)] == (0, 0, 0, 0)
+    assert got[("freight", 3)] == (D(7), 0, 0, D(7))
+
+
+def test_plan_history_compares_each_run_with_the_previous_one(spark):
+    snaps = spark.createDataFrame(
+        [(1, 1, 1, d(4, 18), d(4, 25), True, d(4, 20), D(10), d(4, 22)),
+         (1, 1, 1, d(4, 20), d(4, 23), True, d(4, 20), D(16), d(4, 22)),
+         (1, 1, 2, d(4, 19), None, False, None, D(0), None)],
+        "org_id long, warehouse_id long, item_id long, as_of date, stockout_date date, purchase_flag boolean, "
+        "order_date date, order_qty decimal(35,11), arrival_date date",
+    )
+    got = {(r["item_id"], r["as_of"]): r for r in rp.plan_history(snaps).collect()}
+    later = got[(1, d(4, 20))]
+    assert (later["prev_as_of"], later["stockout_shift_days"], later["order_qty_change"]) == (d(4, 18), -2, D(6))
+    assert got[(1, d(4, 18))]["prev_as_of"] is None
+    assert got[(2, d(4, 19))]["prev_stockout_date"] is None
