@@ -153,8 +153,9 @@ def route_load_summary(routed: DataFrame) -> DataFrame:
     """Header figures of each route's load per organisation and delivery date.
 
     Shops on the route, demand lines, pick lines (distinct item and unit) and
-    the quantity per unit as (unit_id, qty) entries ordered by unit, since
-    quantities of different units are never added. Demand is first summed per route, shop, item and unit with partial
+    the quantity per unit, since quantities of different units are never
+    added: ``units`` lists the unit ids (a null unit first) and ``unit_qty``
+    the quantity of each, in the same order. Demand is first summed per route, shop, item and unit with partial
     aggregation before the shuffle; every count and the per-unit totals then
     come from that much smaller frame, so a route that carries a third of all
     lines is pre-summed in every map task instead of arriving whole.
@@ -172,12 +173,14 @@ def route_load_summary(routed: DataFrame) -> DataFrame:
     )
     loads = per_unit.groupBy(*route).agg(
         F.sum("pick_lines").alias("pick_lines"),
-        F.array_sort(F.collect_list(F.struct("unit_id", "qty")), _by_unit).alias("qty_by_unit"),
+        F.array_sort(F.collect_list(F.struct("unit_id", "qty")), _by_unit).alias("e"),
     )
     # Keys may be null (a line without a route or date), so the two halves meet null-safely.
     same = [shops[c].eqNullSafe(loads[c]) for c in route]
     return shops.join(loads, same, "inner").select(
-        *[shops[c] for c in route], "shops", "order_lines", "pick_lines", "qty_by_unit"
+        *[shops[c] for c in route], "shops", "order_lines", "pick_lines",
+        F.transform("e", lambda x: x["unit_id"]).alias("units"),
+        F.transform("e", lambda x: x["qty"]).alias("unit_qty"),
     )
 
 

@@ -52,7 +52,7 @@ per_unit AS (
 ),
 loads AS (
   SELECT org_id, delivery_date, route_no, sum(pick_lines) AS pick_lines,
-         list(struct_pack(unit_id := unit_id, qty := qty) ORDER BY unit_id NULLS FIRST) AS qty_by_unit
+         list(unit_id ORDER BY unit_id NULLS FIRST) AS units, list(qty ORDER BY unit_id NULLS FIRST) AS unit_qty
   FROM per_unit GROUP BY ALL
 ),
 heads AS (
@@ -60,7 +60,7 @@ heads AS (
   FROM routed GROUP BY ALL
 )
 SELECT h.org_id, h.delivery_date, h.route_no, h.shops, h.order_lines, CAST(l.pick_lines AS BIGINT) AS pick_lines,
-       l.qty_by_unit
+       l.units, l.unit_qty
 FROM heads h JOIN loads l ON h.org_id IS NOT DISTINCT FROM l.org_id
   AND h.delivery_date IS NOT DISTINCT FROM l.delivery_date AND h.route_no IS NOT DISTINCT FROM l.route_no
 """

@@ -209,7 +209,7 @@ def test_route_load_counts_shops_lines_and_units_apart(spark):
     got = {r["route_no"]: r for r in picking.route_load_summary(routed).collect()}
     r7 = got[7]
     assert (r7["shops"], r7["order_lines"], r7["pick_lines"]) == (2, 4, 3)
-    assert [(e["unit_id"], e["qty"]) for e in r7["qty_by_unit"]] == [(None, D(1)), (1, D(5)), (2, D(4))]
+    assert (r7["units"], r7["unit_qty"]) == ([None, 1, 2], [D(1), D(5), D(4)])
     # A line without a route keeps its own load row instead of vanishing in the join.
     assert (got[None]["shops"], got[None]["order_lines"]) == (1, 1)
 
