@@ -274,29 +274,22 @@ def plan_override_current_job(spark: SparkSession, source: str, target: str | No
 def purchase_line_current_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the purchase line change log into the current-state table keyed by line_id.
 
-    Stored and arriving rows are resolved together: the highest revision wins
-    and the distinct revisions seen are counted, so a late lower revision
-    never replaces a higher one and a rerun with the same log changes nothing.
+    Two keyed tables are merged: the current row of each line (stored and
+    arriving rows resolved together, the highest revision wins, so a late
+    lower revision never replaces a higher one) and the revisions seen, one
+    row per (line_id, revision). Revisions are counted from the latter with a
+    two-step aggregate, so a line with a great many revisions is counted by
+    many tasks instead of being gathered into one row. Replaying the same log
+    changes neither table.
     """
     target = target or run_dir(spark, "purchase_line_current")
     log = Tables(spark, source).purchase_line
-    seen = log.select("line_id", "revision").distinct().groupBy("line_id").agg(
-        F.collect_set("revision").alias("seen_revisions")
-    )
-    current = current_purchase_lines(log).join(seen, "line_id")
-    updates = current.select("line_id", "revision", "seen_revisions", *CURRENT_REST)
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("line_id").agg(
-            F.max_by(F.struct("revision", *CURRENT_REST), "revision").alias("cur"),
-            F.array_distinct(F.flatten(F.collect_list("seen_revisions"))).alias("seen_revisions"),
-        )
-        return merged.select("line_id", "cur.revision", "seen_revisions", *[f"cur.{c}" for c in CURRENT_REST])
-
-    stored = merge_by_key(spark, target, updates, resolve)
-    return stored.select(
-        "line_id", "revision", F.size("seen_revisions").cast("bigint").alias("revisions"), *CURRENT_REST
-    )
+    seen = merge_by_key(spark, f"{target}/revisions", log.select("line_id", "revision").distinct(),
+                        lambda rows: rows.distinct())
+    counts = seen.groupBy("line_id").agg(F.count(F.lit(1)).alias("revisions"))
+    updates = current_purchase_lines(log).select("line_id", "revision", *CURRENT_REST)
+    current = merge_by_key(spark, f"{target}/current", updates, current_purchase_lines)
+    return current.join(counts, "line_id", "inner").select("line_id", "revision", "revisions", *CURRENT_REST)
 
 
 CURRENT_REST = ["po_no", "org_id", "warehouse_id", "item_id", "due_date", "order_qty", "open_qty",
