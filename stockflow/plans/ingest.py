@@ -29,11 +29,17 @@ def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def insert_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
-    """Append the rows whose key the table at ``path`` does not hold yet."""
+    """Append the rows whose key the table at ``path`` does not hold yet.
+
+    Rows are rebalanced on the partition columns before the write, so each
+    partition folder gets files of the advisory shuffle size instead of one
+    small file from every task; adaptive execution splits a partition value
+    that holds a large share of the rows over several tasks.
+    """
     current = _existing(spark, path, rows.schema)
     if current is not None:
         rows = rows.join(current.select(*keys).distinct(), keys, "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def ingest_movements(spark: SparkSession, movement: DataFrame, warehouse: DataFrame, material: DataFrame,
@@ -58,10 +64,9 @@ def shop_order_ingest(spark: SparkSession, tables: Tables, target: str) -> DataF
     checked = ig.check_shop_orders(tables.shop_order, tables.material, routed_shops)
     accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = checked.filter(F.col("reject_reason").isNotNull())
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_date") \
-        .parquet(f"{target}/quarantine")
-    accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_date") \
-        .parquet(f"{target}/lines")
+    for rows, folder in ((rejected, "quarantine"), (accepted, "lines")):
+        rows.hint("rebalance", "delivery_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("delivery_date").parquet(f"{target}/{folder}")
     return spark.read.schema(accepted.schema).parquet(f"{target}/lines").select(*ig.ORDER_COLUMNS, "stock_unit")
 
 

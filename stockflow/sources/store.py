@@ -41,6 +41,10 @@ def write_snapshot(df: DataFrame, target: str, scope: dict, partition_by: list[s
     """
     path = scope_path(target, scope)
     data = df.drop(*scope.keys())
+    if partition_by:
+        # One shuffle on the partition columns gives each folder files of the
+        # advisory size rather than a small file from every task.
+        data = data.hint("rebalance", *partition_by)
     writer = data.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
