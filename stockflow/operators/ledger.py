@@ -10,7 +10,7 @@ entry per month, so no window ever spans a key's raw postings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -263,6 +263,49 @@ def stock_summary_by_period_cost(movement: DataFrame, movement_cost: DataFrame,
     return out.select(*keys, "month", *COST_COLUMNS)
 
 
+# Age buckets of the stock aging report, in days since receipt: (column, first day, last day or None).
+AGE_BUCKETS = [("qty_0_30", 0, 30), ("qty_31_60", 31, 60), ("qty_61_90", 61, 90), ("qty_91_180", 91, 180),
+               ("qty_over_180", 181, None)]
+
+
+def stock_aging(rows: DataFrame, as_of, dims: list[str] = SUMMARY_KEY, buckets=AGE_BUCKETS) -> DataFrame:
+    """On-hand stock per key split by the age of the receipts it comes from, first in first out.
+
+    Issues consume the oldest receipts first, so the stock on hand is made of
+    the latest receipts: walking a key's receipt days from the newest, each
+    day contributes what it received, up to the stock not yet covered by
+    newer days. Postings are summed per key and day before the window, so a
+    key's window holds one row per posting day, however many postings a hot
+    item has. Stock that the receipts cannot explain (for example after a
+    negative issue) is reported as ``qty_unaged``. Only keys with positive
+    stock on ``as_of`` appear.
+    """
+    day = F.col("move_date")
+    per_day = rows.filter(day <= date_lit(as_of)).groupBy(*dims, "move_date").agg(
+        F.sum(F.col("qty") * F.col("direction").cast(T.DecimalType(10, 0))).alias("net"),
+        F.sum(F.when(F.col("direction") == 1, F.col("qty"))).alias("received"),
+    )
+    whole = Window.partitionBy(*dims)
+    newer = Window.partitionBy(*dims).orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    layered = per_day.select(
+        *dims, "move_date", F.coalesce(F.col("received"), F.lit(0)).alias("received"),
+        F.sum("net").over(whole).alias("on_hand"),
+        F.coalesce(F.sum("received").over(newer), F.lit(0)).alias("newer"),
+    ).filter(F.col("on_hand") > 0)
+    layer = F.least(F.col("received"), F.greatest(F.col("on_hand") - F.col("newer"), F.lit(0)))
+    age = F.datediff(date_lit(as_of), day)
+    zero = F.lit(0).cast(QTY_TOTAL)
+    sums = []
+    for name, first, last in buckets:
+        inside = age >= first if last is None else age.between(first, last)
+        sums.append(F.coalesce(F.sum(F.when(inside, layer)).cast(QTY_TOTAL), zero).alias(name))
+    out = layered.groupBy(*dims).agg(
+        F.max("on_hand").cast(QTY_TOTAL).alias("on_hand"), F.sum(layer).cast(QTY_TOTAL).alias("_aged"), *sums
+    )
+    unaged = (F.col("on_hand") - F.col("_aged")).cast(QTY_TOTAL).alias("qty_unaged")
+    return out.select(*dims, "on_hand", *[name for name, _, _ in buckets], unaged)
+
+
 def union_org_reports(reports: dict) -> DataFrame:
     """Tag each organisation's report with its id and append them all, duplicates kept."""
     tagged = [df.withColumn("org_id", F.lit(org).cast("bigint")) for org, df in reports.items()]

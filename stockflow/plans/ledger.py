@@ -74,6 +74,11 @@ def stock_summary_by_period_cost_job(spark: SparkSession, source: str, start=YEA
     return lg.stock_summary_by_period_cost(t.movement, t.movement_cost, start, end)
 
 
+def stock_aging_job(spark: SparkSession, source: str, as_of=END) -> DataFrame:
+    """Stock on hand per organisation, warehouse and item by age of receipt, first in first out."""
+    return lg.stock_aging(lg.ledger_scope(Tables(spark, source).movement, as_of), as_of)
+
+
 def unit_prices_job(spark: SparkSession, source: str, start=START, end=END) -> DataFrame:
     out = lg.unit_prices(summary(Tables(spark, source), start, end))
     return out.select(*lg.SUMMARY_KEY, *[f"{p}_price" for p in lg.PARTS])

@@ -184,6 +184,39 @@ SELECT org_id, warehouse_id, item_id, cost_item, month, CAST(oa AS DECIMAL(38,2)
 FROM r
 """
 
+STOCK_AGING_SQL = MV + """
+d AS (
+  SELECT org_id, warehouse_id, item_id, move_date, sum(direction * qty) AS net,
+         sum(qty) FILTER (WHERE direction = 1) AS received
+  FROM mv GROUP BY ALL
+),
+l AS (
+  SELECT org_id, warehouse_id, item_id, move_date, coalesce(received, 0) AS received,
+         sum(net) OVER (PARTITION BY org_id, warehouse_id, item_id) AS on_hand,
+         coalesce(sum(received) OVER (PARTITION BY org_id, warehouse_id, item_id ORDER BY move_date DESC
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS newer
+  FROM d
+),
+q AS (
+  SELECT *, least(received, greatest(on_hand - newer, 0)) AS layer, DATE '2024-04-30' - move_date AS age
+  FROM l WHERE on_hand > 0
+),
+g AS (
+  SELECT org_id, warehouse_id, item_id, max(on_hand) AS on_hand, sum(layer) AS aged,
+    coalesce(sum(layer) FILTER (WHERE age BETWEEN 0 AND 30), 0) AS a1,
+    coalesce(sum(layer) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS a2,
+    coalesce(sum(layer) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS a3,
+    coalesce(sum(layer) FILTER (WHERE age BETWEEN 91 AND 180), 0) AS a4,
+    coalesce(sum(layer) FILTER (WHERE age >= 181), 0) AS a5
+  FROM q GROUP BY ALL
+)
+SELECT org_id, warehouse_id, item_id, CAST(on_hand AS DECIMAL(38,4)) AS on_hand,
+       CAST(a1 AS DECIMAL(38,4)) AS qty_0_30, CAST(a2 AS DECIMAL(38,4)) AS qty_31_60,
+       CAST(a3 AS DECIMAL(38,4)) AS qty_61_90, CAST(a4 AS DECIMAL(38,4)) AS qty_91_180,
+       CAST(a5 AS DECIMAL(38,4)) AS qty_over_180, CAST(on_hand - aged AS DECIMAL(38,4)) AS qty_unaged
+FROM g
+"""
+
 ORG_REPORTS = SUMMARY + """,
 rep AS (
   SELECT org_id, row_number() OVER (PARTITION BY org_id ORDER BY warehouse_id, item_id) AS old_row,

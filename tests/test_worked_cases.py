@@ -248,3 +248,49 @@ def test_plan_history_compares_each_run_with_the_previous_one(spark):
     assert (later["prev_as_of"], later["stockout_shift_days"], later["order_qty_change"]) == (d(4, 18), -2, D(6))
     assert got[(1, d(4, 18))]["prev_as_of"] is None
     assert got[(2, d(4, 19))]["prev_stockout_date"] is None
+
+
+def _fifo_ages(postings, as_of):
+    """Brute force: replay postings in date order through a FIFO queue of receipt layers."""
+    layers = []
+    for day, direction, qty in sorted(postings, key=lambda p: (p[0], -p[1])):
+        if direction == 1:
+            layers.append([day, qty])
+            continue
+        while qty > 0 and layers:
+            take = min(qty, layers[0][1])
+            layers[0][1] -= take
+            qty -= take
+            if layers[0][1] == 0:
+                layers.pop(0)
+    ages = {}
+    for day, qty in layers:
+        age = (as_of - day).days
+        ages[age] = ages.get(age, 0) + qty
+    return ages
+
+
+def test_stock_aging_matches_a_fifo_replay(spark):
+    as_of = dt.date(2024, 4, 30)
+    postings = [(dt.date(2023, 9, 1), 1, 50), (dt.date(2024, 1, 10), 1, 40), (dt.date(2024, 2, 1), -1, 70),
+                (dt.date(2024, 3, 20), 1, 25), (dt.date(2024, 4, 2), -1, 5), (dt.date(2024, 4, 28), 1, 8),
+                (dt.date(2024, 4, 28), -1, 3), (dt.date(2024, 5, 3), 1, 99)]
+    rows = [(i, 1, 1, 1, day, d, D(q)) for i, (day, d, q) in enumerate(postings)]
+    mv = spark.createDataFrame(rows, "movement_id long, org_id long, warehouse_id long, item_id long, "
+                                     "move_date date, direction int, qty decimal(18,4)")
+    got = ledger.stock_aging(mv, as_of).first()
+    ages = _fifo_ages([p for p in postings if p[0] <= as_of], as_of)
+    for name, first, last in ledger.AGE_BUCKETS:
+        want = sum(q for a, q in ages.items() if a >= first and (last is None or a <= last))
+        assert got[name] == D(want), name
+    assert got["on_hand"] == D(sum(ages.values())) and got["qty_unaged"] == 0
+
+
+def test_stock_aging_reports_unexplained_stock_and_skips_empty_keys(spark):
+    rows = [(1, 1, 1, 1, dt.date(2024, 4, 1), 1, D(10)), (2, 1, 1, 1, dt.date(2024, 4, 2), -1, D(-5)),
+            (3, 1, 1, 2, dt.date(2024, 4, 1), 1, D(4)), (4, 1, 1, 2, dt.date(2024, 4, 3), -1, D(4))]
+    mv = spark.createDataFrame(rows, "movement_id long, org_id long, warehouse_id long, item_id long, "
+                                     "move_date date, direction int, qty decimal(18,4)")
+    out = {r["item_id"]: r for r in ledger.stock_aging(mv, "2024-04-30").collect()}
+    assert set(out) == {1}
+    assert (out[1]["on_hand"], out[1]["qty_0_30"], out[1]["qty_unaged"]) == (D(15), D(10), D(5))
