@@ -566,5 +566,57 @@ def plan_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stockout_outcome(plan: DataFrame, movement: DataFrame, as_of, observed_to) -> DataFrame:
+    """Each plan row's predicted stockout beside the first observed day its stock fell below the peak.
+
+    The actual balance of a day starts from the plan's stock on hand and adds
+    the signed postings (once each) dated after ``as_of`` up to that day. The
+    postings are summed per key and day first; each plan row then gets one
+    row per observed day, so the running balance is a window over at most the
+    length of the observation, however many postings a key has.
+
+    ``outcome`` is 'on_time', 'early' or 'late' when both dates exist (early:
+    predicted before it happened), 'false_alarm' for a predicted stockout
+    inside the observed days that did not happen, 'missed' for one that
+    happened without a prediction, 'unverified' for a prediction after the
+    observed days with none seen, and 'no_stockout' when neither exists.
+    """
+    start, end = as_date(as_of), as_date(observed_to)
+    if end <= start:
+        raise ValueError("observed_to must come after as_of")
+    posted = distinct_movements(
+        movement.filter((F.col("move_date") > date_lit(start)) & (F.col("move_date") <= date_lit(end))),
+        [*PLAN_KEY, "move_date", "direction", "qty"],
+    )
+    net = posted.groupBy(*PLAN_KEY, "move_date").agg(F.sum(signed("qty")).alias("net"))
+    days = plan.select(
+        *PLAN_KEY, "peak", "on_hand", F.col("stockout_date").alias("predicted_stockout"),
+        F.explode(F.sequence(date_lit(start + dt.timedelta(days=1)), date_lit(end))).alias("day"),
+    )
+    same = [days[c].eqNullSafe(net[c]) for c in PLAN_KEY] + [days["day"] == net["move_date"]]
+    joined = days.join(net, same, "left").select(*[days[c] for c in PLAN_KEY], "peak", "on_hand",
+                                                 "predicted_stockout", "day", "net")
+    running = Window.partitionBy(*PLAN_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    balance = F.col("on_hand") + F.sum(F.coalesce(F.col("net"), F.lit(0))).over(running)
+    daily = joined.withColumn("balance", balance)
+    out = daily.groupBy(*PLAN_KEY).agg(
+        F.max("peak").alias("peak"), F.max("on_hand").alias("on_hand"),
+        F.max("predicted_stockout").alias("predicted_stockout"),
+        F.min(F.when(F.col("balance") < F.col("peak"), F.col("day"))).alias("actual_stockout"),
+    )
+    p, a = F.col("predicted_stockout"), F.col("actual_stockout")
+    outcome = (
+        F.when(a.isNull() & p.isNull(), "no_stockout")
+        .when(a.isNull() & (p > date_lit(end)), "unverified")
+        .when(a.isNull(), "false_alarm")
+        .when(p.isNull(), "missed")
+        .when(p == a, "on_time")
+        .when(p < a, "early")
+        .otherwise("late")
+    )
+    return out.select(*PLAN_KEY, "peak", "on_hand", "predicted_stockout", "actual_stockout",
+                      F.datediff(p, a).alias("error_days"), outcome.alias("outcome"))
+
+
 def default_today(as_of, today) -> dt.date:
     return as_date(as_of if today is None else today)

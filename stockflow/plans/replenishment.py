@@ -24,6 +24,8 @@ AS_OF = "2024-04-20"
 HORIZON = rp.DEFAULT_HORIZON
 # Warehouse codes whose incoming transfers are left out of demand by default.
 EXCLUDED_DEST_CODES = ("CK01.001", "CK02.002")
+# Last posting day observed when a plan's predicted stockouts are checked.
+OBSERVED_TO = "2024-04-30"
 # Plan dates of the default plan history: three consecutive daily runs.
 PLAN_DATES = ("2024-04-18", "2024-04-19", "2024-04-20")
 # Uniform uplift percentages of the default sensitivity run.
@@ -93,6 +95,14 @@ def plan_snapshot_history_job(spark: SparkSession, source: str, target: str | No
     return rp.plan_history(stored.filter(F.col("as_of").isin(dates)))
 
 
+def plan_accuracy_job(spark: SparkSession, source: str, as_of=AS_OF, observed_to=OBSERVED_TO,
+                      horizon_days: int = HORIZON) -> DataFrame:
+    """Check the plan of ``as_of`` against the postings that followed it, up to ``observed_to``."""
+    tables = Tables(spark, source)
+    plan = build_plan(tables, as_of, None, horizon_days)
+    return rp.stockout_outcome(plan, tables.movement, as_of, observed_to)
+
+
 def plan_inputs_job(spark: SparkSession, source: str, target: str | None = None, as_of=AS_OF) -> DataFrame:
     """Persist the plan inputs for later recalculation; return their totals."""
     inputs = build_inputs(Tables(spark, source), as_of)

@@ -299,6 +299,42 @@ SELECT org_id, warehouse_id, item_id, as_of, stockout_date, purchase_flag, order
 FROM p WINDOW w AS (PARTITION BY org_id, warehouse_id, item_id ORDER BY as_of)
 """
 
+PLAN_ACCURACY_SQL = PLAN + """,
+obs AS (
+  SELECT org_id, warehouse_id, item_id, move_date, sum(direction * qty) AS net FROM (
+    SELECT DISTINCT movement_id, org_id, warehouse_id, item_id, move_date, direction, qty FROM movement
+    WHERE move_date > DATE '2024-04-20' AND move_date <= DATE '2024-04-30'
+  ) GROUP BY ALL
+),
+obs_days AS (
+  SELECT p.org_id, p.warehouse_id, p.item_id, p.peak, p.on_hand, p.stockout_date, CAST(t.d AS DATE) AS day
+  FROM plan p, range(DATE '2024-04-21', DATE '2024-05-01', INTERVAL 1 DAY) t(d)
+),
+bal AS (
+  SELECT g.*, g.on_hand + sum(coalesce(o.net, 0)) OVER (
+           PARTITION BY g.org_id, g.warehouse_id, g.item_id ORDER BY g.day
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+  FROM obs_days g LEFT JOIN obs o ON g.org_id IS NOT DISTINCT FROM o.org_id
+    AND g.warehouse_id IS NOT DISTINCT FROM o.warehouse_id AND g.item_id IS NOT DISTINCT FROM o.item_id
+    AND o.move_date = g.day
+),
+act AS (
+  SELECT org_id, warehouse_id, item_id, max(peak) AS peak, max(on_hand) AS on_hand,
+         max(stockout_date) AS predicted_stockout, min(day) FILTER (WHERE balance < peak) AS actual_stockout
+  FROM bal GROUP BY org_id, warehouse_id, item_id
+)
+SELECT org_id, warehouse_id, item_id, peak, on_hand, predicted_stockout, actual_stockout,
+       CAST(predicted_stockout - actual_stockout AS INTEGER) AS error_days,
+       CASE WHEN actual_stockout IS NULL AND predicted_stockout IS NULL THEN 'no_stockout'
+            WHEN actual_stockout IS NULL AND predicted_stockout > DATE '2024-04-30' THEN 'unverified'
+            WHEN actual_stockout IS NULL THEN 'false_alarm'
+            WHEN predicted_stockout IS NULL THEN 'missed'
+            WHEN predicted_stockout = actual_stockout THEN 'on_time'
+            WHEN predicted_stockout < actual_stockout THEN 'early'
+            ELSE 'late' END AS outcome
+FROM act
+"""
+
 ENRICH_PLAN_MASTER_DATA_SQL = PLAN + """
 SELECT p.org_id, p.warehouse_id, w.warehouse_code, p.item_id, m.item_code, m.item_name, m.unit_id, m.unit_code,
        m.unit_name, p.order_qty

@@ -294,3 +294,27 @@ def test_stock_aging_reports_unexplained_stock_and_skips_empty_keys(spark):
     out = {r["item_id"]: r for r in ledger.stock_aging(mv, "2024-04-30").collect()}
     assert set(out) == {1}
     assert (out[1]["on_hand"], out[1]["qty_0_30"], out[1]["qty_unaged"]) == (D(15), D(10), D(5))
+
+
+def test_stockout_outcome_labels(spark):
+    plan = spark.createDataFrame(
+        [(1, 1, 1, D(10), D(30), d(4, 23)),   # falls below 10 on 4/23: on time
+         (1, 1, 2, D(10), D(30), d(4, 22)),   # predicted earlier than it happened
+         (1, 1, 3, D(10), D(30), None),       # happened without a prediction
+         (1, 1, 4, D(10), D(30), d(4, 22)),   # predicted, never happened
+         (1, 1, 5, D(10), D(30), d(5, 2)),    # predicted after the observed days
+         (1, 1, 6, D(10), D(30), None)],      # nothing either way
+        "org_id long, warehouse_id long, item_id long, peak decimal(28,4), on_hand decimal(28,4), "
+        "stockout_date date",
+    )
+    postings = [(1, 1, d(4, 23), 25), (2, 2, d(4, 24), 25), (3, 3, d(4, 22), 21), (4, 3, d(4, 22), 21),
+                (5, 4, d(4, 25), 5), (6, 1, d(4, 20), 99)]
+    mv = spark.createDataFrame(
+        [(i, 1, 1, item, day, -1, D(q)) for i, item, day, q in postings],
+        "movement_id long, org_id long, warehouse_id long, item_id long, move_date date, direction int, "
+        "qty decimal(18,4)",
+    )
+    out = {r["item_id"]: (r["actual_stockout"], r["error_days"], r["outcome"])
+           for r in rp.stockout_outcome(plan, mv, "2024-04-20", "2024-04-30").collect()}
+    assert out == {1: (d(4, 23), 0, "on_time"), 2: (d(4, 24), -2, "early"), 3: (d(4, 22), None, "missed"),
+                   4: (None, None, "false_alarm"), 5: (None, None, "unverified"), 6: (None, None, "no_stockout")}
