@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import QTY_SUM
+from stockflow.operators.layout import BUCKET_ROWS, bucketed_numbering
 
 # Heading labels of the delivery sheets: item sequence, item name, unit and
 # the row total; the sheet name is SHEET_PREFIX + route + SHEET_SUFFIX.
@@ -132,10 +133,13 @@ def sheet_captions(routes: DataFrame, delivery_date: Column) -> DataFrame:
 def export_index(routes: DataFrame) -> DataFrame:
     """Numbered contents of the exported sheets: one entry per route, by route number.
 
-    The input holds one row per exported route (a date's routes with demand,
-    bounded by the fleet), so one ordered window over it is cheap.
+    The input holds one row per exported route. Routes are numbered in
+    ranges of route numbers, each range in its own task, plus the running
+    count of the ranges before it, so no single task orders all routes.
     """
-    numbered = routes.withColumn("sheet_no", F.row_number().over(Window.orderBy("route_no")).cast("int"))
+    bucket = F.floor(F.col("route_no") / BUCKET_ROWS)
+    numbered = bucketed_numbering(routes, [], bucket, [F.col("route_no")], "sheet_no")
+    numbered = numbered.withColumn("sheet_no", F.col("sheet_no").cast("int"))
     name = sheet_name(F.col("route_no"))
     return numbered.select(
         "sheet_no", "route_no", name.alias("sheet_name"),
