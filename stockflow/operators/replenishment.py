@@ -120,18 +120,28 @@ def movement_history(
     as_of,
     warehouse: DataFrame | None = None,
     excluded_dest_codes=None,
+    on_hand: DataFrame | None = None,
 ) -> DataFrame:
     """Per K with a movement dated on or before ``as_of``: out_1..out_10 and on_hand.
 
     out_i is the outbound quantity dated ``as_of - (10 - i)``; on_hand is the
     signed sum of every movement up to ``as_of``. Transfers into warehouses
     with an excluded code leave demand but still move stock.
+
+    ``on_hand`` (K and on_hand, as of ``as_of``, for example the running
+    stock table kept by the streaming job) replaces the sum over the whole
+    ledger: only the ten history days are then read from ``movement``, and
+    the keys are those of the stock table plus any with postings in the
+    history days.
     """
     as_of = as_date(as_of)
     cols = [*PLAN_KEY, "move_date", "kind", "direction", "qty"]
     if excluded_dest_codes:
         cols.append("peer_warehouse_id")
-    m = distinct_movements(movement.filter(F.col("move_date") <= date_lit(as_of)), cols)
+    window = F.col("move_date") <= date_lit(as_of)
+    if on_hand is not None:
+        window = window & (F.col("move_date") > date_lit(as_of - dt.timedelta(days=HISTORY_DAYS)))
+    m = distinct_movements(movement.filter(window), cols)
     if excluded_dest_codes:
         if warehouse is None:
             raise ValueError("excluded destinations need the warehouse table")
@@ -142,8 +152,18 @@ def movement_history(
     m = m.withColumn("day_no", F.lit(HISTORY_DAYS) - F.datediff(date_lit(as_of), F.col("move_date")))
     m = m.withColumn("demand_qty", F.when(demand & (F.col("day_no") >= 1), F.col("qty")))
     aggs = [F.sum(F.when(F.col("day_no") == i, F.col("demand_qty"))).alias(f"out_{i}") for i in range(1, 11)]
-    aggs.append(F.sum(signed("qty")).alias("on_hand"))
-    hist = m.groupBy(*PLAN_KEY).agg(*aggs)
+    if on_hand is None:
+        aggs.append(F.sum(signed("qty")).alias("on_hand"))
+        hist = m.groupBy(*PLAN_KEY).agg(*aggs)
+    else:
+        stock = on_hand.select(*PLAN_KEY, "on_hand").alias("s")
+        outs = m.groupBy(*PLAN_KEY).agg(*aggs).alias("h")
+        # A key part may be null; such a key is still one plan row, so the sides meet null-safely.
+        same = [F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PLAN_KEY]
+        hist = outs.join(stock, same, "full").select(
+            *[F.coalesce(F.col(f"h.{c}"), F.col(f"s.{c}")).alias(c) for c in PLAN_KEY],
+            *[F.col(f"h.{c}") for c in OUT], F.col("s.on_hand"),
+        )
     return hist.select(*PLAN_KEY, *[_zero(c).alias(c) for c in OUT], _zero("on_hand").alias("on_hand"))
 
 
@@ -237,14 +257,16 @@ def plan_inputs(
     as_of,
     warehouse: DataFrame | None = None,
     excluded_dest_codes=None,
+    on_hand: DataFrame | None = None,
 ) -> DataFrame:
     """The wide plan input: one row per K with history, stock, arrivals and policy.
 
     A row exists for each K with a movement up to ``as_of`` or a counted
     purchase line. Missing numbers are 0, never null. The policy is looked up
-    by item; a missing policy or null value is 0.
+    by item; a missing policy or null value is 0. ``on_hand`` is passed to
+    ``movement_history``.
     """
-    hist = movement_history(movement, as_of, warehouse, excluded_dest_codes)
+    hist = movement_history(movement, as_of, warehouse, excluded_dest_codes, on_hand)
     inbound = inbound_wide(purchase_line, as_of)
     joined = hist.join(inbound, PLAN_KEY, "full")
     policy = item_policy.select("item_id", *POLICY)

@@ -32,7 +32,8 @@ PLAN_DATES = ("2024-04-18", "2024-04-19", "2024-04-20")
 UPLIFT_SCENARIOS = (-20, 0, 20, 50)
 
 
-def build_inputs(tables: Tables, as_of=AS_OF, excluded_dest_codes=None) -> DataFrame:
+def build_inputs(tables: Tables, as_of=AS_OF, excluded_dest_codes=None, on_hand: DataFrame | None = None) -> DataFrame:
+    """Plan inputs from the raw tables; ``on_hand`` (stock as of ``as_of``) spares the full-ledger sum."""
     return rp.plan_inputs(
         tables.movement,
         tables.purchase_line,
@@ -40,12 +41,14 @@ def build_inputs(tables: Tables, as_of=AS_OF, excluded_dest_codes=None) -> DataF
         as_of,
         tables.warehouse if excluded_dest_codes else None,
         excluded_dest_codes,
+        on_hand,
     )
 
 
-def build_plan(tables: Tables, as_of=AS_OF, today=None, horizon_days: int = HORIZON) -> DataFrame:
+def build_plan(tables: Tables, as_of=AS_OF, today=None, horizon_days: int = HORIZON,
+               on_hand: DataFrame | None = None) -> DataFrame:
     """The full wide plan (inputs and every derived column)."""
-    return rp.calculate_plan(build_inputs(tables, as_of), as_of, today, horizon_days)
+    return rp.calculate_plan(build_inputs(tables, as_of, on_hand=on_hand), as_of, today, horizon_days)
 
 
 def publish_plan(spark: SparkSession, plan: DataFrame, target: str, as_of) -> DataFrame:
@@ -67,9 +70,14 @@ def persist_inputs(spark: SparkSession, inputs: DataFrame, target: str, as_of) -
 
 
 def replenishment_plan_job(spark: SparkSession, source: str, target: str | None = None, as_of=AS_OF,
-                           today=None, horizon_days: int = HORIZON) -> DataFrame:
-    """Build the plan from movements and open purchases and store its snapshot."""
-    plan = build_plan(Tables(spark, source), as_of, today, horizon_days)
+                           today=None, horizon_days: int = HORIZON, on_hand: DataFrame | None = None) -> DataFrame:
+    """Build the plan from movements and open purchases and store its snapshot.
+
+    A daily run on a large ledger passes ``on_hand``, the running stock table
+    as of ``as_of`` (the streaming ``on_hand_stream`` keeps one), so that only
+    the last ten days of postings are read instead of the whole history.
+    """
+    plan = build_plan(Tables(spark, source), as_of, today, horizon_days, on_hand)
     return publish_plan(spark, plan, target or run_dir(spark, "replenishment_plan"), as_of)
 
 

@@ -318,3 +318,16 @@ def test_stockout_outcome_labels(spark):
            for r in rp.stockout_outcome(plan, mv, "2024-04-20", "2024-04-30").collect()}
     assert out == {1: (d(4, 23), 0, "on_time"), 2: (d(4, 24), -2, "early"), 3: (d(4, 22), None, "missed"),
                    4: (None, None, "false_alarm"), 5: (None, None, "unverified"), 6: (None, None, "no_stockout")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_plan_from_a_stock_table_equals_the_full_ledger_plan(spark, data_root, folder):
+    from stockflow.plans import replenishment as plans
+    from stockflow.sources.tables import Tables
+
+    tables = Tables(spark, f"{data_root}/{folder}")
+    stock = rp.on_hand_snapshot(tables.movement, plans.AS_OF)
+    full = plans.build_plan(tables).select(*rp.PLAN_COLUMNS)
+    quick = plans.build_plan(tables, on_hand=stock).select(*rp.PLAN_COLUMNS)
+    assert full.count() > 0
+    assert full.exceptAll(quick).count() == 0 and quick.exceptAll(full).count() == 0
