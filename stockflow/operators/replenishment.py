@@ -204,6 +204,27 @@ def on_hand_snapshot(movement: DataFrame, as_of) -> DataFrame:
     )
 
 
+def on_hand_by_date(movement: DataFrame, dates) -> DataFrame:
+    """Stock on hand per K as of each of ``dates``, from one pass over the ledger.
+
+    One aggregate holds a conditional signed sum per date; its rows are then
+    unfolded into (K, as_of, on_hand). A key appears for a date only when it
+    has a posting on or before that date, as in a plan of that date.
+    """
+    days = sorted(as_date(d) for d in dates)
+    m = distinct_movements(movement.filter(F.col("move_date") <= date_lit(days[-1])),
+                           [*PLAN_KEY, "move_date", "direction", "qty"])
+    aggs = []
+    for i, d in enumerate(days):
+        upto = F.col("move_date") <= date_lit(d)
+        aggs += [F.sum(F.when(upto, signed("qty"))).alias(f"q{i}"), F.count(F.when(upto, 1)).alias(f"n{i}")]
+    wide = m.groupBy(*PLAN_KEY).agg(*aggs)
+    entries = F.array(*[F.struct(date_lit(d).alias("as_of"), F.col(f"q{i}").alias("on_hand"),
+                                 F.col(f"n{i}").alias("n")) for i, d in enumerate(days)])
+    out = wide.select(*PLAN_KEY, F.explode(entries).alias("e")).filter(F.col("e.n") > 0)
+    return out.select(*PLAN_KEY, "e.as_of", _zero("e.on_hand").alias("on_hand"))
+
+
 # ---------------------------------------------------------------- arrivals
 
 

@@ -16,7 +16,7 @@ from stockflow.functions.columns import as_date, date_lit
 from stockflow.operators import layout
 from stockflow.operators import replenishment as rp
 from stockflow.operators.clean import PLAN_KEY, current_purchase_lines
-from stockflow.session import run_dir
+from stockflow.session import run_dir, shared_dir
 from stockflow.sources.store import merge_by_key, read_snapshot, snapshot_schema, write_snapshot
 from stockflow.sources.tables import Tables
 
@@ -85,17 +85,22 @@ def plan_snapshot_history_job(spark: SparkSession, source: str, target: str | No
                               plan_dates=PLAN_DATES, horizon_days: int = HORIZON) -> DataFrame:
     """Store the plan of each date in ``plan_dates`` and compare consecutive stored plans per key.
 
-    Every plan date is one run of the plan over the whole tables, stored in
-    one snapshot table partitioned by plan date (a rerun of a date replaces
-    only that date). The history then reads the stored plans back, pruned to
-    the chosen dates by partition, and shows how each key's stockout date and
-    order suggestion moved from one run to the next.
+    Stock on hand for every plan date comes from one pass over the ledger,
+    checkpointed into the shared folder; each date's plan then reads only its
+    ten history days of postings. The plans are stored in one snapshot table
+    partitioned by plan date (a rerun of a date replaces only that date). The
+    history reads the stored plans back, pruned to the chosen dates by
+    partition, and shows how each key's stockout date and order suggestion
+    moved from one run to the next.
     """
     tables = Tables(spark, source)
     target = target or run_dir(spark, "plan_snapshot_history")
+    shared_dir(spark)
+    stocks = rp.on_hand_by_date(tables.movement, plan_dates).checkpoint(eager=True)
     columns = None
     for as_of in plan_dates:
-        plan = build_plan(tables, as_of, None, horizon_days).select(*rp.PLAN_COLUMNS)
+        stock = stocks.filter(F.col("as_of") == date_lit(as_of)).drop("as_of")
+        plan = build_plan(tables, as_of, None, horizon_days, stock).select(*rp.PLAN_COLUMNS)
         write_snapshot(plan, target, {"as_of": as_date(as_of)}, ["org_id"])
         columns = plan
     stored = read_snapshot(spark, target, snapshot_schema(columns, {"as_of": T.DateType(), "org_id": T.LongType()}))

@@ -331,3 +331,16 @@ def test_plan_from_a_stock_table_equals_the_full_ledger_plan(spark, data_root, f
     quick = plans.build_plan(tables, on_hand=stock).select(*rp.PLAN_COLUMNS)
     assert full.count() > 0
     assert full.exceptAll(quick).count() == 0 and quick.exceptAll(full).count() == 0
+
+
+def test_stock_for_several_dates_in_one_pass_equals_each_snapshot(spark, odd):
+    from stockflow.sources.tables import Tables
+
+    movement = Tables(spark, odd).movement
+    dates = ["2024-01-15", "2024-04-18", "2024-04-20"]
+    together = rp.on_hand_by_date(movement, dates)
+    for day in dates:
+        one = rp.on_hand_snapshot(movement, day).select(*rp.PLAN_KEY, "on_hand")
+        picked = together.filter(F.col("as_of") == F.lit(day).cast("date")).select(*rp.PLAN_KEY, "on_hand")
+        assert one.count() > 0
+        assert one.exceptAll(picked).count() == 0 and picked.exceptAll(one).count() == 0, day
