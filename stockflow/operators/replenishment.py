@@ -342,21 +342,21 @@ def project_inventory(plan: DataFrame) -> DataFrame:
     """Sixteen projected balances: stock, plus arrivals so far, less the rate per elapsed day.
 
     balance_i = on_hand + inbound_1 + ... + inbound_i - (i - 1) * rate_5d,
-    the closed form of the day-by-day walk, held as one array column
-    ``balances`` (element i-1 is day i). Balances are never clamped. Higher-
-    order functions keep the expression linear in the number of days, however
-    often later steps refer to it.
+    held as one array column ``balances`` (element i-1 is day i). Balances are
+    never clamped. The array is built as a running sum, one step per day
+    (balance_i = balance_(i-1) + inbound_i - rate_5d), which is exact in the
+    balance type since the rate and the balance share their scale; the
+    higher-order function keeps the expression linear in the number of days,
+    however often later steps refer to it.
     """
-    inbound = F.array(*[F.col(c) for c in INBOUND])
-    zero = F.lit(0).cast(QTY_SUM)
+    rate = F.col("rate_5d").cast(BALANCE)
+    first = (F.col("on_hand") + F.col(INBOUND[0])).cast(BALANCE)
+    later = F.array(*[F.col(c).cast(BALANCE) for c in INBOUND[1:]])
 
-    def balance(i):
-        arrived = F.aggregate(F.slice(inbound, 1, i), zero, lambda acc, x: (acc + x).cast(QTY_SUM))
-        used = (i - 1).cast(T.DecimalType(3, 0)) * F.col("rate_5d")
-        return (F.col("on_hand") + arrived - used).cast(BALANCE)
+    def step(acc: Column, arrived: Column) -> Column:
+        return F.concat(acc, F.array((F.element_at(acc, -1) + arrived - rate).cast(BALANCE)))
 
-    balances = F.transform(F.sequence(F.lit(1), F.lit(PROJECTION_DAYS)), balance)
-    plan = plan.withColumn("balances", balances)
+    plan = plan.withColumn("balances", F.aggregate(later, F.array(first), step))
     return plan.withColumn("balance_16", F.element_at("balances", PROJECTION_DAYS))
 
 
