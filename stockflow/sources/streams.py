@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow import schemas
@@ -40,22 +39,36 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trig
     return reader.parquet(path)
 
 
-def _with_version(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("v", T.LongType(), True)])
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The complete versions stored under ``path``: ``v=<n>`` folders holding a _SUCCESS marker.
+
+    Only the folder names are listed, not the files of every version, so
+    finding the newest version costs the same after ten batches or ten
+    thousand.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+    return found
 
 
 def read_version(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
     """The newest stored version (below ``before`` when given), or None when there is none."""
+    versions = [v for v in _versions(spark, path) if before is None or v < before]
+    if not versions:
+        return None
     try:
-        stored = spark.read.schema(_with_version(schema)).parquet(path)
+        return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={max(versions)}")
     except AnalysisException:
         return None
-    if before is not None:
-        stored = stored.filter(F.col("v") < before)
-    newest = stored.agg(F.max("v")).first()[0]
-    if newest is None:
-        return None
-    return stored.filter(F.col("v") == newest).drop("v")
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
