@@ -122,10 +122,15 @@ def movement_ingest_stream(spark: SparkSession, source: str, target: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        accepted = batch.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-        rejected = batch.filter(F.col("reject_reason").isNotNull())
-        insert_new(s, rejected, quarantine, ["movement_id", "reject_reason"], ["reject_reason"])
-        insert_new(s, accepted, ledger, ["movement_id"], ["move_date"])
+        # The batch feeds two writes; keeping it avoids computing the micro-batch twice.
+        batch = batch.persist()
+        try:
+            accepted = batch.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+            rejected = batch.filter(F.col("reject_reason").isNotNull())
+            insert_new(s, rejected, quarantine, ["movement_id", "reject_reason"], ["reject_reason"])
+            insert_new(s, accepted, ledger, ["movement_id"], ["move_date"])
+        finally:
+            batch.unpersist()
 
     writer = checked.writeStream.foreachBatch(handle).option("checkpointLocation", f"{target}/checkpoint")
     writer.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
