@@ -83,9 +83,15 @@ def upsert_version(spark: SparkSession, path: str, changes: DataFrame, keys: lis
     changed keys whose row it rejects are removed from the table.
     """
     current = read_version(spark, path, changes.schema, before=batch_id)
-    kept = changes if keep is None else changes.filter(keep)
-    if current is None:
-        state = kept
-    else:
-        state = current.join(changes.select(*keys), keys, "left_anti").unionByName(kept)
-    write_version(state, path, batch_id)
+    # The changes are read twice (their keys and their rows); keeping them
+    # avoids computing a micro-batch twice.
+    changes = changes.persist()
+    try:
+        kept = changes if keep is None else changes.filter(keep)
+        if current is None:
+            state = kept
+        else:
+            state = current.join(changes.select(*keys), keys, "left_anti").unionByName(kept)
+        write_version(state, path, batch_id)
+    finally:
+        changes.unpersist()
