@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def tokenizer_folder(folder: str | None = None) -> str:
+    """``folder``, or the one that the environment variable TOKENIZER_DIR names."""
+    return folder or os.environ["TOKENIZER_DIR"]
+
+
 def frozen(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so later steps read the same rows."""
     shared_dir(df.sparkSession)
