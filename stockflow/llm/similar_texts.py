@@ -6,12 +6,13 @@ first few of each (the prefix), so only prefixes are joined.
 
 1. Documents with the same size and prefix become one group, and the groups
    stand for their members until the last step. Copies thus never meet.
-2. Of the groups that share a prefix shingle, one is the pivot. Every other one
-   is paired with it, which gives pairs in proportion to the groups.
-3. The pairs are expanded to their members and verified on whole sets.
-4. Two groups that are both similar to their pivot are connected already. Pairs
-   with a group that is not are compared too, if the distances to the pivot
-   allow it: Jaccard distance obeys the triangle inequality.
+2. Of the groups that share a prefix shingle, one is the pivot. The others are
+   paired with it, which gives pairs in proportion to the groups.
+3. The pairs are expanded to their members and verified on whole sets: first one
+   pivot for each set, then the others, unless links connect them by then.
+4. Sets that share a shingle and are still unconnected are compared too, if the
+   distances to their pivot allow it: Jaccard distance obeys the triangle
+   inequality.
 
 Connected components of the similar pairs are the result.
 """
@@ -25,6 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockflow.llm.common import bounded_broadcast, frozen, read
 
@@ -104,16 +106,19 @@ def signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
             for text in batch["text"]:
                 found = shingles(text.as_py(), width)
                 sets.append(xxhash.xxh3_64_intdigest(found.tobytes()))
-                n = len(found)
+                rare = n = len(found)
                 if n and len(heads):
                     head = (found >> np.uint64(32)).astype(np.uint32)
                     at = np.minimum(np.searchsorted(heads, head), len(heads) - 1)
                     frequency = np.where(heads[at] == head, classes[at], 0)
-                    if frequency.any():
+                    rare = n - np.count_nonzero(frequency)
+                    if rare < n:
                         found = found[np.lexsort((found, frequency))]
                 prefix = found[: n + percent * -n // 100 + 1] if n else found
                 sizes.append(n)
-                groups.append(xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n))
+                # Texts near the core of a large family have few rare shingles. They get the lowest ids.
+                level = min(15, 100 * rare // n) if n else 15
+                groups.append(level << 59 | xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n) >> 5)
                 prefixes.append(prefix.view(np.int64))
             ids = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sets, groups)]
             lists = pa.ListArray.from_arrays(
@@ -211,15 +216,29 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     buckets = tokens.join(pivots.select("token", "pivot"), "token").unionByName(
         crowded.select(F.col("group_id").alias("token"), F.col("group_id").alias("pivot"), "group_id")
     )
-    first_sets = sets.groupBy(F.col("group_id").alias("pivot")).agg(F.min_by("n", "set_id").alias("n_a"), F.min("set_id").alias("a"))
-    placed = frozen(
-        buckets.join(sets.select("group_id", "set_id", "n"), "group_id").join(first_sets, "pivot")
-        .filter("set_id != a").select("token", "a", "n_a", "set_id", "n")
+    buckets = frozen(buckets)
+    in_crowd = crowded.select("group_id", F.lit(True).alias("crowd"))
+    sized = (
+        sets.select("group_id", "set_id", "n").join(buckets.groupBy("group_id").agg(F.count(F.lit(1)).alias("shared")), "group_id")
+        .join(in_crowd, "group_id", "left").withColumn("shared", F.when(F.col("crowd"), F.col("n")).otherwise(F.col("shared")))
+    ).drop("crowd")
+    first_sets = sized.groupBy(F.col("group_id").alias("pivot")).agg(
+        F.min("n").alias("n_a"), F.max("shared").alias("shared_a"), F.min("set_id").alias("a")
     )
-    candidates = placed.filter(alike_size("n", "n_a", percent)).select("a", F.col("set_id").alias("b")).distinct()
-    first = frozen(verified(documents, frozen(candidates), sets, width))
-    second = verified(documents, frozen(unconnected_pairs(first, placed, percent)), sets, width)
-    roots = components(first.unionByName(second).filter(similar(percent)).select("a", "b"))
+    placed = buckets.join(frozen(sized), "group_id").join(frozen(first_sets), "pivot").filter("set_id != a")
+    sizes = {"n": "n_x", "shared": "shared_x", "n_a": "n_y", "shared_a": "shared_y"}
+    pairs = frozen(placed.withColumnsRenamed(sizes).filter(possible(percent)).groupBy("a", F.col("set_id").alias("b")).count())
+
+    # Each set meets first the pivot it shares most with. Pairs that this connects need no more work.
+    likely = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+    first = frozen(verified(documents, frozen(likely), sets, width))
+    roots = components(first.filter(similar(percent)))
+    others = apart(pairs.join(first.select("a", "b"), ["a", "b"], "left_anti"), roots)
+    second = frozen(first.unionByName(verified(documents, frozen(others.select("a", "b")), sets, width)))
+    roots = components(second.filter(similar(percent)))
+    rest = unconnected_pairs(second, placed, roots, percent)
+    third = second.unionByName(verified(documents, frozen(rest), sets, width))
+    roots = components(third.filter(similar(percent)))
 
     grouped = sets.select("set_id", "low").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "set_id"))
@@ -230,28 +249,58 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     return out.select("doc_id", "text_hash", "n", "group", component.alias("component_id"))
 
 
-def alike_size(x: str, y: str, percent: int) -> Column:
-    return (100 * F.col(x) >= percent * F.col(y)) & (100 * F.col(y) >= percent * F.col(x))
+def shared_at_least(percent: int) -> Column:
+    """How many shingles the prefixes of similar sets of sizes ``n_x`` and ``n_y`` share at least.
+
+    Such sets have ``overlap`` shingles in common. Those of a prefix that are
+    not among them are at most the rest of its set.
+    """
+    overlap = f"({percent} * (n_x + n_y) + {99 + percent}) div {100 + percent}"
+    return F.expr(f"{overlap} + 1 - ({percent} * greatest(n_x, n_y) + 99) div 100")
+
+
+def possible(percent: int) -> Column:
+    """Whether sets can be similar by size (``n_``) and by prefix shingles that occur elsewhere (``shared_``)."""
+    sized = F.expr(f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)")
+    return sized & (F.least("shared_x", "shared_y") >= shared_at_least(percent))
+
+
+def with_root(df: DataFrame, roots: DataFrame, node: str) -> DataFrame:
+    """``df`` with the root of column ``node`` as ``root_<node>``: the node itself if it has no links."""
+    found = roots.select(F.col("node").alias(node), F.col("root").alias("_root"))
+    return df.join(found, node, "left").withColumn(f"root_{node}", F.coalesce("_root", node)).drop("_root")
+
+
+def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs that links don't connect yet."""
+    return with_root(with_root(pairs, roots, "a"), roots, "b").filter("root_a != root_b")
 
 
-def unconnected_pairs(first: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in one bucket that are not both similar to its pivot ``a``.
+def unconnected_pairs(compared: DataFrame, placed: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in one bucket that neither its pivot ``a`` nor other links connect.
 
-    A pair is left out when the sizes or the distances to the pivot rule out
-    the required similarity.
+    A pair is left out when its sizes, its shared prefix shingles or its
+    distances to the pivot rule out the required similarity.
     """
-    distance = first.select(
-        "a", F.col("b").alias("set_id"), similar(percent).alias("near"), (1 - F.col("common") / F.col("either")).alias("far")
+    distance = compared.select("a", F.col("b").alias("set_id"), (1 - F.col("common") / F.col("either")).alias("far"))
+    known = (
+        with_root(with_root(placed, roots, "a"), roots, "set_id").join(distance, ["a", "set_id"], "left")
+        .select("token", "set_id", "n", "shared", F.col("root_set_id").alias("root"),
+                (F.col("root_set_id") == F.col("root_a")).alias("near"), "far", (F.col("token") == F.col("group_id")).alias("crowd"))
     )
-    # A set much larger or smaller than the pivot was not compared with it.
-    known = placed.join(distance, ["a", "set_id"], "left").select("token", "set_id", "n", F.coalesce("near", F.lit(False)).alias("near"), "far")
-    x = known.filter(~F.col("near")).toDF("token", "x", "n_x", "near_x", "far_x")
-    y = known.toDF("token", "y", "n_y", "near_y", "far_y")
+    # If a set must share k of its m shingles, one of any m - k + 1 is enough to find the
+    # other: those in the smallest buckets. Of each pair, the set with fewer shingles counts.
+    mine = Window.partitionBy("set_id", "crowd")
+    ranked = known.join(placed.groupBy("token").agg(F.count(F.lit(1)).alias("members")), "token")
+    ranked = ranked.withColumn("place", F.row_number().over(mine.orderBy("members", "token"))).withColumn("m", F.count(F.lit(1)).over(mine))
+    side = lambda df, name: df.select("token", *[F.col(c).alias(f"{c}_{name}") for c in ("set_id", "n", "shared", "root", "far", "place", "m", "crowd")])
+    x, y = side(ranked.filter(~F.col("near")), "x"), side(ranked, "y")
+    place = F.when(F.struct("m_x", "set_id_x") < F.struct("m_y", "set_id_y"), F.col("place_x") - F.col("m_x")).otherwise(F.col("place_y") - F.col("m_y"))
+    needed = F.col("crowd_x") | (place <= 1 - shared_at_least(percent))
     reach = F.coalesce(F.abs(F.col("far_x") - F.col("far_y")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    once = F.col("near_y") | (F.col("x") < F.col("y"))
     return (
-        x.join(y, "token").filter((F.col("x") != F.col("y")) & alike_size("n_x", "n_y", percent) & reach & once)
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        x.join(y, "token").filter((F.col("root_x") != F.col("root_y")) & possible(percent) & needed & reach)
+        .select(F.least("set_id_x", "set_id_y").alias("a"), F.greatest("set_id_x", "set_id_y").alias("b")).distinct()
     )
 
 
