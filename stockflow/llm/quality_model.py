@@ -2,9 +2,8 @@
 
 The model is an interpolated modified Kneser-Ney model of character n-grams.
 Characters are reduced to a fixed alphabet, which bounds the number of n-grams
-whatever the text. All trusted text is counted. The counts are sharded by
-n-gram, and joins of each order with its contexts and with the order below give
-the probabilities. The finished tables have a proven size bound, so they are
+whatever the text. The counts are sharded by n-gram, and joins of each order
+with its contexts and with the order below give the probabilities. The finished tables have a proven size bound, so they are
 broadcast and every document is scored where it is read, without a shuffle.
 
 A document is kept if its perplexity is not above a high quantile of that of
@@ -127,25 +126,28 @@ def perplexity(spark: SparkSession, text: Column, table: np.ndarray, usual: floa
     return score.asNondeterministic()(text)
 
 
-def classify_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, least: int = 200) -> DataFrame:
+def classify_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, least: int = 100) -> DataFrame:
     """``documents`` with ``perplexity``, the ``threshold`` of their language, and ``kept``.
 
-    ``trusted_ids`` names the trusted documents by ``doc_id``. A language with
-    fewer than ``least`` of them, or null, gets the threshold of all. Without
-    trusted text every document is kept.
+    ``trusted_ids`` names the trusted documents by ``doc_id``. Four in five train
+    the model, the others set the thresholds. A language with fewer than
+    ``least`` of these, or null, gets the threshold of all. Without trusted
+    text every document is kept.
     """
     spark = documents.sparkSession
     ids = trusted_ids.select("doc_id").filter("doc_id is not null").distinct()
     trusted = documents.select("doc_id", "text", "lang").join(bounded_broadcast(ids), "doc_id")
-    counts = frozen(ngram_counts(trusted))
+    # The thresholds come from trusted documents that the model has not seen.
+    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    counts = frozen(ngram_counts(trusted.filter(~unseen)))
     if counts.isEmpty():
         return documents.select("*", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"), F.lit(True).alias("kept"))
     table = log_probabilities(smoothed(counts))
     weights = counts.toPandas()
     usual = float(np.average(table[weights["gram"]], weights=weights["n"]))
-    scored = frozen(trusted.select("lang", perplexity(spark, F.col("text"), table, usual).alias("p")))
+    scored = frozen(trusted.filter(unseen).select("lang", perplexity(spark, F.col("text"), table, usual).alias("p")))
     limit = F.percentile_approx("p", quantile, 10_000)
-    everywhere = scored.agg(limit).first()[0]
+    everywhere = scored.agg(F.coalesce(limit, F.lit(float("inf")))).first()[0]
     by_language = scored.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), limit.alias("threshold")).filter(F.col("n") >= least)
     thresholds = by_language.select(F.col("lang").alias("_lang"), "threshold")
     judged = documents.withColumn("perplexity", perplexity(spark, F.col("text"), table, usual))
