@@ -96,7 +96,7 @@ def exclude_destinations(movement: DataFrame, warehouse: DataFrame, codes) -> Da
 
     A transfer leg whose peer warehouse has a listed code marks its document;
     both legs of a marked document go (an anti join on doc_no, so nulls never
-    drop anything). Codes match exactly and no warehouse status applies; an
+    drop anything); other postings with its number stay. Codes match exactly and no warehouse status applies; an
     empty list keeps every posting.
     """
     rows = distinct_movements(movement, [*EXCLUDED_COLUMNS, "kind"])
@@ -111,7 +111,8 @@ def exclude_destinations(movement: DataFrame, warehouse: DataFrame, codes) -> Da
             .select("doc_no")
             .distinct()
         )
-        rows = rows.join(marked, "doc_no", "left_anti")
+        leg = (rows["doc_no"] == F.col("marked_doc")) & (canonical_kind(rows["kind"]) == "transfer")
+        rows = rows.join(marked.select(F.col("doc_no").alias("marked_doc")), leg, "left_anti")
     return rows.select(*EXCLUDED_COLUMNS)
 
 

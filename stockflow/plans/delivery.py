@@ -163,7 +163,8 @@ def export_route_sheets(spark: SparkSession, lines: DataFrame, target: str) -> D
     folder gets its lines in order; a rerun replaces the whole target.
     """
     out = lines.repartition("route_no").sortWithinPartitions("route_no", "line_no")
-    out.select("route_no", "line").write.mode("overwrite").partitionBy("route_no").text(target)
+    writer = out.select("route_no", "line").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("route_no").text(target)
     back = spark.read.schema("value string, route_no int").text(target)
     back = back.withColumn("_pos", F.monotonically_increasing_id())
     return layout.number_lines(back, ["route_no"], ["_pos"], "line_no").select(
@@ -174,7 +175,8 @@ def export_route_sheets(spark: SparkSession, lines: DataFrame, target: str) -> D
 def export_route_sheets_job(spark: SparkSession, source: str, target: str | None = None,
                             delivery_date=DELIVERY_DATE, org_id=None) -> DataFrame:
     lines = dv.sheet_lines(matrix(Tables(spark, source), delivery_date, org_id), date_lit(delivery_date))
-    return export_route_sheets(spark, lines, target or run_dir(spark, "export_route_sheets"))
+    target = target or run_dir(spark, "export_route_sheets")
+    return export_route_sheets(spark, lines, f"{target}/delivery_date={as_date(delivery_date)}")
 
 
 def _routes(tables: Tables, delivery_date, org_id) -> DataFrame:

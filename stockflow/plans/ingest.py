@@ -9,25 +9,18 @@ rows are keyed by (movement_id, reason) the same way.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import ingest as ig
 from stockflow.operators import picking as pk
 from stockflow.session import run_dir
+from stockflow.sources.store import read_if_exists
 from stockflow.sources.tables import Tables
 
 LATE_DAYS = 3
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def insert_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
     """Append the rows whose key the table at ``path`` does not hold yet.
 
@@ -36,7 +29,7 @@ def insert_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     small file from every task; adaptive execution splits a partition value
     that holds a large share of the rows over several tasks.
     """
-    current = _existing(spark, path, rows.schema)
+    current = read_if_exists(spark, path, rows.schema)
     if current is not None:
         rows = rows.join(current.select(*keys).distinct(), keys, "left_anti")
     rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
@@ -59,15 +52,18 @@ def ingest_movements_job(spark: SparkSession, source: str, target: str | None =
 
 
 def shop_order_ingest(spark: SparkSession, tables: Tables, target: str) -> DataFrame:
-    """Write accepted lines by delivery date (a rerun replaces those dates) and quarantine the rest."""
+    """Store checked lines by delivery date and return the accepted ones.
+
+    Accepted and rejected lines share one table, told apart by
+    ``reject_reason``. A rerun replaces each of its dates as a whole, so a line
+    whose verdict changed is never in both.
+    """
     routed_shops = pk.approved_stops(tables.route_header, tables.route_stop).select("shop_id")
     checked = ig.check_shop_orders(tables.shop_order, tables.material, routed_shops)
-    accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejected = checked.filter(F.col("reject_reason").isNotNull())
-    for rows, folder in ((rejected, "quarantine"), (accepted, "lines")):
-        rows.hint("rebalance", "delivery_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("delivery_date").parquet(f"{target}/{folder}")
-    return spark.read.schema(accepted.schema).parquet(f"{target}/lines").select(*ig.ORDER_COLUMNS, "stock_unit")
+    checked.hint("rebalance", "delivery_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("delivery_date").parquet(f"{target}/lines")
+    stored = spark.read.schema(checked.schema).parquet(f"{target}/lines")
+    return stored.filter(F.col("reject_reason").isNull()).select(*ig.ORDER_COLUMNS, "stock_unit")
 
 
 def shop_order_ingest_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -7,8 +7,7 @@ are never touched.
 
 Current-state tables (the latest revision of each purchase line, the ledger
 without re-sent copies) are merged by key: the stored rows and the new rows
-are resolved together, the result is checkpointed into the shared folder to
-cut its lineage from the files it replaces, and then written back.
+are resolved together and written as a new version beside the old one.
 """
 
 from __future__ import annotations
@@ -16,11 +15,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stockflow.session import shared_dir
+from stockflow.sources.streams import next_version, read_version, write_version
 
 
 def _path_value(value) -> str:
@@ -45,7 +43,8 @@ def write_snapshot(df: DataFrame, target: str, scope: dict, partition_by: list[s
         # One shuffle on the partition columns gives each folder files of the
         # advisory size rather than a small file from every task.
         data = data.hint("rebalance", *partition_by)
-    writer = data.write.mode("overwrite")
+    # Static: partitions of an earlier run that this one no longer has must go.
+    writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -63,33 +62,29 @@ def read_snapshot(spark: SparkSession, target: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(target)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its own file system; any error in finding out is raised."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def read_if_exists(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(target)
-    except AnalysisException:
-        return None
-
-
-def merge_by_key(
-    spark: SparkSession,
-    target: str,
-    updates: DataFrame,
-    resolve: Callable[[DataFrame], DataFrame],
-    partition_by: list[str] = (),
-) -> DataFrame:
+    """The table at ``target``, or None if there is none yet; a table that can't be read is an error."""
+    return spark.read.schema(schema).parquet(target) if path_exists(spark, target) else None
+
+
+def merge_by_key(spark: SparkSession, target: str, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``target`` and return the new state.
 
     ``updates`` has the stored table's schema. ``resolve`` turns stored rows
     plus new rows into one row per key with that same schema; it must be
     idempotent and order-free (for example: keep the highest revision), so
-    that replaying the same updates changes nothing.
+    that replaying the same updates changes nothing. The state is written as a
+    new version, and only a complete version is ever read: a run that dies
+    leaves the earlier state as it was.
     """
-    shared_dir(spark)
-    current = read_if_exists(spark, target, updates.schema)
+    current = read_version(spark, target, updates.schema)
     combined = updates if current is None else current.unionByName(updates)
-    merged = resolve(combined).select(*updates.columns).checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(target)
-    return spark.read.schema(merged.schema).parquet(target)
+    merged = resolve(combined).select(*updates.columns)
+    write_version(merged, target, next_version(spark, target))
+    return read_version(spark, target, merged.schema)

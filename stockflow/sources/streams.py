@@ -9,7 +9,6 @@ without any transaction log. Readers take the newest version.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -60,15 +59,16 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return found
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    return max(_versions(spark, path), default=-1) + 1
+
+
 def read_version(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
     """The newest stored version (below ``before`` when given), or None when there is none."""
     versions = [v for v in _versions(spark, path) if before is None or v < before]
     if not versions:
         return None
-    try:
-        return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={max(versions)}")
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={max(versions)}")
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from stockflow.session import RECOMMENDED_CONF
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -31,7 +33,7 @@ def odd(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     shared = tmp_path_factory.mktemp("shared")
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("stockflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
@@ -39,8 +41,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(shared))
-        .getOrCreate()
     )
+    session = builder.config(map=RECOMMENDED_CONF).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
