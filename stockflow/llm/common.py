@@ -12,6 +12,10 @@ from pyspark.sql.window import Window
 from stockflow.session import shared_dir
 
 
+# Rows that a table may have to be broadcast.
+MOST_BROADCAST = 500_000
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
@@ -27,7 +31,7 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, most_rows: int = MOST_BROADCAST) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most_rows`` rows; else it is joined by a shuffle."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stockflow.llm.common import bounded_broadcast, frozen, read
+from stockflow.llm.common import MOST_BROADCAST, bounded_broadcast, frozen, read
 
 # Odd multipliers that combine the hashes of neighbouring words.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -136,7 +136,7 @@ def signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def shingle_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``set_id`` and whole shingle set of the texts that ``wanted`` names by id and hash."""
+    """``set_id`` and whole shingle set of the texts that ``wanted`` names by ``_id`` and ``_hash``."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,17 +144,20 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFra
             yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
 
     named = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    wanted = wanted.select("set_id", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    return named.join(bounded_broadcast(wanted), same).select("set_id", "text").mapInArrow(whole, "set_id long, shingles array<long>")
+    return named.join(wanted, same).select("set_id", "text").mapInArrow(whole, "set_id long, shingles array<long>")
 
 
 def verified(documents: DataFrame, pairs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """``pairs`` of set ids (a, b) with the sizes of their intersection and union, on whole sets."""
-    wanted = lambda side: sets.join(pairs.select(F.col(side).alias("set_id")).distinct(), "set_id", "left_semi")
+    # There are no more sets on either side than pairs, so one count bounds all three tables.
+    few = pairs.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
+    sent = F.broadcast if few else bounded_broadcast
+    names = sets.select("set_id", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    wanted = lambda side: sent(names.join(pairs.select(F.col(side).alias("set_id")), "set_id", "left_semi"))
     ours = shingle_sets(documents, wanted("a"), width).select(F.col("set_id").alias("a"), F.col("shingles").alias("_ours"))
     theirs = shingle_sets(documents, wanted("b"), width).select(F.col("set_id").alias("b"), F.col("shingles").alias("_theirs"))
-    both = theirs.join(bounded_broadcast(pairs), "b").join(ours, "a")
+    both = theirs.join(F.broadcast(pairs) if few else pairs, "b").join(ours, "a")
     common = F.size(F.array_intersect("_ours", "_theirs")).cast("long")
     return both.select("a", "b", common.alias("common"), (F.size("_ours") + F.size("_theirs") - common).alias("either")).distinct()
 
@@ -163,17 +166,21 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: columns ``node`` and ``root``.
 
     Every round hangs each node's neighbours on the smallest of them, first the
-    larger ones, then all smaller ones, until nothing changes.
+    larger ones, then all smaller ones, until only stars around a root are left.
     """
     def hang(edges: DataFrame) -> DataFrame:
         low = edges.groupBy("u").agg(F.min("v").alias("m"))
         return edges.join(low, "u").select("u", "v", F.least("u", "m").alias("m"))
 
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct()
-    mark = lambda df: df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    edges = frozen(edges)
-    before = mark(edges)
-    while True:
+    def only_stars(edges: DataFrame) -> bool:
+        """Whether every ``u`` has one ``v``, which is no ``u`` itself."""
+        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("ends")).filter("ends > 1").isEmpty()
+
+    edges = frozen(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct())
+    while not only_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = hang(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = hang(large)
@@ -181,10 +188,7 @@ def components(links: DataFrame) -> DataFrame:
             small.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(small.select("u", F.col("m").alias("v"))).filter("u != v").distinct()
         )
-        after = mark(edges)
-        if after == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = after
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
 
 
 def similar(percent: int) -> Column:
@@ -229,16 +233,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     sizes = {"n": "n_x", "shared": "shared_x", "n_a": "n_y", "shared_a": "shared_y"}
     pairs = frozen(placed.withColumnsRenamed(sizes).filter(possible(percent)).groupBy("a", F.col("set_id").alias("b")).count())
 
-    # Each set meets first the pivot it shares most with. Pairs that this connects need no more work.
+    # Each set meets first the pivot it shares most with. Pairs whose sets both link to one pivot need no more work.
     likely = pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
     first = frozen(verified(documents, frozen(likely), sets, width))
-    roots = components(first.filter(similar(percent)))
-    others = apart(pairs.join(first.select("a", "b"), ["a", "b"], "left_anti"), roots)
+    linked = first.filter(similar(percent)).select(F.col("b").alias("node"), F.col("a").alias("root"))
+    others = apart(pairs.join(first.select("a", "b"), ["a", "b"], "left_anti"), linked)
     second = frozen(first.unionByName(verified(documents, frozen(others.select("a", "b")), sets, width)))
     roots = components(second.filter(similar(percent)))
-    rest = unconnected_pairs(second, placed, roots, percent)
-    third = second.unionByName(verified(documents, frozen(rest), sets, width))
-    roots = components(third.filter(similar(percent)))
+    rest = frozen(unconnected_pairs(second, placed, roots, percent))
+    closer = verified(documents, rest, sets, width).filter(similar(percent)).select("a", "b")
+    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(closer))
 
     grouped = sets.select("set_id", "low").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.withColumn("group", F.coalesce("root", "set_id"))
