@@ -182,7 +182,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = frozen(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct())
     while not only_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = hang(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = hang(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = hang(large)
         edges = frozen(
             small.select(F.col("v").alias("u"), F.col("m").alias("v"))
