@@ -35,22 +35,12 @@ def frequent_lengths(documents: DataFrame, tokenizer: Tokenizer, sample_rows: in
 
     The table only saves time: a pre-token outside it is counted all the same.
     """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(PRE_TOKENS).findall
-        for batch in batches:
-            found = Counter()
-            for text in batch["text"]:
-                found.update(split(text.as_py() or ""))
-            top = found.most_common(entries)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["word", "n"]
-            )
-
-    rows = (
-        documents.select("text").limit(sample_rows).mapInArrow(counted, "word string, n long").filter(F.length("word") <= 64)
-        .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(entries).collect()
-    )
-    words = [r.word for r in rows]
+    split = regex.compile(PRE_TOKENS).findall
+    found = Counter()
+    # take() reads only as many partitions as it needs; limit() would shuffle rows of every one.
+    for row in documents.select("text").take(sample_rows):
+        found.update(split(row["text"] or ""))
+    words = [w for w, _ in found.most_common(entries) if len(w) <= 64]
     return dict(zip(words, (len(e.ids) for e in tokenizer.encode_batch(words, add_special_tokens=False))))
 
 
