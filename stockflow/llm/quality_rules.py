@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -87,26 +87,17 @@ RULES: dict[str, Callable[[Measured], bool]] = {
 
 def cascade_order(documents: DataFrame, sample_rows: int = 1000) -> list[str]:
     """The rules by rejections per second, measured on the first ``sample_rows`` texts Spark returns."""
+    # take() reads only as many partitions as it needs; limit() would shuffle rows of every one.
+    texts = [measure(row["text"]) for row in documents.select("text").take(sample_rows)]
+    texts = [m for m in texts if not m.base_failed]
 
-    def timed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [m for m in map(measure, batch["text"].to_pylist()) if not m.base_failed]
-            seconds, rejected = [], []
-            for rule in RULES.values():
-                began = time.perf_counter()
-                rejected.append(sum(map(rule, texts)))
-                seconds.append(time.perf_counter() - began)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(RULES)), pa.array(seconds), pa.array(rejected, pa.int64())], ["rule", "seconds", "rejected"]
-            )
-
-    sample = documents.select("text").limit(sample_rows)
-    costs = (
-        sample.mapInArrow(timed, "rule string, seconds double, rejected long")
-        .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect()
-    )
-    gain = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in costs}
-    return sorted(RULES, key=lambda name: -gain.get(name, 0))
+    def gain(rejects: Callable[[Measured], bool]) -> float:
+        began = time.perf_counter()
+        rejected = sum(map(rejects, texts))
+        return rejected / max(time.perf_counter() - began, 1e-9)
+
+    gains = {name: gain(rule) for name, rule in RULES.items()}
+    return sorted(RULES, key=gains.get, reverse=True)
 
 
 def quality_verdict(text: Column, order: list[str]) -> Column:
