@@ -73,9 +73,10 @@ def replenishment_plan_job(spark: SparkSession, source: str, target: str | None
                            today=None, horizon_days: int = HORIZON, on_hand: DataFrame | None = None) -> DataFrame:
     """Build the plan from movements and open purchases and store its snapshot.
 
-    A daily run on a large ledger passes ``on_hand``, the running stock table
-    as of ``as_of`` (the streaming ``on_hand_stream`` keeps one), so that only
-    the last ten days of postings are read instead of the whole history.
+    A daily run on a large ledger passes ``on_hand``, a table of stock as of
+    ``as_of``, so that only the last ten days of postings are read instead of
+    the whole history. The table that ``on_hand_stream`` keeps does not serve:
+    it also counts postings dated after ``as_of``.
     """
     plan = build_plan(Tables(spark, source), as_of, today, horizon_days, on_hand)
     return publish_plan(spark, plan, target or run_dir(spark, "replenishment_plan"), as_of)
