@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import canonical_kind, date_lit
+from stockflow.functions.columns import date_lit
 
 PLAN_KEY = ["org_id", "warehouse_id", "item_id"]
 
@@ -32,11 +32,6 @@ def distinct_movements(movement: DataFrame, columns: list[str]) -> DataFrame:
     return distinct_rows(movement, "movement_id", columns)
 
 
-def with_canonical_kind(movement: DataFrame) -> DataFrame:
-    """Replace kind by its trimmed lower-case form."""
-    return movement.withColumn("kind", canonical_kind("kind"))
-
-
 def approved_demand(shop_order: DataFrame, columns: list[str]) -> DataFrame:
     """Approved (doc_status 'C') shop demand lines, once per order_line_id."""
     return distinct_rows(shop_order.filter(F.col("doc_status") == "C"), "order_line_id", columns)
@@ -57,7 +52,7 @@ PURCHASE_COLUMNS = [
 ]
 
 
-def current_purchase_lines(purchase_line: DataFrame, with_revision_count: bool = False) -> DataFrame:
+def current_purchase_lines(purchase_line: DataFrame) -> DataFrame:
     """The current state of each purchase line: the row of its highest revision.
 
     The result does not depend on the order rows arrive in, and applying the
@@ -65,13 +60,8 @@ def current_purchase_lines(purchase_line: DataFrame, with_revision_count: bool =
     step: an approved older revision must not shadow a newer draft.
     """
     rest = [c for c in PURCHASE_COLUMNS if c != "line_id"]
-    aggs = [F.max_by(F.struct(*rest), "revision").alias("cur")]
-    if with_revision_count:
-        aggs.append(F.count_distinct("revision").alias("revisions"))
-    out = purchase_line.groupBy("line_id").agg(*aggs)
+    out = purchase_line.groupBy("line_id").agg(F.max_by(F.struct(*rest), "revision").alias("cur"))
     cols = [F.col("line_id"), F.col("cur.revision").alias("revision")]
-    if with_revision_count:
-        cols.append(F.col("revisions"))
     cols += [F.col(f"cur.{c}").alias(c) for c in rest if c != "revision"]
     return out.select(*cols)
 

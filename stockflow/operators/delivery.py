@@ -79,9 +79,9 @@ def route_destinations(cells: DataFrame) -> DataFrame:
     label = destination_label(F.col("shop_name"), F.col("stop_seq"))
     shops = shops.withColumn("label", label)
     clash = F.count(F.lit(1)).over(Window.partitionBy("route_no", "label")) > 1
-    shops = shops.withColumn(
-        "label", F.when(clash, F.concat(F.col("label"), F.lit("-"), F.col("shop_id").cast("string"))).otherwise(F.col("label"))
-    )
+    longer = F.concat(F.col("label"), F.lit("-"), F.col("shop_id").cast("string"))
+    for _ in range(2):  # a lengthened label may equal the plain label of another shop
+        shops = shops.withColumn("label", F.when(clash, longer).otherwise(F.col("label")))
     lists = shops.groupBy("route_no").agg(
         F.sort_array(F.collect_list(F.struct("stop_seq", "shop_id", "label"))).alias("d")
     )

@@ -210,6 +210,21 @@ def stock_subtotals(summary: DataFrame, totals_only: bool = False) -> DataFrame:
     return out
 
 
+def with_subtotals(rows: DataFrame, group: list[str], detail: list[str], measures: list[str], totals_only: bool = False) -> DataFrame:
+    """``rows`` as level 'detail' with one 'subtotal' row per ``group``, whose other ``detail`` keys are null.
+
+    Where quantities are given, the closing price is computed anew on every row.
+    """
+    keys = list(dict.fromkeys([*group, *detail]))
+    sums = [F.sum(c).cast(QTY_TOTAL if c.endswith("qty") else AMOUNT_TOTAL).alias(c) for c in measures]
+    sets = [group] if totals_only else [keys, group]
+    out = rows.groupingSets(sets, *keys).agg(*sums, F.grouping(detail[-1]).alias("_total"))
+    out = out.withColumn("level", F.when(F.col("_total") == 1, "subtotal").otherwise("detail")).drop("_total")
+    if "closing_qty" in measures:
+        out = out.withColumn("closing_price", half_up_quotient(F.col("closing_amount"), F.col("closing_qty")))
+    return out
+
+
 def cost_rows(movement: DataFrame, movement_cost: DataFrame, end, dims: list[str] = SUMMARY_KEY) -> DataFrame:
     """Cost rows once each, with their movement's keys, date and direction, up to ``end``.
 

@@ -74,3 +74,24 @@ def dangling_references(refs: list[tuple[str, DataFrame, str, DataFrame, str]])
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def repeated_stops(route_header: DataFrame, route_stop: DataFrame, added: DataFrame) -> DataFrame:
+    """Stops of approved route sheets whose stop number or shop occurs more than once on the sheet.
+
+    ``added`` holds stops put on the sheets by hand. More than two occurrences
+    are an 'error', two a 'warning'.
+    """
+    columns = ["route_doc_id", "stop_id", "stop_seq", "shop_id"]
+    stops = route_stop.select(*columns, F.lit(False).alias("added")).unionByName(added.select(*columns, F.lit(True).alias("added")))
+    sheets = route_header.filter(F.col("doc_status") == "C").select("route_doc_id", "bill_no")
+    stops = stops.join(sheets, "route_doc_id")
+    for key, name in (("stop_seq", "seq_count"), ("shop_id", "shop_count")):
+        counts = stops.groupBy("route_doc_id", F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias(name))
+        same = (stops["route_doc_id"] == counts["route_doc_id"]) & stops[key].eqNullSafe(counts["_key"])
+        stops = stops.join(counts, same).drop(counts["route_doc_id"]).drop("_key")
+    most = F.greatest("seq_count", "shop_count")
+    return stops.filter(most > 1).select(
+        "route_doc_id", "bill_no", "added", "stop_id", "stop_seq", "shop_id", "seq_count", "shop_count",
+        F.when(most > 2, "error").otherwise("warning").alias("severity"),
+    )

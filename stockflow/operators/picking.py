@@ -13,11 +13,11 @@ however many routes or batches it has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import QTY_SUM, date_lit, is_blank
-from stockflow.operators.clean import approved_demand
+from stockflow.functions.columns import QTY_SUM, QTY_TOTAL, date_lit, is_blank, signed
+from stockflow.operators.clean import approved_demand, distinct_movements
 
 STOP_COLUMNS = ["stop_id", "route_doc_id", "org_id", "bill_no", "route_no", "batch_no", "shop_id", "shop_name",
                 "stop_seq"]
@@ -189,3 +189,29 @@ def _by_unit(a: Column, b: Column) -> Column:
     x, y = a["unit_id"], b["unit_id"]
     return (F.when(x.isNull() & y.isNull(), 0).when(x.isNull(), -1).when(y.isNull(), 1)
             .when(x < y, -1).when(x > y, 1).otherwise(0))
+
+
+def pick_stock_check(routed: DataFrame, material: DataFrame, movement: DataFrame) -> DataFrame:
+    """Whether the organisation's stock before each delivery date covers the demand of that date.
+
+    Only demand in the item's stock unit is compared; ``uncompared_lines``
+    counts the rest. Demand and stock changes are summed per day first, then
+    one running sum per organisation and item gives the stock of every date.
+    """
+    key = ["org_id", "item_id"]
+    units = material.select("item_id", F.col("unit_id").alias("stock_unit"))
+    lines = routed.join(units, "item_id", "left")
+    known = F.coalesce(F.col("unit_id") == F.col("stock_unit"), F.lit(False))
+    demand = lines.groupBy(*key, F.col("delivery_date").alias("day")).agg(
+        F.coalesce(F.sum(F.when(known, F.col("qty"))), F.lit(0)).cast(QTY_SUM).alias("demand_qty"),
+        F.count(F.when(~known, 1)).alias("uncompared_lines"),
+    )
+    moves = distinct_movements(movement, [*key, "move_date", "direction", "qty"])
+    stock = moves.groupBy(*key, F.col("move_date").alias("day")).agg(F.sum(signed("qty")).alias("change"))
+    before = Window.partitionBy(*key).orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    both = demand.unionByName(stock, allowMissingColumns=True)
+    dated = both.withColumn("on_hand", F.coalesce(F.sum("change").over(before), F.lit(0)).cast(QTY_TOTAL))
+    short = F.greatest(F.col("demand_qty") - F.greatest("on_hand", F.lit(0)), F.lit(0)).cast(QTY_SUM)
+    return dated.filter("demand_qty IS NOT NULL").select(
+        "org_id", F.col("day").alias("delivery_date"), "item_id", "demand_qty", "uncompared_lines", "on_hand", short.alias("short_qty")
+    )

@@ -302,6 +302,12 @@ def plan_inputs(
     )
 
 
+def input_schema() -> T.StructType:
+    """Columns of the plan inputs, for reading stored ones."""
+    fields = [(c, T.LongType()) for c in PLAN_KEY] + [(c, QTY_SUM) for c in [*OUT, "on_hand", *INBOUND]]
+    return T.StructType([T.StructField(name, kind) for name, kind in [*fields, *POLICY_TYPES.items()]])
+
+
 def plan_input_summary(inputs: DataFrame) -> DataFrame:
     """Plan inputs with their daily columns folded into totals, for review."""
     return inputs.select(
@@ -560,6 +566,12 @@ def scope_plan(
     if org_id is None:
         raise ValueError("an organisation is required")
     plan = plan.filter(F.col("org_id") == F.lit(org_id))
+    return chosen_rows(plan, material, warehouse, item_codes, group_code, category_codes, warehouse_codes)
+
+
+def chosen_rows(plan: DataFrame, material: DataFrame, warehouse: DataFrame, item_codes=(), group_code=None,
+                category_codes=(), warehouse_codes=()) -> DataFrame:
+    """Rows (of a plan or of postings) with the chosen items and warehouses; see ``scope_plan``."""
     items = material
     if item_codes:
         items = items.filter(F.col("item_code").isin(list(item_codes)))
@@ -662,5 +674,72 @@ def stockout_outcome(plan: DataFrame, movement: DataFrame, as_of, observed_to) -
                       F.datediff(p, a).alias("error_days"), outcome.alias("outcome"))
 
 
-def default_today(as_of, today) -> dt.date:
-    return as_date(as_of if today is None else today)
+# ---------------------------------------------------------------- planner's sheet
+
+SHEET_COLUMNS = [
+    "org_id", "line_no", "warehouse_id", "warehouse_code", "item_id", "item_code", "item_name", "unit_name", "outbound",
+    "rate_10d", "rate_5d", "uplift_pct", "on_hand", "inbound", "balances", "peak", "stockout_date", "safety_stock",
+    "min_order_qty", "lead_days", "days_of_cover", "delivery_dates", "delivery_qtys", "reorder_date", "purchase_flag",
+    "order_date", "order_qty", "arrival_date",
+]
+SHEET_LABELS = ["line_no", "warehouse_code", "item_code", "item_name", "unit_name", "outbound", "inbound",
+                "delivery_dates", "delivery_qtys"]
+
+
+def plan_sheet(plan: DataFrame, deliveries: DataFrame, material: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """The planner's sheet without line numbers: history, arrivals and deliveries as lists, ids with their names."""
+    entry = F.struct("due_date", "qty")
+    lists = deliveries.groupBy(*PLAN_KEY).agg(F.sort_array(F.collect_list(entry)).alias("d")).select(
+        *PLAN_KEY, F.col("d.due_date").alias("delivery_dates"), F.col("d.qty").alias("delivery_qtys")
+    )
+    out = enrich_plan(plan.join(lists, PLAN_KEY, "left"), material, warehouse)
+    for name, kind in (("delivery_dates", "array<date>"), ("delivery_qtys", "array<decimal(28,4)>")):
+        out = out.withColumn(name, F.coalesce(name, F.array().cast(kind)))
+    out = out.withColumn("outbound", F.array(*OUT)).withColumn("inbound", F.array(*INBOUND[1:]))
+    return out.select(*[c for c in SHEET_COLUMNS if c != "line_no"])
+
+
+def recalculate_sheet(sheet: DataFrame, as_of, today=None, horizon_days: int = DEFAULT_HORIZON,
+                      overrides: DataFrame | None = None) -> DataFrame:
+    """A stored sheet after hand edits, calculated from the history and arrivals it holds itself."""
+    inputs = sheet.select(
+        *PLAN_KEY, *SHEET_LABELS, "on_hand", *POLICY,
+        *[F.get("outbound", F.lit(i)).alias(c) for i, c in enumerate(OUT)],
+        F.lit(0).cast(QTY_SUM).alias(INBOUND[0]),
+        *[F.get("inbound", F.lit(i)).alias(c) for i, c in enumerate(INBOUND[1:])],
+    )
+    return recalculate_plan(inputs, as_of, today, horizon_days, overrides).select(*SHEET_COLUMNS)
+
+
+def surplus_before_purchase(plan: DataFrame) -> DataFrame:
+    """Per organisation and item with a suggested order, how much other warehouses could give instead.
+
+    A warehouse can give what stays above its peak on its lowest projected day.
+    """
+    wide = T.DecimalType(38, 11)
+    spare = F.greatest(F.array_min("balances") - F.col("peak"), F.lit(0)).cast(BALANCE)
+    out = plan.select("org_id", "item_id", "purchase_flag", "order_qty", spare.alias("spare")).groupBy("org_id", "item_id").agg(
+        F.count_if("purchase_flag").alias("short_warehouses"),
+        F.count_if(F.col("spare") > 0).alias("surplus_warehouses"),
+        F.sum(F.when(F.col("purchase_flag"), F.col("order_qty"))).cast(wide).alias("suggested_qty"),
+        F.sum("spare").cast(T.DecimalType(38, 9)).alias("surplus_qty"),
+    ).filter("short_warehouses > 0")
+    out = out.withColumn("transfer_qty", F.least("suggested_qty", F.col("surplus_qty").cast(wide)))
+    return out.withColumn("purchase_qty", (F.col("suggested_qty") - F.col("transfer_qty")).cast(wide))
+
+
+def supplier_lead_time(receipt_link: DataFrame, movement: DataFrame, purchase_line: DataFrame, item_policy: DataFrame) -> DataFrame:
+    """Per item, the delay and the order-to-receipt time of its linked receipts, beside the policy's lead time."""
+    receipts = distinct_movements(movement.filter(canonical_kind() == "receipt"), ["move_date"])
+    lines = purchase_line.groupBy("line_id").agg(
+        F.max_by("item_id", "revision").alias("item_id"), F.max_by("due_date", "revision").alias("due_date"),
+        F.to_date(F.min_by("revised_at", "revision")).alias("ordered"),
+    )
+    linked = receipt_link.distinct().join(receipts, "movement_id").join(lines, "line_id")
+    delay = F.datediff("move_date", "due_date")
+    out = linked.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("receipts"), F.count_if(delay > 0).alias("late_receipts"),
+        F.avg(delay).alias("avg_delay_days"), F.max(delay).alias("max_delay_days"),
+        F.avg(F.datediff("move_date", "ordered")).alias("avg_lead_days"),
+    )
+    return out.join(item_policy.select("item_id", F.col("lead_days").alias("policy_lead_days")), "item_id", "left")

@@ -24,6 +24,9 @@ LATE_DAYS = 3
 def insert_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
     """Append the rows whose key the table at ``path`` does not hold yet.
 
+    Rows of equal key are copies and so lie in one partition: only the
+    partitions (days, reasons) that ``rows`` names are searched for their keys.
+
     Rows are rebalanced on the partition columns before the write, so each
     partition folder gets files of the advisory shuffle size instead of one
     small file from every task; adaptive execution splits a partition value
@@ -31,6 +34,9 @@ def insert_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     """
     current = read_if_exists(spark, path, rows.schema)
     if current is not None:
+        for column in partition_by:
+            values = [r[0] for r in rows.select(column).distinct().collect()]
+            current = current.filter(F.col(column).isin([v for v in values if v is not None]) | F.col(column).isNull())
         rows = rows.join(current.select(*keys).distinct(), keys, "left_anti")
     rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 

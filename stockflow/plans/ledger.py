@@ -14,8 +14,12 @@ from pyspark.sql import types as T
 from stockflow.functions.columns import as_date, date_lit
 from stockflow.operators import layout
 from stockflow.operators import ledger as lg
-from stockflow.session import run_dir
+from stockflow.operators import stock_history as sh
+from stockflow.operators.clean import PLAN_KEY
+from stockflow.plans.ingest import insert_new
+from stockflow.session import run_dir, shared_dir
 from stockflow.sources.store import read_snapshot, snapshot_schema, write_snapshot
+from stockflow.sources.streams import next_version, read_version, write_version
 from stockflow.sources.tables import Tables
 
 START, END = "2024-04-01", "2024-04-30"
@@ -79,6 +83,89 @@ def stock_aging_job(spark: SparkSession, source: str, as_of=END) -> DataFrame:
     return lg.stock_aging(lg.ledger_scope(Tables(spark, source).movement, as_of), as_of)
 
 
+MONTH_ENDS = ("2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30")
+POSTING_COLUMNS = ["movement_id", *PLAN_KEY, "move_date", "direction", "qty"]
+
+
+def stock_aging_value_job(spark: SparkSession, source: str, as_of=END) -> DataFrame:
+    return sh.stock_aging_value(Tables(spark, source).movement, as_of)
+
+
+def month_end_restatement_job(spark: SparkSession, source: str, month_ends=MONTH_ENDS) -> DataFrame:
+    return sh.month_end_restatement(Tables(spark, source).movement, month_ends)
+
+
+def advance_closing_stock(spark: SparkSession, movement: DataFrame, target: str) -> DataFrame:
+    """Bring the closing stock table at ``target`` up to date with newly arrived postings.
+
+    Postings are kept once each by day. The days that ``movement`` names are
+    summed anew from them and all later balances follow, so a late posting
+    corrects the days after it, and loading postings again, in parts or in
+    another order gives the same table. After an interrupted run, run it again.
+    """
+    rows = movement.select(*POSTING_COLUMNS).dropDuplicates(["movement_id"])
+    insert_new(spark, rows, f"{target}/postings", ["movement_id"], ["move_date"])
+    days = [r[0] for r in movement.select("move_date").distinct().collect()]
+    postings = spark.read.schema(rows.schema).parquet(f"{target}/postings").filter(F.col("move_date").isin(days))
+    changes = sh.day_changes(postings)
+    known = read_version(spark, f"{target}/closing", sh.closing_stock(changes).schema)
+    if known is not None:
+        changes = changes.unionByName(known.filter(~F.col("stock_date").isin(days)).drop("on_hand"))
+    closing = sh.closing_stock(changes)
+    write_version(closing, f"{target}/closing", next_version(spark, f"{target}/closing"))
+    return read_version(spark, f"{target}/closing", closing.schema)
+
+
+def dated_closing_stock_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Closing stock per organisation, warehouse and item for every day it moved."""
+    return advance_closing_stock(spark, Tables(spark, source).movement, target or run_dir(spark, "dated_closing_stock"))
+
+
+def filtered_stock_report_job(spark: SparkSession, source: str, start=YEAR_START, end=END, org_ids=(), item_from=ITEM_FROM,
+                              item_to=ITEM_TO, skip_internal=True, skip_adjustments=True, subtotal_by="group_code",
+                              totals_only=False, hide_idle=False) -> DataFrame:
+    """Monthly stock of chosen organisations and items, with subtotals per organisation, month and ``subtotal_by``.
+
+    ``subtotal_by`` is ``group_code``, ``category_code`` or ``warehouse_code``.
+    """
+    t = Tables(spark, source)
+    movement = lg.select_orgs(t.movement, org_ids) if org_ids else t.movement
+    items = t.material.filter(F.col("item_code").between(item_from, item_to))
+    months = lg.stock_summary_by_period(lg.ledger_scope(movement, end, items, skip_internal, skip_adjustments), start, end)
+    if hide_idle:
+        months = lg.hide_idle_rows(months)
+    return _numbered_report(months, t, subtotal_by, totals_only, lg.SUMMARY_COLUMNS).select(
+        "row_no", "level", "org_id", "month", subtotal_by, *[c for c in REPORT_KEY if c != subtotal_by], *lg.SUMMARY_COLUMNS,
+        "closing_price",
+    )
+
+
+def filtered_cost_report(tables: Tables, start=YEAR_START, end=END, item_from=ITEM_FROM, item_to=ITEM_TO, skip_internal=True,
+                         skip_adjustments=True, subtotal_by="group_code", totals_only=False) -> DataFrame:
+    """The amounts of the filtered report split by cost component, subtotals included."""
+    items = tables.material.filter(F.col("item_code").between(item_from, item_to))
+    scope = lg.ledger_scope(tables.movement, end, items, skip_internal, skip_adjustments)
+    months = lg.stock_summary_by_period_cost(scope, tables.movement_cost, start, end)
+    return _numbered_report(months, tables, subtotal_by, totals_only, lg.COST_COLUMNS, ["cost_item"])
+
+
+REPORT_KEY = ["warehouse_id", "warehouse_code", "item_id"]
+
+
+def _numbered_report(months: DataFrame, tables: Tables, subtotal_by: str, totals_only: bool, measures: list[str],
+                     split: list[str] = ()) -> DataFrame:
+    """Monthly rows with flagged subtotals, numbered so that each subtotal follows its details."""
+    shared_dir(months.sparkSession)
+    coded = lg.attach_warehouse_code(months, tables.warehouse)
+    if subtotal_by != "warehouse_code":
+        coded = coded.join(tables.material.select("item_id", subtotal_by), "item_id", "left")
+    rows = lg.with_subtotals(coded, ["org_id", "month", subtotal_by, *split], REPORT_KEY, measures, totals_only)
+    # Written once: the numbering reads the rows twice.
+    rows = rows.checkpoint(eager=True)
+    order = ["org_id", "month", subtotal_by, *split, F.col("level") == "subtotal", "warehouse_id", "item_id"]
+    return layout.bucketed_numbering(rows, [], F.struct("org_id", "month", subtotal_by), order, "row_no")
+
+
 def unit_prices_job(spark: SparkSession, source: str, start=START, end=END) -> DataFrame:
     out = lg.unit_prices(summary(Tables(spark, source), start, end))
     return out.select(*lg.SUMMARY_KEY, *[f"{p}_price" for p in lg.PARTS])
@@ -135,9 +222,10 @@ def org_reports(tables: Tables, start=START, end=END) -> DataFrame:
     return layout.bucketed_numbering(rows, ["org_id"], F.col("warehouse_id"), order, "old_row")
 
 
-def union_org_reports_job(spark: SparkSession, source: str, start=START, end=END) -> DataFrame:
+def union_org_reports_job(spark: SparkSession, source: str, start=START, end=END, reports: dict | None = None) -> DataFrame:
+    """Append the organisations' ``reports`` (organisation id to numbered report) and number all rows anew."""
     t = Tables(spark, source)
-    reports = org_reports(t, start, end)
+    reports = lg.union_org_reports(reports) if reports else org_reports(t, start, end)
     coded = lg.attach_warehouse_code(reports, t.warehouse)
     out = layout.renumber_rows(coded, "org_id", "old_row", "row_no")
     return out.select("row_no", "org_id", "old_row", "warehouse_id", "warehouse_code", "item_id", "closing_qty")
@@ -150,12 +238,18 @@ def renumber_rows_job(spark: SparkSession, source: str, start=START, end=END) ->
     return out.select("row_no", "org_id", "warehouse_id", "item_id", "closing_qty")
 
 
-def consolidated_stock_summary(tables: Tables, org_ids=(), start=START, end=END, hide_idle=True) -> DataFrame:
-    """Multi-organisation roll-forward with prices, warehouse codes and one numbering."""
+def consolidated_stock_summary(tables: Tables, org_ids=(), start=START, end=END, hide_idle=True, item_range=None,
+                               skip_internal=False, skip_adjustments=False) -> DataFrame:
+    """Multi-organisation roll-forward with prices, warehouse codes and one numbering.
+
+    ``item_range`` is a pair of item codes. ``filtered_stock_report_job`` offers
+    monthly detail and subtotals.
+    """
+    items = tables.material.filter(F.col("item_code").between(*item_range)) if item_range else None
     movement = tables.movement
     if org_ids:
         movement = lg.select_orgs(movement, org_ids)
-    rows = lg.stock_summary(lg.ledger_scope(movement, end), start, end)
+    rows = lg.stock_summary(lg.ledger_scope(movement, end, items, skip_internal, skip_adjustments), start, end)
     rows = lg.unit_prices(rows)
     if hide_idle:
         rows = lg.hide_idle_rows(rows)
@@ -167,10 +261,10 @@ def consolidated_stock_summary(tables: Tables, org_ids=(), start=START, end=END,
 
 
 def consolidated_stock_summary_job(spark: SparkSession, source: str, target: str | None = None, org_ids=(),
-                                   start=START, end=END, hide_idle=True) -> DataFrame:
+                                   start=START, end=END, hide_idle=True, **options) -> DataFrame:
     """Store the consolidated report keyed by its period; a refresh replaces that period."""
     target = target or run_dir(spark, "consolidated_stock_summary")
-    report = consolidated_stock_summary(Tables(spark, source), org_ids, start, end, hide_idle)
+    report = consolidated_stock_summary(Tables(spark, source), org_ids, start, end, hide_idle, **options)
     scope = {"start": as_date(start), "end": as_date(end)}
     write_snapshot(report, target, scope)
     stored = read_snapshot(spark, target, snapshot_schema(report, {"start": T.DateType(), "end": T.DateType()}))

@@ -257,3 +257,80 @@ WHERE move_date <= DATE '2024-04-30'
   AND lower(trim(kind)) <> 'adjustment'
   AND NOT (lower(trim(kind)) = 'transfer' AND peer_org_id IS NOT DISTINCT FROM org_id)
 """
+
+DATED_CLOSING_STOCK_SQL = """
+WITH mv AS (SELECT DISTINCT movement_id, org_id, warehouse_id, item_id, move_date, direction * qty AS q FROM movement),
+d AS (SELECT org_id, warehouse_id, item_id, move_date AS stock_date FROM mv GROUP BY ALL)
+SELECT d.org_id, d.warehouse_id, d.item_id, d.stock_date,
+       CAST(sum(q) FILTER (WHERE move_date = stock_date) AS DECIMAL(38,4)) AS day_change,
+       CAST(sum(q) AS DECIMAL(38,4)) AS on_hand
+FROM d JOIN mv ON mv.org_id = d.org_id AND mv.warehouse_id = d.warehouse_id AND mv.item_id = d.item_id AND move_date <= stock_date
+GROUP BY ALL
+"""
+
+MONTH_END_RESTATEMENT_SQL = """
+WITH mv AS (SELECT DISTINCT movement_id, org_id, warehouse_id, item_id, move_date, posted_at, direction * qty AS q,
+                   direction * coalesce(amount, 0) AS a FROM movement),
+e AS (SELECT unnest([DATE '2024-01-31', DATE '2024-02-29', DATE '2024-03-31', DATE '2024-04-30']) AS month_end),
+j AS (SELECT mv.*, month_end, CAST(posted_at AS DATE) > month_end AS late FROM mv JOIN e ON move_date <= month_end)
+SELECT org_id, warehouse_id, item_id, month_end,
+       CAST(coalesce(sum(q) FILTER (WHERE NOT late), 0) AS DECIMAL(38,4)) AS closed_qty, CAST(sum(q) AS DECIMAL(38,4)) AS restated_qty,
+       CAST(coalesce(sum(a) FILTER (WHERE NOT late), 0) AS DECIMAL(38,2)) AS closed_amount,
+       CAST(sum(a) AS DECIMAL(38,2)) AS restated_amount, count(*) FILTER (WHERE late) AS late_movements
+FROM j GROUP BY ALL HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+# Receipt days are matched with the stock as intervals of a cumulative quantity, not by a running remainder.
+STOCK_AGING_VALUE_SQL = f"""
+WITH mv AS (SELECT DISTINCT movement_id, org_id, warehouse_id, item_id, move_date, lower(trim(kind)) AS kind, direction, qty, amount
+            FROM movement WHERE move_date <= DATE '2024-04-30'),
+stock AS (SELECT org_id, warehouse_id, item_id, sum(direction * qty) AS stock FROM mv GROUP BY ALL HAVING sum(direction * qty) > 0),
+r AS (SELECT org_id, warehouse_id, item_id, move_date, sum(qty) AS got, sum(amount) AS a, sum(qty) FILTER (WHERE amount IS NOT NULL) AS aq
+      FROM mv WHERE direction = 1 AND kind = 'receipt' GROUP BY ALL),
+c AS (SELECT *, {exact_quotient("a", "aq", 2, 4)} AS cost,
+             sum(got) OVER (PARTITION BY org_id, warehouse_id, item_id ORDER BY move_date DESC) AS upto FROM r),
+p AS (
+  SELECT s.org_id, s.warehouse_id, s.item_id, DATE '2024-04-30' - move_date AS age, least(upto, stock) - (upto - got) AS q, cost
+  FROM stock s JOIN c USING (org_id, warehouse_id, item_id) WHERE upto - got < stock
+  UNION ALL
+  SELECT s.org_id, s.warehouse_id, s.item_id, NULL, stock - coalesce((SELECT sum(got) FROM r WHERE r.org_id = s.org_id
+         AND r.warehouse_id = s.warehouse_id AND r.item_id = s.item_id), 0), NULL FROM stock s
+)
+SELECT org_id, warehouse_id, item_id,
+       CASE WHEN age IS NULL THEN 'unaged' WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90'
+            WHEN age <= 180 THEN '91-180' ELSE 'over 180' END AS age_bucket,
+       CAST(sum(q) AS DECIMAL(38,4)) AS qty,
+       CAST(round(coalesce(sum(CAST(q AS DECIMAL(20,4)) * CAST(cost AS DECIMAL(17,6))), 0), 2) AS DECIMAL(38,2)) AS amount,
+       CAST(coalesce(sum(q) FILTER (WHERE cost IS NULL), 0) AS DECIMAL(38,4)) AS unvalued_qty
+FROM p WHERE q > 0 GROUP BY ALL
+"""
+
+FILTERED_STOCK_REPORT_SQL = f"""
+WITH mv AS ({LEDGER_SCOPE_SQL}),
+keys AS (SELECT DISTINCT org_id, warehouse_id, item_id FROM mv),
+months AS (SELECT unnest([DATE '2024-01-01', DATE '2024-02-01', DATE '2024-03-01', DATE '2024-04-01']) AS month),
+s AS (
+  SELECT k.org_id, month, group_code, k.warehouse_id, warehouse_code, k.item_id,
+    coalesce(sum(direction * qty) FILTER (WHERE move_date < month), 0) AS oq,
+    coalesce(sum(direction * amount) FILTER (WHERE move_date < month), 0) AS oa,
+    coalesce(sum(qty) FILTER (WHERE direction = 1 AND date_trunc('month', move_date) = month), 0) AS rq,
+    coalesce(sum(amount) FILTER (WHERE direction = 1 AND date_trunc('month', move_date) = month), 0) AS ra,
+    coalesce(sum(qty) FILTER (WHERE direction = -1 AND date_trunc('month', move_date) = month), 0) AS iq,
+    coalesce(sum(amount) FILTER (WHERE direction = -1 AND date_trunc('month', move_date) = month), 0) AS ia
+  FROM keys k CROSS JOIN months JOIN mv USING (org_id, warehouse_id, item_id)
+  JOIN material m ON m.item_id = k.item_id JOIN warehouse w ON w.warehouse_id = k.warehouse_id
+  GROUP BY ALL
+),
+u AS (
+  SELECT 'detail' AS level, * FROM s
+  UNION ALL
+  SELECT 'subtotal', org_id, month, group_code, NULL, NULL, NULL, sum(oq), sum(oa), sum(rq), sum(ra), sum(iq), sum(ia)
+  FROM s GROUP BY org_id, month, group_code
+),
+n AS (SELECT *, CAST(oq + rq - iq AS DECIMAL(38,4)) AS cq, CAST(oa + ra - ia AS DECIMAL(38,2)) AS ca FROM u)
+SELECT row_number() OVER (ORDER BY org_id, month, group_code, level, warehouse_id, item_id) AS row_no,
+       level, org_id, month, group_code, warehouse_id, warehouse_code, item_id,
+       oq AS opening_qty, oa AS opening_amount, rq AS received_qty, ra AS received_amount, iq AS issued_qty, ia AS issued_amount,
+       cq AS closing_qty, ca AS closing_amount, {exact_quotient("ca", "cq", 2, 4)} AS closing_price
+FROM n
+"""

@@ -31,6 +31,11 @@ def key_frequencies_job(spark: SparkSession, source: str) -> DataFrame:
     return md.key_frequencies(Tables(spark, source).item_slot)
 
 
+def route_stop_audit_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return md.repeated_stops(t.route_header, t.route_stop, t.route_stop_added)
+
+
 def master_data_integrity_job(spark: SparkSession, source: str) -> DataFrame:
     """Every checked id reference that names no master record, with its raw row count."""
     t = Tables(spark, source)

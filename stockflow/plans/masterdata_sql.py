@@ -122,3 +122,17 @@ SELECT g.doc_no, g.legs,
 FROM g LEFT JOIN p USING (doc_no)
 WHERE g.legs <> 2 OR g.outs <> 1 OR g.ins <> 1 OR g.items <> 1 OR g.qtys <> 1 OR NOT p.mirrored
 """
+
+ROUTE_STOP_AUDIT_SQL = """
+WITH s AS (
+  SELECT route_doc_id, stop_id, stop_seq, shop_id, false AS added FROM route_stop
+  UNION ALL SELECT route_doc_id, stop_id, stop_seq, shop_id, true FROM route_stop_added
+),
+c AS (
+  SELECT route_doc_id, bill_no, added, stop_id, stop_seq, shop_id,
+         count(*) OVER (PARTITION BY route_doc_id, stop_seq) AS seq_count, count(*) OVER (PARTITION BY route_doc_id, shop_id) AS shop_count
+  FROM s JOIN route_header USING (route_doc_id) WHERE doc_status = 'C'
+)
+SELECT *, CASE WHEN greatest(seq_count, shop_count) > 2 THEN 'error' ELSE 'warning' END AS severity
+FROM c WHERE greatest(seq_count, shop_count) >= 2
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from stockflow.functions.columns import as_date, date_lit
 from stockflow.operators import layout
 from stockflow.operators import picking as pk
-from stockflow.session import run_dir
+from stockflow.session import run_dir, shared_dir
 from stockflow.sources.store import read_snapshot, snapshot_schema, write_snapshot
 from stockflow.sources.tables import Tables
 
@@ -26,14 +26,6 @@ ROUTE_DOC = ["org_id", "delivery_date", "route_no"]
 BATCH_DOC = ["org_id", "delivery_date", "batch_label"]
 
 
-class PublishBlocked(Exception):
-    """Raised when any pick document of a publish fails validation; nothing is written."""
-
-    def __init__(self, failures: DataFrame, sample: list):
-        self.failures = failures
-        super().__init__(f"{len(sample)}+ validation failures, for example {sample[:5]}")
-
-
 def routed(tables: Tables, delivery_date=None, org_id=None) -> DataFrame:
     return pk.route_demand(tables.shop_order, tables.route_header, tables.route_stop,
                            pk.demand_filter(delivery_date, org_id))
@@ -67,7 +59,7 @@ def fold_documents(lines: DataFrame, doc_keys: list[str]) -> DataFrame:
     return sheet.select(*doc_keys, F.lit(pk.DOC_VERSION).alias("version"), F.col("row_no").cast("int"), *rest)
 
 
-def validation_failures(route_lines: DataFrame, batch_lines: DataFrame, material: DataFrame) -> DataFrame:
+def validation_failures(lines: DataFrame, doc_type: str, doc_key: str, material: DataFrame) -> DataFrame:
     """Every reason a document cannot be published, one row per failed check.
 
     Document checks (organisation, date) give rows without a line number;
@@ -76,13 +68,10 @@ def validation_failures(route_lines: DataFrame, batch_lines: DataFrame, material
     each line, its problems are exploded into rows, and only those rows, not
     the lines, are shuffled to drop the copies of document-level problems.
     """
-    lines = route_lines.select(
-        F.lit("route").alias("doc_type"), "org_id", "delivery_date",
-        F.col("route_no").cast("string").alias("doc_key"), F.col("seq").alias("line_seq"), "item_id", "unit_id",
-    ).unionByName(batch_lines.select(
-        F.lit("batch").alias("doc_type"), "org_id", "delivery_date", F.col("batch_label").alias("doc_key"),
+    lines = lines.select(
+        F.lit(doc_type).alias("doc_type"), "org_id", "delivery_date", F.col(doc_key).cast("string").alias("doc_key"),
         F.col("seq").alias("line_seq"), "item_id", "unit_id",
-    ))
+    )
     doc_keys = ["doc_type", "org_id", "delivery_date", "doc_key"]
     items = material.select("item_id").distinct().withColumn("_item_known", F.lit(True))
     units = material.select("unit_id").distinct().withColumn("_unit_known", F.lit(True))
@@ -108,18 +97,23 @@ def validation_failures(route_lines: DataFrame, batch_lines: DataFrame, material
     return problems.select(*doc_keys, "f.*").select(*cols).distinct()
 
 
-def publish_documents(spark: SparkSession, docs: DataFrame, failures: DataFrame, target: str, delivery_date,
-                      org_id=None) -> DataFrame:
-    """Write approved documents for a date, or raise ``PublishBlocked`` with every failure.
+def publish_documents(spark: SparkSession, lines: DataFrame, doc_type: str, doc_keys: list[str], material: DataFrame,
+                      target: str, delivery_date, org_id=None) -> DataFrame:
+    """Write the approved documents of a date and return them.
 
-    The check runs over all documents before anything is written. Documents
+    All documents are checked before anything is written. If any check fails,
+    nothing is written and every failure is returned instead (the columns of
+    ``validation_failures``). Documents
     are partitioned by delivery date, then organisation; a rerun replaces the
     whole date (or the one organisation's folder of it), so routes that no
     longer have demand vanish too.
     """
-    sample = failures.limit(20).collect()
-    if sample:
-        raise PublishBlocked(failures, sample)
+    shared_dir(spark)
+    lines = lines.checkpoint(eager=True)  # read by the check and by the write
+    failures = validation_failures(lines, doc_type, doc_keys[-1], material)
+    if not failures.isEmpty():
+        return failures
+    docs = fold_documents(lines, doc_keys)
     scope = {"delivery_date": as_date(delivery_date)}
     if org_id is not None:
         scope["org_id"] = org_id
@@ -167,6 +161,11 @@ def route_load_summary_job(spark: SparkSession, source: str) -> DataFrame:
     return pk.route_load_summary(routed(Tables(spark, source)))
 
 
+def pick_stock_check_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return pk.pick_stock_check(routed(t), t.material, t.movement)
+
+
 def delivery_scope_job(spark: SparkSession, source: str, delivery_date=DELIVERY_DATE, org_id=None, route_no=None,
                        batch_no=None) -> DataFrame:
     scoped = pk.delivery_scope(routed(Tables(spark, source), delivery_date, org_id), delivery_date, org_id,
@@ -188,30 +187,21 @@ def two_up_layout_job(spark: SparkSession, source: str, delivery_date=DELIVERY_D
 
 def pick_document_validation_job(spark: SparkSession, source: str, delivery_date=DELIVERY_DATE) -> DataFrame:
     t = Tables(spark, source)
-    return validation_failures(route_document_lines(t, delivery_date), batch_document_lines(t, delivery_date),
-                               t.material)
+    routes = validation_failures(route_document_lines(t, delivery_date), "route", "route_no", t.material)
+    return routes.unionByName(validation_failures(batch_document_lines(t, delivery_date), "batch", "batch_label", t.material))
 
 
 def route_pick_documents_job(spark: SparkSession, source: str, target: str | None = None,
                              delivery_date=DELIVERY_DATE, org_id=None) -> DataFrame:
-    """Validate and publish every route pick document of a date; return the stored documents."""
+    """Validate and publish every route pick document of a date; return the stored documents or all failures."""
     t = Tables(spark, source)
-    route_lines = route_document_lines(t, delivery_date, org_id)
-    batch_lines = batch_document_lines(t, delivery_date, org_id)
-    failures = validation_failures(route_lines, batch_lines, t.material)
-    docs = fold_documents(route_lines, ROUTE_DOC)
-    return publish_documents(spark, docs, failures, target or run_dir(spark, "route_pick_documents"),
-                             delivery_date, org_id)
+    return publish_documents(spark, route_document_lines(t, delivery_date, org_id), "route", ROUTE_DOC, t.material,
+                             target or run_dir(spark, "route_pick_documents"), delivery_date, org_id)
 
 
 def batch_pick_documents_job(spark: SparkSession, source: str, target: str | None = None,
                              delivery_date=DELIVERY_DATE, org_id=None, total_label: str = pk.TOTAL_LABEL) -> DataFrame:
-    """Validate and publish every batch pick document of a date, the total included."""
+    """Validate and publish every batch pick document of a date, the total included; or return all failures."""
     t = Tables(spark, source)
-    route_lines = route_document_lines(t, delivery_date, org_id)
-    batch_lines = batch_document_lines(t, delivery_date, org_id, total_label)
-    failures = validation_failures(route_lines, batch_lines, t.material)
-    docs = fold_documents(batch_lines, BATCH_DOC)
-    return publish_documents(spark, docs, failures, target or run_dir(spark, "batch_pick_documents"),
-                             delivery_date, org_id)
-
+    return publish_documents(spark, batch_document_lines(t, delivery_date, org_id, total_label), "batch", BATCH_DOC, t.material,
+                             target or run_dir(spark, "batch_pick_documents"), delivery_date, org_id)

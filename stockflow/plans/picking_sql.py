@@ -147,3 +147,20 @@ UNION ALL
 SELECT doc_type, org_id, delivery_date, doc_key, CAST(seq AS INTEGER), item_id, unit_id, 'unknown_unit' FROM al
 WHERE unit_id NOT IN (SELECT unit_id FROM material)
 """
+
+PICK_STOCK_CHECK_SQL = ROUTED + """,
+d AS (
+  SELECT r.org_id, r.delivery_date, r.item_id, coalesce(sum(qty) FILTER (WHERE r.unit_id = m.unit_id), 0) AS demand_qty,
+         count(*) FILTER (WHERE r.unit_id IS DISTINCT FROM m.unit_id) AS uncompared_lines
+  FROM routed r LEFT JOIN material m USING (item_id) GROUP BY ALL
+),
+mv AS (SELECT DISTINCT movement_id, org_id, item_id, move_date, direction * qty AS q FROM movement),
+s AS (
+  SELECT d.*, coalesce(sum(q), 0) AS on_hand
+  FROM d LEFT JOIN mv ON mv.org_id = d.org_id AND mv.item_id = d.item_id AND move_date < delivery_date GROUP BY ALL
+)
+SELECT org_id, delivery_date, item_id, CAST(demand_qty AS DECIMAL(28,4)) AS demand_qty, uncompared_lines,
+       CAST(on_hand AS DECIMAL(38,4)) AS on_hand,
+       CAST(greatest(demand_qty - greatest(on_hand, 0), 0) AS DECIMAL(28,4)) AS short_qty
+FROM s
+"""

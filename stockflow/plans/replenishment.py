@@ -17,7 +17,8 @@ from stockflow.operators import layout
 from stockflow.operators import replenishment as rp
 from stockflow.operators.clean import PLAN_KEY, current_purchase_lines
 from stockflow.session import run_dir, shared_dir
-from stockflow.sources.store import merge_by_key, read_snapshot, snapshot_schema, write_snapshot
+from stockflow.sources.store import merge_by_key, path_exists, read_snapshot, scope_path, snapshot_schema, write_snapshot
+from stockflow.sources.streams import next_version, read_version, write_version
 from stockflow.sources.tables import Tables
 
 AS_OF = "2024-04-20"
@@ -59,6 +60,15 @@ def publish_plan(spark: SparkSession, plan: DataFrame, target: str, as_of) -> Da
     return stored.filter(F.col("as_of") == date_lit(as_of)).select(*rp.PLAN_COLUMNS)
 
 
+def read_inputs(spark: SparkSession, target: str, as_of) -> DataFrame | None:
+    """The plan inputs stored for ``as_of``, or None when no complete ones are there."""
+    if not path_exists(spark, scope_path(target, {"as_of": as_date(as_of)}) + "/_SUCCESS"):
+        return None
+    schema = rp.input_schema()
+    stored = read_snapshot(spark, target, T.StructType([*schema.fields, T.StructField("as_of", T.DateType())]))
+    return stored.filter(F.col("as_of") == date_lit(as_of)).select(*schema.names)
+
+
 def persist_inputs(spark: SparkSession, inputs: DataFrame, target: str, as_of) -> DataFrame:
     """Store plan inputs keyed by as_of so what-if runs can recalculate without the facts."""
     write_snapshot(inputs, target, {"as_of": as_date(as_of)}, ["org_id"])
@@ -75,8 +85,9 @@ def replenishment_plan_job(spark: SparkSession, source: str, target: str | None
 
     A daily run on a large ledger passes ``on_hand``, a table of stock as of
     ``as_of``, so that only the last ten days of postings are read instead of
-    the whole history. The table that ``on_hand_stream`` keeps does not serve:
-    it also counts postings dated after ``as_of``.
+    the whole history. ``stock_history.stock_on`` gives it from the table of
+    daily closing stock. The table that ``on_hand_stream`` keeps does not
+    serve: it also counts postings dated after ``as_of``.
     """
     plan = build_plan(Tables(spark, source), as_of, today, horizon_days, on_hand)
     return publish_plan(spark, plan, target or run_dir(spark, "replenishment_plan"), as_of)
@@ -142,10 +153,16 @@ RECALC_COLUMNS = [
 
 def recalculate_plan_job(spark: SparkSession, source: str, target: str | None = None, as_of=AS_OF,
                          today=None, horizon_days: int = HORIZON) -> DataFrame:
-    """Recalculate the plan from persisted inputs after the planners' latest edits."""
+    """Recalculate the plan from persisted inputs after the planners' latest edits.
+
+    Inputs stored under ``target`` for ``as_of`` are used again; the ledger is
+    read only when there are none yet.
+    """
     tables = Tables(spark, source)
     base = target or run_dir(spark, "recalculate_plan")
-    inputs = persist_inputs(spark, build_inputs(tables, as_of), f"{base}/inputs", as_of)
+    inputs = read_inputs(spark, f"{base}/inputs", as_of)
+    if inputs is None:
+        inputs = persist_inputs(spark, build_inputs(tables, as_of), f"{base}/inputs", as_of)
     edits = rp.override_values(tables.plan_override)
     plan = rp.recalculate_plan(inputs, as_of, today, horizon_days, edits).select(*RECALC_COLUMNS)
     write_snapshot(plan, f"{base}/plan", {"as_of": as_date(as_of)}, ["org_id"])
@@ -261,38 +278,94 @@ def smallest_org(movement: DataFrame):
     return movement.agg(F.min("org_id")).first()[0]
 
 
-def scoped_plan_job(spark: SparkSession, source: str, org_id=None, item_codes=(), group_code=None,
-                    category_codes=(), warehouse_codes=(), excluded_dest_codes=EXCLUDED_DEST_CODES,
-                    as_of=AS_OF) -> DataFrame:
-    """The plan of one organisation (the smallest id by default) under the given filters."""
+def filtered_plan(tables: Tables, as_of=AS_OF, today=None, horizon_days: int = HORIZON, org_id=None,
+                  excluded_dest_codes=None, **chosen) -> DataFrame:
+    """The wide plan under the filters of ``scope_plan``; without ``org_id``, of every organisation.
+
+    Postings are filtered before they are summed. Purchase lines are filtered
+    after their latest revision is known, since a revision may change the item.
+    """
+    def wanted(rows: DataFrame) -> DataFrame:
+        rows = rows if org_id is None else rows.filter(F.col("org_id") == F.lit(org_id))
+        return rp.chosen_rows(rows, tables.material, tables.warehouse, **chosen)
+
+    inputs = rp.plan_inputs(wanted(tables.movement), tables.purchase_line, tables.item_policy, as_of, tables.warehouse,
+                            excluded_dest_codes)
+    return rp.calculate_plan(wanted(inputs), as_of, today, horizon_days)
+
+
+def scoped_plan_job(spark: SparkSession, source: str, org_id=None, excluded_dest_codes=EXCLUDED_DEST_CODES, as_of=AS_OF,
+                    today=None, horizon_days: int = HORIZON, **chosen) -> DataFrame:
+    """The plan of one organisation (the smallest id by default) under the filters of ``scope_plan``."""
     tables = Tables(spark, source)
     org_id = smallest_org(tables.movement) if org_id is None else org_id
-    # Postings are filtered per row before aggregation, so the filter reaches the scan.
-    inputs = rp.plan_inputs(
-        tables.movement.filter(F.col("org_id") == F.lit(org_id)),
-        tables.purchase_line,
-        tables.item_policy,
-        as_of,
-        tables.warehouse,
-        excluded_dest_codes,
-    )
-    plan = rp.calculate_plan(inputs.filter(F.col("org_id") == F.lit(org_id)), as_of)
-    plan = rp.scope_plan(plan, tables.material, tables.warehouse, org_id, item_codes, group_code,
-                         category_codes, warehouse_codes)
+    plan = filtered_plan(tables, as_of, today, horizon_days, org_id, excluded_dest_codes, **chosen)
     return plan.select(*PLAN_KEY, "rate_5d", "stockout_date", "purchase_flag", "order_qty")
 
 
+# Day on which the planners work on the default sheet, and how far ahead they order.
+SHEET_TODAY, SHEET_HORIZON = "2024-04-22", 7
+
+
+def store_sheet(spark: SparkSession, sheet: DataFrame, target: str, as_of, org_id=None) -> DataFrame:
+    """Store a sheet by plan date and organisation, replacing the earlier one of its date or organisation."""
+    scope = {"as_of": as_date(as_of)} | ({} if org_id is None else {"org_id": org_id})
+    write_snapshot(sheet, target, scope, ["org_id"] if org_id is None else [])
+    return read_sheet(spark, target, sheet.schema, as_of, org_id)
+
+
+def read_sheet(spark: SparkSession, target: str, schema: T.StructType, as_of, org_id=None) -> DataFrame:
+    fields = [f for f in schema.fields if f.name != "org_id"]
+    parts = [T.StructField("as_of", T.DateType()), T.StructField("org_id", T.LongType())]
+    stored = read_snapshot(spark, target, T.StructType(fields + parts)).filter(F.col("as_of") == date_lit(as_of))
+    return (stored if org_id is None else stored.filter(F.col("org_id") == F.lit(org_id))).select(*schema.names)
+
+
+def purchase_plan_sheet_job(spark: SparkSession, source: str, target: str | None = None, as_of=AS_OF, today=SHEET_TODAY,
+                            horizon_days: int = SHEET_HORIZON, org_id=None, excluded_dest_codes=None, **chosen) -> DataFrame:
+    """Store the planner's full sheet per organisation, one numbered line per warehouse and item."""
+    tables = Tables(spark, source)
+    target = target or run_dir(spark, "purchase_plan_sheet")
+    plan = filtered_plan(tables, as_of, today, horizon_days, org_id, excluded_dest_codes, **chosen)
+    deliveries = rp.next_deliveries(tables.purchase_line, as_of)
+    shared_dir(spark)
+    # Written once: the numbering reads the rows twice.
+    rows = rp.plan_sheet(plan, deliveries, tables.material, tables.warehouse).checkpoint(eager=True)
+    bucket = F.struct(F.col("warehouse_id"), F.floor(F.col("item_id") / layout.BUCKET_ROWS).alias("b"))
+    sheet = layout.bucketed_numbering(rows, ["org_id"], bucket, ["warehouse_id", "item_id"], "line_no")
+    sheet = sheet.withColumn("line_no", F.col("line_no").cast("int")).select(*rp.SHEET_COLUMNS)
+    return store_sheet(spark, sheet, f"{target}/sheet", as_of, org_id)
+
+
+def recalculate_sheet(spark: SparkSession, target: str, sheet: DataFrame, edits: DataFrame, as_of=AS_OF, today=SHEET_TODAY,
+                      horizon_days: int = SHEET_HORIZON, org_id=None) -> DataFrame:
+    """Apply planners' edits to a stored sheet and store the result beside it, without reading any fact table."""
+    new = rp.recalculate_sheet(sheet, as_of, today, horizon_days, rp.override_values(edits))
+    return store_sheet(spark, new, f"{target}/recalculated", as_of, org_id)
+
+
+def surplus_before_purchase_job(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+    return rp.surplus_before_purchase(build_plan(Tables(spark, source), as_of))
+
+
+def supplier_lead_time_job(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return rp.supplier_lead_time(t.receipt_link, t.movement, t.purchase_line, t.item_policy)
+
+
 def plan_override_current_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the planners' edit log into the current override table keyed by plan row.
 
-    The table keeps every edit it has seen (re-sent edits count once) and the
-    current values are resolved from that log, so replaying edits changes
+    Every edit seen is kept in a log (re-sent edits count once) and the current
+    table, one row per plan row, is resolved from that log, so replaying edits changes
     nothing and the result never depends on arrival order.
     """
     target = target or run_dir(spark, "plan_override_current")
     edits = Tables(spark, source).plan_override
     log = merge_by_key(spark, f"{target}/log", edits, lambda rows: rows.dropDuplicates(["override_id"]))
-    return rp.override_values(log)
+    current = rp.override_values(log)
+    write_version(current, f"{target}/current", next_version(spark, f"{target}/current"))
+    return read_version(spark, f"{target}/current", current.schema)
 
 
 def purchase_line_current_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

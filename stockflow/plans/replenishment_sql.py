@@ -379,3 +379,49 @@ SELECT line_id, revision, revisions, po_no, org_id, warehouse_id, item_id, due_d
        doc_status, revised_at
 FROM r WHERE rn = 1
 """
+
+SURPLUS_BEFORE_PURCHASE_SQL = PLAN + """,
+low AS (SELECT org_id, warehouse_id, item_id, min(balance) AS low FROM proj GROUP BY ALL),
+s AS (
+  SELECT org_id, item_id, count(*) FILTER (WHERE purchase_flag) AS short_warehouses, count(*) FILTER (WHERE low > peak) AS surplus_warehouses,
+         CAST(sum(order_qty) AS DECIMAL(38,11)) AS suggested_qty, CAST(sum(greatest(low - peak, 0)) AS DECIMAL(38,9)) AS surplus_qty
+  FROM plan JOIN low USING (org_id, warehouse_id, item_id) GROUP BY ALL
+)
+SELECT *, CAST(least(suggested_qty, surplus_qty) AS DECIMAL(38,11)) AS transfer_qty,
+       CAST(greatest(suggested_qty - surplus_qty, 0) AS DECIMAL(38,11)) AS purchase_qty
+FROM s WHERE short_warehouses > 0
+"""
+
+SUPPLIER_LEAD_TIME_SQL = """
+WITH r AS (SELECT DISTINCT movement_id, move_date FROM movement WHERE lower(trim(kind)) = 'receipt'),
+l AS (SELECT DISTINCT line_id, last_value(item_id) OVER w AS item_id, last_value(due_date) OVER w AS due_date,
+             CAST(first_value(revised_at) OVER w AS DATE) AS ordered FROM purchase_line
+      WINDOW w AS (PARTITION BY line_id ORDER BY revision ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+j AS (SELECT item_id, move_date - due_date AS delay, move_date - ordered AS taken
+      FROM (SELECT DISTINCT movement_id, line_id FROM receipt_link) JOIN r USING (movement_id) JOIN l USING (line_id))
+SELECT item_id, count(*) AS receipts, count(*) FILTER (WHERE delay > 0) AS late_receipts, avg(delay) AS avg_delay_days,
+       max(delay) AS max_delay_days, avg(taken) AS avg_lead_days, any_value(lead_days) AS policy_lead_days
+FROM j LEFT JOIN item_policy USING (item_id) GROUP BY item_id
+"""
+
+PURCHASE_PLAN_SHEET_SQL = plan_sql(today="DATE '2024-04-22'", horizon=7) + """,
+days AS (SELECT org_id, warehouse_id, item_id, unnest(range(1, 17)) AS day_no FROM plan),
+lists AS (
+  SELECT org_id, warehouse_id, item_id,
+    list(CAST(coalesce(o.q, 0) AS DECIMAL(28,4)) ORDER BY day_no) FILTER (WHERE day_no <= 10) AS outbound,
+    list(CAST(coalesce(i.q, 0) AS DECIMAL(28,4)) ORDER BY day_no) FILTER (WHERE day_no >= 2) AS inbound,
+    list(balance ORDER BY day_no) AS balances
+  FROM days LEFT JOIN outq o USING (org_id, warehouse_id, item_id, day_no) LEFT JOIN inq i USING (org_id, warehouse_id, item_id, day_no)
+  JOIN proj USING (org_id, warehouse_id, item_id, day_no) GROUP BY ALL
+),
+due AS (SELECT org_id, warehouse_id, item_id, due_date, CAST(sum(open_qty) AS DECIMAL(28,4)) AS q FROM cnt GROUP BY ALL),
+nxt AS (SELECT org_id, warehouse_id, item_id, list(due_date ORDER BY due_date)[1:3] AS dates, list(q ORDER BY due_date)[1:3] AS qtys
+        FROM due GROUP BY ALL)
+SELECT org_id, CAST(row_number() OVER (PARTITION BY org_id ORDER BY warehouse_id, item_id) AS INTEGER) AS line_no, warehouse_id,
+       warehouse_code, item_id, item_code, item_name, unit_name, outbound, rate_10d, rate_5d, uplift_pct, on_hand, inbound, balances,
+       peak, stockout_date, safety_stock, min_order_qty, lead_days, days_of_cover, coalesce(dates, []) AS delivery_dates,
+       coalesce(qtys, []) AS delivery_qtys, reorder_date, purchase_flag, order_date, order_qty, arrival_date
+FROM plan JOIN lists USING (org_id, warehouse_id, item_id) LEFT JOIN nxt USING (org_id, warehouse_id, item_id)
+LEFT JOIN (SELECT item_id, item_code, item_name, unit_name FROM material) USING (item_id)
+LEFT JOIN (SELECT warehouse_id, warehouse_code FROM warehouse) USING (warehouse_id)
+"""

@@ -95,6 +95,11 @@ PURCHASE_LINE = _struct(
     ("revised_at", T.TimestampNTZType()),
 )
 
+RECEIPT_LINK = _struct(
+    ("movement_id", T.LongType()),
+    ("line_id", T.LongType()),
+)
+
 ROUTE_HEADER = _struct(
     ("route_doc_id", T.LongType()),
     ("bill_no", T.StringType()),
@@ -113,6 +118,14 @@ ROUTE_STOP = _struct(
     ("stop_seq", T.IntegerType()),
 )
 
+ROUTE_STOP_ADDED = _struct(
+    ("stop_id", T.LongType()),
+    ("route_doc_id", T.LongType()),
+    ("shop_id", T.LongType()),
+    ("stop_seq", T.IntegerType()),
+    ("added_at", T.TimestampNTZType()),
+)
+
 SHOP_ORDER = _struct(
     ("order_line_id", T.LongType()),
     ("order_no", T.StringType()),
@@ -155,8 +168,10 @@ TABLES: dict[str, T.StructType] = {
     "movement": MOVEMENT,
     "movement_cost": MOVEMENT_COST,
     "purchase_line": PURCHASE_LINE,
+    "receipt_link": RECEIPT_LINK,
     "route_header": ROUTE_HEADER,
     "route_stop": ROUTE_STOP,
+    "route_stop_added": ROUTE_STOP_ADDED,
     "shop_order": SHOP_ORDER,
     "item_slot": ITEM_SLOT,
     "plan_override": PLAN_OVERRIDE,

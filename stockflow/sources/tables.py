@@ -18,8 +18,16 @@ def table_path(source: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One raw table, read with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(source, name))
+    """One raw table, read with its declared schema; missing columns and other types are an error."""
+    path = table_path(source, name)
+    found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [
+        f"{f.name}: {found[f.name].simpleString() if f.name in found else 'missing'}, not {f.dataType.simpleString()}"
+        for f in schemas.TABLES[name] if found.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise ValueError(f"table {name} has other columns than declared: {'; '.join(wrong)}")
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 class Tables:
