@@ -247,6 +247,22 @@ def test_quality_model_keeps_trusted_prose(spark, documents):
     assert quality_model.classify_quality(documents, table.select("doc_id").limit(0)).filter("kept").count() == len(TEXTS)
 
 
+def test_quality_model_tells_letters_of_any_script_apart(spark):
+    # Made-up Cyrillic words; the junk has the same word lengths but letters at random.
+    words, letters, rng = ["город", "молоко", "дерево", "река", "письмо", "окно"], "абвгдежзиклмнопрстуфхцчшщыьэюя", random.Random(7)
+    rows = [(i, " ".join(rng.choice(words) for _ in range(60)), "ru") for i in range(300)]
+    junk = [(1000 + i, "".join(c if c == " " else rng.choice(letters) for c in t), "ru") for i, t, _ in rows[:50]]
+    odd = [(2000, None, "ru"), (2001, "", None)]
+    table = spark.createDataFrame(rows + junk + odd, "doc_id long, text string, lang string")
+    trusted = table.filter("doc_id < 250").select("doc_id")
+    judged = {r.doc_id: r for r in quality_model.classify_quality(table, trusted).collect()}
+    assert sum(r.kept for i, r in judged.items() if i < 1000) >= 285
+    assert not any(r.kept for i, r in judged.items() if 1000 <= i < 2000)
+    joined = quality_model.classify_quality(table, trusted, most_shared=0).collect()
+    assert len(joined) == len(judged)
+    assert all(r.perplexity == pytest.approx(judged[r.doc_id].perplexity, rel=1e-4) for r in joined)
+
+
 def test_held_out_ids_follow_the_checksum(spark):
     found = spark.range(50).select("id", toxicity.held_out(F.col("id")).alias("h")).collect()
     assert [r.h for r in found] == [zlib.crc32(str(r.id).encode()) % 5 == 0 for r in found]
