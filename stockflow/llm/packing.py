@@ -19,7 +19,8 @@ import json
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stockflow.llm.common import frozen, number_within, read, tokenizer_folder
 
@@ -54,6 +56,21 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(vocabulary: str) -> Callable[[str | None], np.ndarray]:
+    """A function that gives the token ids of any text; a null text has none."""
+    fast = encoding(vocabulary)
+    library = cache(lambda: Tokenizer.from_str(vocabulary))
+
+    def encode(text: str | None) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:
+            # The fast encoder gives up on runs of about a million white-space characters.
+            return np.array(library().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
@@ -63,12 +80,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     shared = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(shared.value)
+        encode = text_encoder(shared.value)
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(encode(text.as_py()), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
@@ -224,11 +240,11 @@ def training_sequences(documents: DataFrame, packed: DataFrame, tokenizer: str,
     shared = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(shared.value)
+        encode = text_encoder(shared.value)
         for batch in batches:
             parts = []
             for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-                ids = [*encoder.encode(text or "", allowed_special="all"), end_id]
+                ids = [*encode(text).tolist(), end_id]
                 parts += [(s["sequence_id"], s["offset"], ids[s["start"]:s["start"] + s["length"]]) for s in spans]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("sequence_id", "offset", "ids"), p)) for p in parts],

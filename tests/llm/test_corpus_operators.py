@@ -135,6 +135,16 @@ def test_packing_places_every_token_once(documents, tokenizer):
         assert all(p.length == 256 for p in pieces[1:])
 
 
+def test_packing_takes_very_long_runs_of_white_space(spark, tokenizer):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer)
+    texts = ["one" + " " * 1_100_000 + "two", "one" + "\n" * 1_600_000 + "two", "one two"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lengths = packing.token_pieces(table, tokenizer, 1024, 2).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n for r in lengths} == {i: len(library.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
 def test_token_counts_equal_the_library(spark, tokenizer):
     from tokenizers import Tokenizer
 
