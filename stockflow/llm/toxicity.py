@@ -14,6 +14,7 @@ are compressed once per worker, not once per occurrence.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -105,6 +106,23 @@ def sample_by_class(labels: DataFrame, per_class: int) -> DataFrame:
     return sides[0].unionByName(sides[1])
 
 
+def copy_signature(text: Column) -> Column:
+    """The four smallest checksums of three-word runs, which only copies with few changes share."""
+    @F.arrow_udf("array<long>")
+    def sign(texts: pa.Array) -> pa.Array:
+        out = []
+        for value in texts:
+            if not value.is_valid:
+                out.append(None)
+                continue
+            words = value.as_py().lower().split()
+            runs = {zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2))}
+            out.append(sorted(runs)[:4])
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return sign(text)
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window with the one before it, once per batch and class."""
     for batch in batches:
@@ -132,8 +150,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 600
     chosen = F.broadcast(sample_by_class(labels, per_class))
     texts = (
         documents.select("doc_id", "text").join(chosen, "doc_id")
-        # Copies share their smallest word hash: one of them is enough.
-        .groupBy(F.array_min(F.transform(F.split("text", " "), lambda w: F.xxhash64(w))).alias("_sign"), "toxic")
+        .withColumn("_sign", copy_signature(F.col("text")))
+        # One of several copies is enough.
+        .groupBy("_sign", "toxic")
         .agg(F.min_by("text", "doc_id").alias("text"), F.sum("weight").alias("weight"))
         .withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
         .persist()

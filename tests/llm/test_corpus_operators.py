@@ -247,6 +247,34 @@ def test_toxicity_finds_held_out_texts(spark, documents):
     assert toxicity.with_toxicity(documents, labels.limit(0)).filter("toxicity = 0").count() == len(TEXTS)
 
 
+def test_only_copies_share_a_signature(spark):
+    # Unrelated made-up texts that have many words in common, and a copy of each with its last word changed.
+    words = prose(50, 40)
+    texts = [" ".join(random.Random(i).choices(words, k=200)) for i in range(50)]
+    copies = [t.rsplit(" ", 1)[0] + " changed" for t in texts]
+    table = spark.createDataFrame([(i % 50, t) for i, t in enumerate(texts + copies)] + [(50, None), (51, ""), (52, "one")], "id int, text string")
+    signed = table.select("id", toxicity.copy_signature(F.col("text")).alias("s")).cache()
+    assert signed.groupBy("s").agg(F.countDistinct("id").alias("n")).filter("n > 1").count() == 0
+    assert signed.select("s").distinct().count() <= 53 + 5
+
+
+def test_toxicity_learns_from_every_text_that_is_no_copy(spark):
+    # Made-up texts that all hold the same few common words; each made-up insult occurs in only eight of them.
+    insults = prose(60, 60)
+    insults = ["zq" + w for w in dict.fromkeys(insults)][:40]
+    rows = []
+    for i in range(640):
+        words = prose(3000 + i, 40) + ["the", "of", "and", "to", "in", "is", "that", "it", "was", "for"] * 3
+        random.Random(i).shuffle(words)
+        if i % 2:
+            words[5] = words[25] = insults[i // 2 % 40]
+        rows.append((i, " ".join(words), i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    learned = model.toxic.decode("utf-32-le").split()
+    assert len(set(learned) & set(insults)) >= 30
+
+
 def test_quality_model_keeps_trusted_prose(spark, documents):
     rows = [(i, t, "en" if i % 2 else None) for i, t, _ in labelled(500)]
     junk = [(1000 + i, t.upper().replace(" ", "!! "), "en") for i, t, _ in labelled(50)]
