@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from stockflow.session import shared_dir
+from stockflow.session import run_dir, shared_dir
 
 
 # Rows that a table may have to be broadcast.
@@ -25,12 +27,25 @@ def tokenizer_folder(folder: str | None = None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
+@F.arrow_udf(T.LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """Words between ASCII white space; a null text has none."""
+    return pa.array([len(t.as_py().split()) if t.is_valid else 0 for t in texts.cast(pa.binary())], pa.int64())
+
+
 def frozen(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so later steps read the same rows."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a fresh shared folder, so later steps read only the columns they need."""
+    folder = run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def bounded_broadcast(df: DataFrame, most_rows: int = MOST_BROADCAST) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most_rows`` rows; else it is joined by a shuffle."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
