@@ -278,6 +278,30 @@ def stock_summary_by_period_cost(movement: DataFrame, movement_cost: DataFrame,
     return out.select(*keys, "month", *COST_COLUMNS)
 
 
+def cost_components(rows: DataFrame, movement_cost: DataFrame) -> DataFrame:
+    """Each posting's amount as its cost rows and, under a null ``cost_item``, what they leave unexplained.
+
+    ``rows`` are postings once each. Their components add up to their amounts;
+    a null amount counts 0, and cost rows of other postings are ignored.
+    """
+    costs = movement_cost.select("movement_id", "cost_item", "amount").distinct().groupBy("movement_id").agg(
+        F.collect_list(F.struct("cost_item", "amount")).alias("costs"), F.sum("amount").alias("explained")
+    )
+    zero = F.lit(0).cast(T.DecimalType(18, 2))
+    rest = F.coalesce("amount", zero) - F.coalesce("explained", zero)
+    rest = F.when(rest != 0, F.array(F.struct(F.lit(None).cast("string").alias("cost_item"), rest.cast(T.DecimalType(18, 2)).alias("amount"))))
+    parts = F.concat(F.coalesce("costs", F.array()), F.coalesce(rest, F.array()))
+    others = [c for c in rows.columns if c != "amount"]
+    return rows.join(costs, "movement_id", "left").select(*others, F.explode(parts).alias("part")).select(*others, "part.*")
+
+
+def summary_by_component(components: DataFrame, start, end, dims: list[str] = SUMMARY_KEY) -> DataFrame:
+    """Monthly amount roll-forward per key and cost component, months without activity included."""
+    keys = [*dims, "cost_item"]
+    out = _monthly_roll_forward(components, start, end, keys, [("amount", F.col("amount"), AMOUNT_TOTAL)])
+    return out.select(*keys, "month", *COST_COLUMNS)
+
+
 # Age buckets of the stock aging report, in days since receipt: (column, first day, last day or None).
 AGE_BUCKETS = [("qty_0_30", 0, 30), ("qty_31_60", 31, 60), ("qty_61_90", 61, 90), ("qty_91_180", 91, 180),
                ("qty_over_180", 181, None)]

@@ -547,31 +547,14 @@ def uplift_sensitivity(inputs: DataFrame, as_of, uplifts, today=None, horizon_da
     )
 
 
-def scope_plan(
-    plan: DataFrame,
-    material: DataFrame,
-    warehouse: DataFrame,
-    org_id,
-    item_codes=(),
-    group_code=None,
-    category_codes=(),
-    warehouse_codes=(),
-) -> DataFrame:
-    """Restrict plan rows to an organisation and chosen item and warehouse codes.
+def chosen_rows(plan: DataFrame, material: DataFrame, warehouse: DataFrame, item_codes=(), group_code=None,
+                category_codes=(), warehouse_codes=()) -> DataFrame:
+    """Rows (of a plan or of postings) with the chosen items and warehouses.
 
     An empty list or a null group means no restriction; filters combine with
-    AND and codes match exactly. The dimension filters run on the small
-    master tables and reach the plan as semi joins.
+    AND and codes match exactly. The filters run on the small master tables
+    and reach the rows as semi joins.
     """
-    if org_id is None:
-        raise ValueError("an organisation is required")
-    plan = plan.filter(F.col("org_id") == F.lit(org_id))
-    return chosen_rows(plan, material, warehouse, item_codes, group_code, category_codes, warehouse_codes)
-
-
-def chosen_rows(plan: DataFrame, material: DataFrame, warehouse: DataFrame, item_codes=(), group_code=None,
-                category_codes=(), warehouse_codes=()) -> DataFrame:
-    """Rows (of a plan or of postings) with the chosen items and warehouses; see ``scope_plan``."""
     items = material
     if item_codes:
         items = items.filter(F.col("item_code").isin(list(item_codes)))

@@ -17,7 +17,7 @@ from stockflow.operators import delivery as dv
 from stockflow.operators import layout
 from stockflow.operators import picking as pk
 from stockflow.session import run_dir
-from stockflow.sources.store import read_snapshot, snapshot_schema, write_snapshot
+from stockflow.sources.store import read_snapshot, scope_path, snapshot_schema, write_snapshot
 from stockflow.sources.tables import Tables
 
 DELIVERY_DATE = "2024-04-15"
@@ -174,9 +174,14 @@ def export_route_sheets(spark: SparkSession, lines: DataFrame, target: str) -> D
 
 def export_route_sheets_job(spark: SparkSession, source: str, target: str | None = None,
                             delivery_date=DELIVERY_DATE, org_id=None) -> DataFrame:
+    """Export the sheets of a date, of one organisation or of all together.
+
+    Each choice has its own folder, so a run for one organisation leaves the
+    sheets of the others, and those of all together, as they are.
+    """
     lines = dv.sheet_lines(matrix(Tables(spark, source), delivery_date, org_id), date_lit(delivery_date))
     target = target or run_dir(spark, "export_route_sheets")
-    return export_route_sheets(spark, lines, f"{target}/delivery_date={as_date(delivery_date)}")
+    return export_route_sheets(spark, lines, scope_path(target, {"delivery_date": as_date(delivery_date), "org_scope": _org(org_id) or 0}))
 
 
 def _routes(tables: Tables, delivery_date, org_id) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockflow.operators import ingest as ig
 from stockflow.operators import picking as pk
 from stockflow.session import run_dir
-from stockflow.sources.store import read_if_exists
+from stockflow.sources.store import read_if_exists, replace_partitions
 from stockflow.sources.tables import Tables
 
 LATE_DAYS = 3
@@ -58,18 +58,20 @@ def ingest_movements_job(spark: SparkSession, source: str, target: str | None =
 
 
 def shop_order_ingest(spark: SparkSession, tables: Tables, target: str) -> DataFrame:
-    """Store checked lines by delivery date and return the accepted ones.
+    """Store accepted lines in ``target``/lines and rejected ones, with a reason, in ``target``/quarantine.
 
-    Accepted and rejected lines share one table, told apart by
-    ``reject_reason``. A rerun replaces each of its dates as a whole, so a line
-    whose verdict changed is never in both.
+    Both are stored by delivery date. A rerun replaces every date that the raw
+    table names, so a date whose lines all lost their approval is left empty.
     """
     routed_shops = pk.approved_stops(tables.route_header, tables.route_stop).select("shop_id")
     checked = ig.check_shop_orders(tables.shop_order, tables.material, routed_shops)
-    checked.hint("rebalance", "delivery_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("delivery_date").parquet(f"{target}/lines")
-    stored = spark.read.schema(checked.schema).parquet(f"{target}/lines")
-    return stored.filter(F.col("reject_reason").isNull()).select(*ig.ORDER_COLUMNS, "stock_unit")
+    # Each date gets one row without an id in both tables, since only dates with rows are replaced.
+    dates = tables.shop_order.select("delivery_date").distinct()
+    accepted = F.col("reject_reason").isNull()
+    for name, rows in (("lines", checked.filter(accepted)), ("quarantine", checked.filter(~accepted))):
+        replace_partitions(rows.unionByName(dates, allowMissingColumns=True), f"{target}/{name}", "delivery_date")
+    stored = spark.read.schema(checked.schema).parquet(f"{target}/lines").filter(F.col("order_line_id").isNotNull())
+    return stored.select(*ig.ORDER_COLUMNS, "stock_unit")
 
 
 def shop_order_ingest_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

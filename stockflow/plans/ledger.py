@@ -18,8 +18,8 @@ from stockflow.operators import stock_history as sh
 from stockflow.operators.clean import PLAN_KEY
 from stockflow.plans.ingest import insert_new
 from stockflow.session import run_dir, shared_dir
-from stockflow.sources.store import read_snapshot, snapshot_schema, write_snapshot
-from stockflow.sources.streams import next_version, read_version, write_version
+from stockflow.sources.keyed import read_state, write_state
+from stockflow.sources.store import read_snapshot, replace_partitions, snapshot_schema, write_snapshot
 from stockflow.sources.tables import Tables
 
 START, END = "2024-04-01", "2024-04-30"
@@ -84,7 +84,14 @@ def stock_aging_job(spark: SparkSession, source: str, as_of=END) -> DataFrame:
 
 
 MONTH_ENDS = ("2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30")
-POSTING_COLUMNS = ["movement_id", *PLAN_KEY, "move_date", "direction", "qty"]
+POSTING_COLUMNS = ["movement_id", *PLAN_KEY, "move_date", "direction", "qty", "amount"]
+# Columns of the stored stock history.
+_KEY_DDL = "org_id long, warehouse_id long, item_id long"
+DAYS = (
+    f"{_KEY_DDL}, stock_date date, received_qty decimal(38,4), issued_qty decimal(38,4), received_amount decimal(38,2), "
+    "issued_amount decimal(38,2), stock_month date"
+)
+OPENINGS = f"{_KEY_DDL}, opening_qty decimal(38,4), opening_amount decimal(38,2), stock_month date"
 
 
 def stock_aging_value_job(spark: SparkSession, source: str, as_of=END) -> DataFrame:
@@ -95,30 +102,66 @@ def month_end_restatement_job(spark: SparkSession, source: str, month_ends=MONTH
     return sh.month_end_restatement(Tables(spark, source).movement, month_ends)
 
 
-def advance_closing_stock(spark: SparkSession, movement: DataFrame, target: str) -> DataFrame:
-    """Bring the closing stock table at ``target`` up to date with newly arrived postings.
+def read_stock_history(spark: SparkSession, target: str) -> sh.StockHistory:
+    """The history that ``advance_stock_history`` keeps at ``target``."""
+    months = [as_date(m) for m in (read_state(spark, target) or {"months": []})["months"]]
+    if not months:
+        return sh.StockHistory([], spark.createDataFrame([], DAYS), spark.createDataFrame([], OPENINGS))
+    # The first month opens with nothing, so a single month has no table of openings.
+    openings = spark.read.schema(OPENINGS).parquet(f"{target}/openings") if months[1:] else spark.createDataFrame([], OPENINGS)
+    return sh.StockHistory(months, spark.read.schema(DAYS).parquet(f"{target}/days"), openings)
 
-    Postings are kept once each by day. The days that ``movement`` names are
-    summed anew from them and all later balances follow, so a late posting
-    corrects the days after it, and loading postings again, in parts or in
-    another order gives the same table. After an interrupted run, run it again.
+
+def advance_stock_history(spark: SparkSession, movement: DataFrame, target: str) -> sh.StockHistory:
+    """Bring the stock history at ``target`` up to date with newly arrived postings.
+
+    Postings are kept once each by day. The months that ``movement`` names are
+    summed anew from them, and the openings of all later months follow, so a
+    late posting rewrites its own month's days and one row per key and later
+    month. Loading postings again, in parts or in another order gives the same
+    history. Months in work are noted first: after an interrupted run the next
+    one, whatever its postings, sums them too.
     """
+    month = F.trunc("move_date", "month")
+    state = read_state(spark, target) or {"months": [], "open": []}
+    touched = {r[0] for r in movement.select(month).distinct().collect()} | {as_date(m) for m in state["open"]}
+    if not touched:
+        return read_stock_history(spark, target)
+    write_state(spark, target, state | {"open": sorted(map(str, touched))})
     rows = movement.select(*POSTING_COLUMNS).dropDuplicates(["movement_id"])
     insert_new(spark, rows, f"{target}/postings", ["movement_id"], ["move_date"])
-    days = [r[0] for r in movement.select("move_date").distinct().collect()]
-    postings = spark.read.schema(rows.schema).parquet(f"{target}/postings").filter(F.col("move_date").isin(days))
-    changes = sh.day_changes(postings)
-    known = read_version(spark, f"{target}/closing", sh.closing_stock(changes).schema)
-    if known is not None:
-        changes = changes.unionByName(known.filter(~F.col("stock_date").isin(days)).drop("on_hand"))
-    closing = sh.closing_stock(changes)
-    write_version(closing, f"{target}/closing", next_version(spark, f"{target}/closing"))
-    return read_version(spark, f"{target}/closing", closing.schema)
+    postings = spark.read.schema(rows.schema).parquet(f"{target}/postings").filter(month.isin(list(touched)))
+    days = sh.day_totals(postings).withColumn("stock_month", F.trunc("stock_date", "month"))
+    replace_partitions(days, f"{target}/days", "stock_month")
+
+    known = {as_date(m) for m in state["months"]}
+    months = sorted(known | touched)
+    # The last month before all changes whose opening is known and still right.
+    base = max((m for m in known if m <= min(touched)), default=months[0])
+    if later := [m for m in months if m > base]:
+        openings = spark.createDataFrame([], OPENINGS)
+        if base in known and base > min(known):
+            openings = spark.read.schema(OPENINGS).parquet(f"{target}/openings").filter(F.col("stock_month") == date_lit(base))
+        since = spark.read.schema(DAYS).parquet(f"{target}/days").filter(F.col("stock_month") >= date_lit(base))
+        shared_dir(spark)
+        # Written once: the table that is read here is the one to be replaced.
+        new = sh.later_openings(openings, since, later).checkpoint(eager=True)
+        replace_partitions(new, f"{target}/openings", "stock_month")
+    write_state(spark, target, {"months": list(map(str, months)), "open": []})
+    return read_stock_history(spark, target)
 
 
 def dated_closing_stock_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Closing stock per organisation, warehouse and item for every day it moved."""
-    return advance_closing_stock(spark, Tables(spark, source).movement, target or run_dir(spark, "dated_closing_stock"))
+    movement = Tables(spark, source).movement
+    return sh.closing_stock(advance_stock_history(spark, movement, target or run_dir(spark, "dated_closing_stock")))
+
+
+def stored_stock_summary_job(spark: SparkSession, source: str, target: str | None = None, start=START, end=END) -> DataFrame:
+    """The stock summary of a period from the stored history, which first takes in the postings of ``source``."""
+    movement = Tables(spark, source).movement
+    history = advance_stock_history(spark, movement, target or run_dir(spark, "stored_stock_summary"))
+    return sh.summary_from_history(history, start, end)
 
 
 def filtered_stock_report_job(spark: SparkSession, source: str, start=YEAR_START, end=END, org_ids=(), item_from=ITEM_FROM,
@@ -142,11 +185,21 @@ def filtered_stock_report_job(spark: SparkSession, source: str, start=YEAR_START
 
 def filtered_cost_report(tables: Tables, start=YEAR_START, end=END, item_from=ITEM_FROM, item_to=ITEM_TO, skip_internal=True,
                          skip_adjustments=True, subtotal_by="group_code", totals_only=False) -> DataFrame:
-    """The amounts of the filtered report split by cost component, subtotals included."""
+    """The amounts of the filtered report split by cost component, subtotals included.
+
+    Amounts that no cost row explains have a null ``cost_item``, so that the
+    components add up to the filtered report.
+    """
     items = tables.material.filter(F.col("item_code").between(item_from, item_to))
     scope = lg.ledger_scope(tables.movement, end, items, skip_internal, skip_adjustments)
-    months = lg.stock_summary_by_period_cost(scope, tables.movement_cost, start, end)
-    return _numbered_report(months, tables, subtotal_by, totals_only, lg.COST_COLUMNS, ["cost_item"])
+    months = lg.summary_by_component(lg.cost_components(scope, tables.movement_cost), start, end)
+    report = _numbered_report(months, tables, subtotal_by, totals_only, lg.COST_COLUMNS, ["cost_item"])
+    return report.select("row_no", "level", "org_id", "month", subtotal_by, *[c for c in REPORT_KEY if c != subtotal_by], "cost_item",
+                         *lg.COST_COLUMNS)
+
+
+def stock_report_by_cost_job(spark: SparkSession, source: str) -> DataFrame:
+    return filtered_cost_report(Tables(spark, source))
 
 
 REPORT_KEY = ["warehouse_id", "warehouse_code", "item_id"]
@@ -162,7 +215,7 @@ def _numbered_report(months: DataFrame, tables: Tables, subtotal_by: str, totals
     rows = lg.with_subtotals(coded, ["org_id", "month", subtotal_by, *split], REPORT_KEY, measures, totals_only)
     # Written once: the numbering reads the rows twice.
     rows = rows.checkpoint(eager=True)
-    order = ["org_id", "month", subtotal_by, *split, F.col("level") == "subtotal", "warehouse_id", "item_id"]
+    order = ["org_id", "month", subtotal_by, F.col("level") == "subtotal", "warehouse_id", "item_id", *map(F.asc_nulls_last, split)]
     return layout.bucketed_numbering(rows, [], F.struct("org_id", "month", subtotal_by), order, "row_no")
 
 

@@ -258,6 +258,9 @@ WHERE move_date <= DATE '2024-04-30'
   AND NOT (lower(trim(kind)) = 'transfer' AND peer_org_id IS NOT DISTINCT FROM org_id)
 """
 
+# The stored history must give what the full ledger gives.
+STORED_STOCK_SUMMARY_SQL = STOCK_SUMMARY_SQL
+
 DATED_CLOSING_STOCK_SQL = """
 WITH mv AS (SELECT DISTINCT movement_id, org_id, warehouse_id, item_id, move_date, direction * qty AS q FROM movement),
 d AS (SELECT org_id, warehouse_id, item_id, move_date AS stock_date FROM mv GROUP BY ALL)
@@ -334,3 +337,32 @@ SELECT row_number() OVER (ORDER BY org_id, month, group_code, level, warehouse_i
        cq AS closing_qty, ca AS closing_amount, {exact_quotient("ca", "cq", 2, 4)} AS closing_price
 FROM n
 """
+
+STOCK_REPORT_BY_COST_SQL = f"""
+WITH mv AS ({LEDGER_SCOPE_SQL}),
+c AS (SELECT DISTINCT movement_id, cost_item, amount FROM movement_cost),
+rest AS (
+  SELECT movement_id, coalesce(any_value(mv.amount), 0) - coalesce(sum(c.amount), 0) AS amount
+  FROM mv LEFT JOIN c USING (movement_id) GROUP BY movement_id
+),
+parts AS (SELECT * FROM c UNION ALL SELECT movement_id, NULL, amount FROM rest WHERE amount <> 0),
+p AS (SELECT org_id, warehouse_id, item_id, move_date, direction, cost_item, parts.amount FROM parts JOIN mv USING (movement_id)),
+months AS (SELECT unnest([DATE '2024-01-01', DATE '2024-02-01', DATE '2024-03-01', DATE '2024-04-01']) AS month),
+s AS (
+  SELECT p.org_id, month, group_code, p.warehouse_id, warehouse_code, p.item_id, cost_item,
+    coalesce(sum(direction * amount) FILTER (WHERE move_date < month), 0) AS oa,
+    coalesce(sum(amount) FILTER (WHERE direction = 1 AND date_trunc('month', move_date) = month), 0) AS ra,
+    coalesce(sum(amount) FILTER (WHERE direction = -1 AND date_trunc('month', move_date) = month), 0) AS ia
+  FROM p CROSS JOIN months JOIN material m ON m.item_id = p.item_id JOIN warehouse w ON w.warehouse_id = p.warehouse_id
+  GROUP BY ALL
+),
+u AS (
+  SELECT 'detail' AS level, * FROM s
+  UNION ALL
+  SELECT 'subtotal', org_id, month, group_code, NULL, NULL, NULL, cost_item, sum(oa), sum(ra), sum(ia) FROM s GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY org_id, month, group_code, level, warehouse_id, item_id, cost_item NULLS LAST) AS row_no,
+       level, org_id, month, group_code, warehouse_id, warehouse_code, item_id, cost_item, oa AS opening_amount,
+       ra AS received_amount, ia AS issued_amount, CAST(oa + ra - ia AS DECIMAL(38,2)) AS closing_amount
+FROM u
+"""

@@ -8,6 +8,8 @@ shared folder unless a target is given, and return what they read back.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +19,8 @@ from stockflow.operators import layout
 from stockflow.operators import replenishment as rp
 from stockflow.operators.clean import PLAN_KEY, current_purchase_lines
 from stockflow.session import run_dir, shared_dir
-from stockflow.sources.store import merge_by_key, path_exists, read_snapshot, scope_path, snapshot_schema, write_snapshot
-from stockflow.sources.streams import next_version, read_version, write_version
+from stockflow.sources.keyed import merge_by_key, read_keyed, read_state, upsert, write_state
+from stockflow.sources.store import path_exists, read_snapshot, scope_path, snapshot_schema, write_snapshot
 from stockflow.sources.tables import Tables
 
 AS_OF = "2024-04-20"
@@ -85,8 +87,8 @@ def replenishment_plan_job(spark: SparkSession, source: str, target: str | None
 
     A daily run on a large ledger passes ``on_hand``, a table of stock as of
     ``as_of``, so that only the last ten days of postings are read instead of
-    the whole history. ``stock_history.stock_on`` gives it from the table of
-    daily closing stock. The table that ``on_hand_stream`` keeps does not
+    the whole history. ``stock_history.stock_on`` gives it from the stored
+    stock history. The table that ``on_hand_stream`` keeps does not
     serve: it also counts postings dated after ``as_of``.
     """
     plan = build_plan(Tables(spark, source), as_of, today, horizon_days, on_hand)
@@ -280,7 +282,7 @@ def smallest_org(movement: DataFrame):
 
 def filtered_plan(tables: Tables, as_of=AS_OF, today=None, horizon_days: int = HORIZON, org_id=None,
                   excluded_dest_codes=None, **chosen) -> DataFrame:
-    """The wide plan under the filters of ``scope_plan``; without ``org_id``, of every organisation.
+    """The wide plan under the filters of ``chosen_rows``; without ``org_id``, of every organisation.
 
     Postings are filtered before they are summed. Purchase lines are filtered
     after their latest revision is known, since a revision may change the item.
@@ -294,15 +296,21 @@ def filtered_plan(tables: Tables, as_of=AS_OF, today=None, horizon_days: int = H
     return rp.calculate_plan(wanted(inputs), as_of, today, horizon_days)
 
 
-def scoped_plan_job(spark: SparkSession, source: str, org_id=None, excluded_dest_codes=EXCLUDED_DEST_CODES, as_of=AS_OF,
-                    today=None, horizon_days: int = HORIZON, **chosen) -> DataFrame:
-    """The plan of one organisation (the smallest id by default) under the filters of ``scope_plan``."""
-    tables = Tables(spark, source)
-    org_id = smallest_org(tables.movement) if org_id is None else org_id
+def scoped_plan(tables: Tables, org_id, excluded_dest_codes=(), as_of=AS_OF, today=None, horizon_days: int = HORIZON,
+                **chosen) -> DataFrame:
+    """The plan of one organisation, which must be named, under the filters of ``chosen_rows``."""
+    if org_id is None:
+        raise ValueError("an organisation is required")
     plan = filtered_plan(tables, as_of, today, horizon_days, org_id, excluded_dest_codes, **chosen)
     return plan.select(*PLAN_KEY, "rate_5d", "stockout_date", "purchase_flag", "order_qty")
 
 
+def scoped_plan_job(spark: SparkSession, source: str) -> DataFrame:
+    """The plan of the organisation with the smallest id, without demand from the excluded destinations."""
+    tables = Tables(spark, source)
+    return scoped_plan(tables, smallest_org(tables.movement), EXCLUDED_DEST_CODES)
+
+
 # Day on which the planners work on the default sheet, and how far ahead they order.
 SHEET_TODAY, SHEET_HORIZON = "2024-04-22", 7
 
@@ -344,6 +352,25 @@ def recalculate_sheet(spark: SparkSession, target: str, sheet: DataFrame, edits:
     return store_sheet(spark, new, f"{target}/recalculated", as_of, org_id)
 
 
+def recalculated_plan_sheet_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The stored sheet after the planners' hand edits; ``edited`` marks the lines that have any.
+
+    The sheet is built and stored first if ``target`` has none yet. Later
+    postings and purchase lines don't change it, and every run starts from it,
+    so recalculating again changes nothing.
+    """
+    target = target or run_dir(spark, "recalculated_plan_sheet")
+    if path_exists(spark, scope_path(f"{target}/sheet", {"as_of": as_date(AS_OF)}) + "/_SUCCESS"):
+        sheet = read_sheet(spark, f"{target}/sheet", T.StructType.fromJson(read_state(spark, f"{target}/schema")), AS_OF)
+    else:
+        sheet = purchase_plan_sheet_job(spark, source, target)
+        write_state(spark, f"{target}/schema", json.loads(sheet.schema.json()))
+    edits = Tables(spark, source).plan_override
+    new = recalculate_sheet(spark, target, sheet, edits)
+    marked = edits.select(*PLAN_KEY, F.lit(True).alias("edited")).distinct()
+    return new.join(marked, PLAN_KEY, "left").select(*new.columns, F.coalesce("edited", F.lit(False)).alias("edited"))
+
+
 def surplus_before_purchase_job(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     return rp.surplus_before_purchase(build_plan(Tables(spark, source), as_of))
 
@@ -362,10 +389,10 @@ def plan_override_current_job(spark: SparkSession, source: str, target: str | No
     """
     target = target or run_dir(spark, "plan_override_current")
     edits = Tables(spark, source).plan_override
-    log = merge_by_key(spark, f"{target}/log", edits, lambda rows: rows.dropDuplicates(["override_id"]))
-    current = rp.override_values(log)
-    write_version(current, f"{target}/current", next_version(spark, f"{target}/current"))
-    return read_version(spark, f"{target}/current", current.schema)
+    log = merge_by_key(spark, f"{target}/log", PLAN_KEY, edits, lambda rows: rows.dropDuplicates(["override_id"]))
+    current = rp.override_values(log.join(edits.select(*PLAN_KEY).distinct(), PLAN_KEY, "left_semi"))
+    upsert(spark, f"{target}/current", PLAN_KEY, current)
+    return read_keyed(spark, f"{target}/current", current.schema)
 
 
 def purchase_line_current_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -381,11 +408,11 @@ def purchase_line_current_job(spark: SparkSession, source: str, target: str | No
     """
     target = target or run_dir(spark, "purchase_line_current")
     log = Tables(spark, source).purchase_line
-    seen = merge_by_key(spark, f"{target}/revisions", log.select("line_id", "revision").distinct(),
+    seen = merge_by_key(spark, f"{target}/revisions", ["line_id"], log.select("line_id", "revision").distinct(),
                         lambda rows: rows.distinct())
     counts = seen.groupBy("line_id").agg(F.count(F.lit(1)).alias("revisions"))
     updates = current_purchase_lines(log).select("line_id", "revision", *CURRENT_REST)
-    current = merge_by_key(spark, f"{target}/current", updates, current_purchase_lines)
+    current = merge_by_key(spark, f"{target}/current", ["line_id"], updates, current_purchase_lines)
     return current.join(counts, "line_id", "inner").select("line_id", "revision", "revisions", *CURRENT_REST)
 
 

@@ -1,25 +1,18 @@
-"""Persisting results: scoped snapshots and keyed current-state tables.
+"""Persisting results as scoped snapshots.
 
 Snapshots are partitioned with the run's scope first (for example the plan
 date, then the organisation). A rerun overwrites exactly the scope folder, so
 partitions that vanished from the new result disappear too, and other dates
 are never touched.
-
-Current-state tables (the latest revision of each purchase line, the ledger
-without re-sent copies) are merged by key: the stored rows and the new rows
-are resolved together and written as a new version beside the old one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stockflow.sources.streams import next_version, read_version, write_version
-
 
 def _path_value(value) -> str:
     if isinstance(value, dt.date):
@@ -51,6 +44,12 @@ def write_snapshot(df: DataFrame, target: str, scope: dict, partition_by: list[s
     return path
 
 
+def replace_partitions(df: DataFrame, target: str, column: str) -> None:
+    """Replace those partitions of the table at ``target`` that ``df`` has rows for; the others stay."""
+    writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(target)
+
+
 def snapshot_schema(df: DataFrame, partition_types: dict[str, T.DataType]) -> T.StructType:
     """Schema for reading a snapshot back with partition columns typed as declared."""
     fields = [f for f in df.schema.fields if f.name not in partition_types]
@@ -71,20 +70,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_if_exists(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``target``, or None if there is none yet; a table that can't be read is an error."""
     return spark.read.schema(schema).parquet(target) if path_exists(spark, target) else None
-
-
-def merge_by_key(spark: SparkSession, target: str, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``target`` and return the new state.
-
-    ``updates`` has the stored table's schema. ``resolve`` turns stored rows
-    plus new rows into one row per key with that same schema; it must be
-    idempotent and order-free (for example: keep the highest revision), so
-    that replaying the same updates changes nothing. The state is written as a
-    new version, and only a complete version is ever read: a run that dies
-    leaves the earlier state as it was.
-    """
-    current = read_version(spark, target, updates.schema)
-    combined = updates if current is None else current.unionByName(updates)
-    merged = resolve(combined).select(*updates.columns)
-    write_version(merged, target, next_version(spark, target))
-    return read_version(spark, target, merged.schema)

@@ -1,16 +1,8 @@
-"""Streaming sources and versioned sink tables for micro-batch upserts.
-
-A versioned table keeps one complete copy per micro-batch under ``v=<batch
-id>``. Batch N reads the newest version below N, applies its changes and
-overwrites ``v=N``; a batch replayed after a failure therefore rebuilds the
-same version from the same inputs, which makes every upsert idempotent
-without any transaction log. Readers take the newest version.
-"""
+"""Raw tables read as streams of new files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from stockflow import schemas
 from stockflow.sources.tables import table_path
@@ -36,62 +28,3 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trig
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source.rstrip("/"))
     return reader.parquet(path)
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """The complete versions stored under ``path``: ``v=<n>`` folders holding a _SUCCESS marker.
-
-    Only the folder names are listed, not the files of every version, so
-    finding the newest version costs the same after ten batches or ten
-    thousand.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-    return found
-
-
-def next_version(spark: SparkSession, path: str) -> int:
-    return max(_versions(spark, path), default=-1) + 1
-
-
-def read_version(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
-    """The newest stored version (below ``before`` when given), or None when there is none."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/v={max(versions)}")
-
-
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id}")
-
-
-def upsert_version(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], batch_id: int,
-                   keep=None) -> None:
-    """Replace the rows of ``keys`` found in ``changes`` and store the result as version ``batch_id``.
-
-    ``keep`` (a column over ``changes``) selects which changed rows stay;
-    changed keys whose row it rejects are removed from the table.
-    """
-    current = read_version(spark, path, changes.schema, before=batch_id)
-    # The changes are read twice (their keys and their rows); keeping them
-    # avoids computing a micro-batch twice.
-    changes = changes.persist()
-    try:
-        kept = changes if keep is None else changes.filter(keep)
-        if current is None:
-            state = kept
-        else:
-            state = current.join(changes.select(*keys), keys, "left_anti").unionByName(kept)
-        write_version(state, path, batch_id)
-    finally:
-        changes.unpersist()

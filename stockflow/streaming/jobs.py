@@ -3,10 +3,11 @@
 Each job reads its fact table as a stream of files, de-duplicates re-sent
 rows in the stream's state store (keyed by the business id, so copies that
 arrive in later batches are dropped too), aggregates with Spark's stateful
-aggregation in update mode and upserts the changed keys into a versioned
-table with ``foreachBatch``. The checkpoint folder makes restarts resume from
-the last committed batch; a replayed batch rewrites its own version, so no
-posting is ever counted twice. The functions run with an ``availableNow``
+aggregation in update mode and puts the changed keys into a keyed table with
+``foreachBatch``, which rewrites only the parts of the table that they touch.
+The checkpoint folder makes restarts resume from the last committed batch. A
+replayed batch puts the same totals in place again, so no posting is ever
+counted twice. The functions run with an ``availableNow``
 trigger by default, which processes everything present and stops; pass
 another trigger to keep them running.
 """
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import QTY_SUM, QTY_TOTAL, is_outbound, signed
 from stockflow.operators import ingest as ig
 from stockflow.operators import picking as pk
-from stockflow.operators.clean import PLAN_KEY, PURCHASE_COLUMNS
+from stockflow.operators.clean import PLAN_KEY, PURCHASE_COLUMNS, current_purchase_lines
 from stockflow.plans.ingest import insert_new
 from stockflow.session import run_dir
-from stockflow.sources.streams import read_version, stream_table, upsert_version, write_version
+from stockflow.sources.keyed import merge_by_key, read_keyed, upsert
+from stockflow.sources.streams import stream_table
 from stockflow.sources.tables import Tables
 
 # Keeps de-duplication state off the JVM heap, so the set of seen ids can
@@ -42,7 +44,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> N
 
 
 def _read_final(spark: SparkSession, path: str, schema) -> DataFrame:
-    out = read_version(spark, path, schema)
+    out = read_keyed(spark, path, schema)
     return out if out is not None else spark.createDataFrame([], schema)
 
 
@@ -63,7 +65,7 @@ def on_hand_stream(spark: SparkSession, source: str, target: str | None = None,
     table = f"{target}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch.sparkSession, table, batch, PLAN_KEY, batch_id)
+        upsert(batch.sparkSession, table, PLAN_KEY, batch)
 
     _run(totals, handle, f"{target}/checkpoint", trigger)
     return _read_final(spark, table, totals.schema)
@@ -80,7 +82,7 @@ def negative_stock_stream(spark: SparkSession, source: str, target: str | None =
     table = f"{target}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch.sparkSession, table, batch, PLAN_KEY, batch_id, keep=F.col("on_hand") < 0)
+        upsert(batch.sparkSession, table, PLAN_KEY, batch, keep=F.col("on_hand") < 0)
 
     _run(totals, handle, f"{target}/checkpoint", trigger)
     return _read_final(spark, table, totals.schema)
@@ -100,7 +102,7 @@ def daily_outbound_stream(spark: SparkSession, source: str, target: str | None =
     table = f"{target}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch.sparkSession, table, batch, [*PLAN_KEY, "move_date"], batch_id)
+        upsert(batch.sparkSession, table, [*PLAN_KEY, "move_date"], batch)
 
     _run(daily, handle, f"{target}/checkpoint", trigger)
     return _read_final(spark, table, daily.schema)
@@ -147,14 +149,9 @@ def purchase_line_cdc_stream(spark: SparkSession, source: str, target: str | Non
     target = target or run_dir(spark, "purchase_line_cdc_stream")
     revisions = stream_table(spark, source, "purchase_line", max_files).select(*PURCHASE_COLUMNS)
     table = f"{target}/current"
-    rest = [c for c in PURCHASE_COLUMNS if c != "line_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        current = read_version(s, table, batch.schema, before=batch_id)
-        rows = batch if current is None else current.unionByName(batch)
-        merged = rows.groupBy("line_id").agg(F.max_by(F.struct(*rest), "revision").alias("r"))
-        write_version(merged.select("line_id", "r.*"), table, batch_id)
+        merge_by_key(batch.sparkSession, table, ["line_id"], batch, current_purchase_lines)
 
     writer = revisions.writeStream.foreachBatch(handle).option("checkpointLocation", f"{target}/checkpoint")
     writer.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
@@ -185,7 +182,7 @@ def route_pick_totals_stream(spark: SparkSession, source: str, target: str | Non
     keys = ["org_id", "delivery_date", "route_no", "item_id", "unit_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch.sparkSession, table, batch, keys, batch_id)
+        upsert(batch.sparkSession, table, keys, batch)
 
     _run(totals, handle, f"{target}/checkpoint", trigger)
     return _read_final(spark, table, totals.schema)

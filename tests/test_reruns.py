@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators.replenishment import exclude_destinations
-from stockflow.plans.delivery import export_route_sheets
+from stockflow.plans.delivery import export_route_sheets, export_route_sheets_job
 from stockflow.plans.ingest import shop_order_ingest
-from stockflow.sources.store import merge_by_key, read_if_exists, write_snapshot
+from stockflow.plans.replenishment import scoped_plan
+from stockflow.sources.keyed import merge_by_key
+from stockflow.sources.store import read_if_exists, write_snapshot
 from stockflow.sources.tables import Tables
 
 
@@ -46,14 +48,43 @@ def test_demand_lines_follow_a_withdrawn_route(spark, sf0001, tmp_path):
     assert shop_order_ingest(spark, Withdrawn, str(tmp_path)).count() == 0
 
 
+def test_a_date_without_approved_lines_is_left_empty(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    first = shop_order_ingest(spark, tables, str(tmp_path))
+    day = first.agg(F.min("delivery_date")).first()[0]
+    kept = first.filter(F.col("delivery_date") != day).count()
+    rejected = spark.read.parquet(str(tmp_path / "quarantine")).filter("order_line_id IS NOT NULL")
+    assert rejected.count() > 0 and rejected.filter("reject_reason IS NULL").isEmpty()
+
+    class Withdrawn:
+        material, route_stop, route_header = tables.material, tables.route_stop, tables.route_header
+        shop_order = tables.shop_order.filter(F.col("delivery_date") == day).withColumn("doc_status", F.lit("B"))
+
+    assert shop_order_ingest(spark, Withdrawn, str(tmp_path)).count() == kept
+
+
+def test_sheets_of_one_organisation_leave_the_others(spark, sf0001, tmp_path):
+    every = export_route_sheets_job(spark, sf0001, str(tmp_path)).collect()
+    org = Tables(spark, sf0001).shop_order.agg(F.min("org_id")).first()[0]
+    one = export_route_sheets_job(spark, sf0001, str(tmp_path), org_id=org)
+    assert 0 < one.count() < len(every)
+    stored = spark.read.text(str(tmp_path / "delivery_date=2024-04-15" / "org_scope=0"))
+    assert stored.count() == len(every)
+
+
+def test_a_plan_scope_needs_an_organisation(spark, sf0001):
+    with pytest.raises(ValueError, match="organisation"):
+        scoped_plan(Tables(spark, sf0001), None)
+
+
 def test_an_interrupted_merge_keeps_the_earlier_state(spark, tmp_path):
     target = str(tmp_path / "state")
     resolve = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
     rows = lambda *r: spark.createDataFrame(list(r), "k long, v long")
-    merge_by_key(spark, target, rows((1, 1), (2, 2)), resolve)
+    merge_by_key(spark, target, ["k"], rows((1, 1), (2, 2)), resolve)
     with pytest.raises(Exception):
-        merge_by_key(spark, target, rows((3, 3)), lambda r: resolve(r).withColumn("v", F.raise_error(F.lit("lost")).cast("long")))
-    state = merge_by_key(spark, target, rows((1, 5)), resolve)
+        merge_by_key(spark, target, ["k"], rows((3, 3)), lambda r: resolve(r).withColumn("v", F.raise_error(F.lit("lost")).cast("long")))
+    state = merge_by_key(spark, target, ["k"], rows((1, 5)), resolve)
     assert {(r.k, r.v) for r in state.collect()} == {(1, 5), (2, 2)}
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockflow import schemas
 from stockflow.operators.delivery import route_destinations
-from stockflow.operators.stock_history import stock_aging_value, stock_on
+from stockflow.operators.stock_history import closing_stock, stock_aging_value, stock_on, summary_from_history
 from stockflow.plans import ledger, picking, replenishment
 from stockflow.sources.tables import Tables, read_table
 
@@ -26,16 +26,43 @@ def rows(df):
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_closing_stock_is_the_same_in_parts_and_out_of_order(spark, request, tmp_path, folder):
     movement = Tables(spark, request.getfixturevalue(folder)).movement
-    whole = ledger.advance_closing_stock(spark, movement, str(tmp_path / "whole"))
-    late, first = movement.filter("movement_id % 3 = 0"), movement.filter("movement_id % 3 > 0")
-    for part in (first, late, first):
-        parts = ledger.advance_closing_stock(spark, part, str(tmp_path / "parts"))
-    assert rows(parts) == rows(whole)
-
-
-def test_a_daily_plan_from_closing_stock_equals_the_full_ledger_plan(spark, sf0001, tmp_path):
-    closing = ledger.dated_closing_stock_job(spark, sf0001, str(tmp_path / "stock"))
-    daily = replenishment.replenishment_plan_job(spark, sf0001, str(tmp_path / "a"), on_hand=stock_on(closing, "2024-04-20"))
+    whole = ledger.advance_stock_history(spark, movement, str(tmp_path / "whole"))
+    late, first = movement.filter("movement_id % 3 = 0"), movement.filter("movement_id % 3 > 0 AND month(move_date) != 2")
+    for part in (first, late, first, movement.filter("month(move_date) = 2")):
+        parts = ledger.advance_stock_history(spark, part, str(tmp_path / "parts"))
+    assert rows(closing_stock(parts)) == rows(closing_stock(whole))
+    for period in (("2024-02-10", "2024-03-20"), ("2023-01-01", "2024-01-15"), ("2024-03-01", "2024-07-01")):
+        full = ledger.stock_summary_job(spark, request.getfixturevalue(folder), *period)
+        assert rows(summary_from_history(parts, *period)) == rows(full)
+
+
+def test_a_late_posting_leaves_other_months_alone(spark, sf0001, tmp_path):
+    movement = Tables(spark, sf0001).movement
+    ledger.advance_stock_history(spark, movement, str(tmp_path))
+    files = lambda: {str(f.relative_to(tmp_path)) for name in ("days", "openings") for f in (tmp_path / name).rglob("*.parquet")}
+    before = files()
+    late = movement.filter("move_date = '2024-03-05'").limit(1).withColumn("movement_id", F.lit(-1).cast("long"))
+    ledger.advance_stock_history(spark, late, str(tmp_path))
+    changed = {f.split("/part-")[0] for f in before ^ files()}
+    assert changed == {"days/stock_month=2024-03-01", "openings/stock_month=2024-04-01"}
+
+
+def test_an_interrupted_advance_is_made_up_for(spark, sf0001, tmp_path, monkeypatch):
+    movement = Tables(spark, sf0001).movement
+    whole = ledger.advance_stock_history(spark, movement, str(tmp_path / "whole"))
+    part = movement.filter("month(move_date) = 3")
+    ledger.advance_stock_history(spark, movement.filter("month(move_date) != 3"), str(tmp_path / "parts"))
+    with monkeypatch.context() as broken:
+        broken.setattr(ledger, "replace_partitions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ledger.advance_stock_history(spark, part, str(tmp_path / "parts"))
+    history = ledger.advance_stock_history(spark, movement.filter("month(move_date) = 1"), str(tmp_path / "parts"))
+    assert rows(closing_stock(history)) == rows(closing_stock(whole))
+
+
+def test_a_daily_plan_from_stored_stock_equals_the_full_ledger_plan(spark, sf0001, tmp_path):
+    history = ledger.advance_stock_history(spark, Tables(spark, sf0001).movement, str(tmp_path / "stock"))
+    daily = replenishment.replenishment_plan_job(spark, sf0001, str(tmp_path / "a"), on_hand=stock_on(history, "2024-04-20"))
     assert rows(daily) == rows(replenishment.replenishment_plan_job(spark, sf0001, str(tmp_path / "b")))
 
 
@@ -114,3 +141,21 @@ def test_the_cost_split_covers_every_subtotal(spark, sf0001):
     report = ledger.filtered_cost_report(Tables(spark, sf0001))
     by_level = {r.level: r.amount for r in report.groupBy("level").agg(F.sum("closing_amount").alias("amount")).collect()}
     assert by_level["detail"] == by_level["subtotal"]
+
+
+def test_the_recalculated_sheet_equals_a_recalculated_plan(spark, sf0001, tmp_path):
+    sheet = replenishment.recalculated_plan_sheet_job(spark, sf0001, str(tmp_path / "a"))
+    found = sheet.collect()
+    assert any(r.edited for r in found) and not all(r.edited for r in found)
+    columns = replenishment.RECALC_COLUMNS
+    plan = replenishment.recalculate_plan_job(
+        spark, sf0001, str(tmp_path / "b"), today=replenishment.SHEET_TODAY, horizon_days=replenishment.SHEET_HORIZON)
+    assert rows(sheet.select(*columns)) == rows(plan.select(*columns))
+    before = spark.read.parquet(str(tmp_path / "a" / "sheet")).select(*[c for c in sheet.columns if c != "edited"])
+    same = sheet.filter("NOT edited").drop("edited")
+    assert same.exceptAll(before).isEmpty()
+    # A second run takes the stored sheet, so it needs the edits alone.
+    os.makedirs(tmp_path / "edits")
+    os.symlink(f"{sf0001}/plan_override.parquet", tmp_path / "edits" / "plan_override.parquet")
+    again = replenishment.recalculated_plan_sheet_job(spark, str(tmp_path / "edits"), str(tmp_path / "a"))
+    assert sorted(map(str, again.collect())) == sorted(map(str, found))

@@ -80,20 +80,3 @@ def test_batch_ingest_is_idempotent(spark, odd, tmp_path):
     quarantine = spark.read.parquet(f"{target}/quarantine")
     assert quarantine.count() > 0
     assert quarantine.groupBy("movement_id", "reject_reason").count().filter(F.col("count") > 1).count() == 0
-
-
-def test_newest_complete_version_is_read(spark, tmp_path):
-    from stockflow.sources.streams import read_version, write_version
-
-    table = str(tmp_path / "table")
-    schema = "k long, n long"
-    write_version(spark.createDataFrame([(1, 10)], schema), table, 1)
-    write_version(spark.createDataFrame([(1, 20)], schema), table, 3)
-    # A version folder without its _SUCCESS marker, as an interrupted write leaves it.
-    spark.createDataFrame([(1, 99)], schema).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/v=5")
-    assert not (tmp_path / "table" / "v=5" / "_SUCCESS").exists()
-    s = spark.createDataFrame([], schema).schema
-    assert _rows(read_version(spark, table, s)) == [(1, 20)]
-    assert _rows(read_version(spark, table, s, before=3)) == [(1, 10)]
-    assert read_version(spark, table, s, before=1) is None
