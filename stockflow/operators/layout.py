@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.session import shared_dir
+
 
 def number_lines(df: DataFrame, doc_keys: list[str], order_by: list, name: str = "seq") -> DataFrame:
     """Number each document's lines 1..n in the given total order."""
@@ -84,12 +86,31 @@ def bucketed_numbering(df: DataFrame, part_keys: list[str], bucket, order_by: li
 BUCKET_ROWS = 1 << 20
 
 
-def renumber_rows(report: DataFrame, org: str = "org_id", old: str = "row_no", name: str = "row_no") -> DataFrame:
-    """Gap-free 1..N over all rows, by numeric organisation id and then the old number.
+def number_by_range(rows: DataFrame, order_by: list[str], name: str, within: list[str] = ()) -> DataFrame:
+    """Number rows from 1 without gaps in ``order_by`` order, anew for each value of ``within``.
 
-    The old number is bucketed by range together with the organisation, so
-    the buckets follow the final order and the numbering is split over many
-    tasks even when one organisation dominates.
+    Spark samples the order and cuts it into ranges of about equal size, so
+    the work is even whatever the values are: sparse ids and one organisation
+    with most of the rows are spread over all tasks. The sorted rows are
+    stored once. A row's number is its place in its range plus the rows of
+    earlier ranges, which a table with one row per range gives.
     """
-    bucket = F.struct(F.col(org), F.floor(F.col(old) / BUCKET_ROWS).alias("b"))
-    return bucketed_numbering(report, [], bucket, [F.col(org), F.col(old)], name)
+    shared_dir(rows.sparkSession)
+    ordered = rows.orderBy(*within, *order_by).checkpoint(eager=True)
+    # The upper bits of this id name the range, the lower 33 count its rows from 0.
+    placed = ordered.withColumn("_id", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_id", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.col("_id").bitwiseAND((1 << 33) - 1) + F.col("_offset") + 1
+    numbered = placed.join(offsets, "_range").withColumn(name, place).drop("_id", "_range", "_offset")
+    if within:
+        first = numbered.groupBy(*within).agg(F.min(name).alias("_first"))
+        numbered = numbered.join(first, list(within)).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    return numbered
+
+
+def renumber_rows(report: DataFrame, org: str = "org_id", old: str = "row_no", name: str = "row_no") -> DataFrame:
+    """Gap-free 1..N over all rows, by numeric organisation id and then the old number."""
+    return number_by_range(report.withColumnRenamed(old, "_old"), [org, "_old"], "_new").withColumnRenamed("_old", old).withColumn(
+        name, F.col("_new")).drop("_new")

@@ -266,13 +266,9 @@ def ledger_scope_job(spark: SparkSession, source: str, end=END, item_from=ITEM_F
 def org_reports(tables: Tables, start=START, end=END) -> DataFrame:
     """Stand-in for separately produced reports: each organisation's summary numbered on its own.
 
-    ``old_row`` numbers each organisation's rows by (warehouse_id, item_id);
-    the numbering is split by warehouse, so a dominant organisation is still
-    numbered by many tasks.
+    ``old_row`` numbers each organisation's rows by (warehouse_id, item_id).
     """
-    rows = summary(tables, start, end)
-    order = [F.col("warehouse_id"), F.col("item_id")]
-    return layout.bucketed_numbering(rows, ["org_id"], F.col("warehouse_id"), order, "old_row")
+    return layout.number_by_range(summary(tables, start, end), ["warehouse_id", "item_id"], "old_row", ["org_id"])
 
 
 def union_org_reports_job(spark: SparkSession, source: str, start=START, end=END, reports: dict | None = None) -> DataFrame:

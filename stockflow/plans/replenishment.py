@@ -8,6 +8,7 @@ shared folder unless a target is given, and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,62 @@ def replenishment_plan_job(spark: SparkSession, source: str, target: str | None
     return publish_plan(spark, plan, target or run_dir(spark, "replenishment_plan"), as_of)
 
 
+# When a row of each plan input reached its table.
+ARRIVED = {"movement": "posted_at", "purchase_line": "revised_at", "item_policy": "updated_at"}
+
+
+def changed_plan_keys(tables: Tables, since: dict[str, str], plan: DataFrame) -> DataFrame:
+    """Plan keys with postings, purchase revisions or policy changes that arrived at or after the times ``since``.
+
+    A revised purchase line also names the keys of its earlier revisions. A
+    changed policy names the rows of ``plan`` with its item.
+    """
+    new = {
+        name: tables[name].filter(F.col(column) >= F.lit(dt.datetime.fromisoformat(since[name]))) if since[name] else tables[name]
+        for name, column in ARRIVED.items()
+    }
+    lines = tables.purchase_line.join(new["purchase_line"].select("line_id").distinct(), "line_id", "left_semi")
+    items = plan.join(new["item_policy"].select("item_id"), "item_id", "left_semi")
+    keys = [rows.select(*PLAN_KEY) for rows in (new["movement"], lines, items)]
+    return keys[0].unionByName(keys[1]).unionByName(keys[2]).distinct()
+
+
+def refresh_plan(spark: SparkSession, tables: Tables, target: str, as_of=AS_OF, today=None, horizon_days: int = HORIZON) -> DataFrame:
+    """Bring the plan stored for a date up to date; the first run of a date builds it in full.
+
+    Later runs compute only the keys of ``changed_plan_keys`` and rewrite only
+    the parts of the stored plan that hold them. Changes are told by the times
+    at which rows arrived, so deleted rows are not noticed. The times are
+    noted last: an interrupted run is made up for by the next one.
+    """
+    path = scope_path(target, {"as_of": as_date(as_of), "today": as_date(today or as_of), "horizon_days": horizon_days})
+    latest = {}
+    for name, column in ARRIVED.items():
+        time = tables[name].agg(F.max(column)).first()[0]
+        latest[name] = time and time.isoformat()
+    since = read_state(spark, f"{path}/arrived")
+    if since is None:
+        plan = build_plan(tables, as_of, today, horizon_days).select(*rp.PLAN_COLUMNS)
+        upsert(spark, f"{path}/plan", PLAN_KEY, plan)
+    else:
+        schema = T.StructType.fromJson(since["schema"])
+        shared_dir(spark)
+        keys = changed_plan_keys(tables, since, read_keyed(spark, f"{path}/plan", schema)).checkpoint(eager=True)
+        movement = tables.movement.join(keys, PLAN_KEY, "left_semi")
+        inputs = rp.plan_inputs(movement, tables.purchase_line, tables.item_policy, as_of, None, None)
+        new = rp.calculate_plan(inputs.join(keys, PLAN_KEY, "left_semi"), as_of, today, horizon_days).select(*rp.PLAN_COLUMNS)
+        # Keys that have left the plan come without values, and so leave the table.
+        plan = keys.join(new, PLAN_KEY, "left").select(*rp.PLAN_COLUMNS)
+        upsert(spark, f"{path}/plan", PLAN_KEY, plan, F.col("on_hand").isNotNull())
+    write_state(spark, f"{path}/arrived", latest | {"schema": json.loads(plan.schema.json())})
+    return read_keyed(spark, f"{path}/plan", plan.schema)
+
+
+def refreshed_plan_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The stored plan of the default date after taking in what has arrived in ``source``."""
+    return refresh_plan(spark, Tables(spark, source), target or run_dir(spark, "refreshed_plan"))
+
+
 def plan_snapshot_history_job(spark: SparkSession, source: str, target: str | None = None,
                               plan_dates=PLAN_DATES, horizon_days: int = HORIZON) -> DataFrame:
     """Store the plan of each date in ``plan_dates`` and compare consecutive stored plans per key.

@@ -425,3 +425,6 @@ FROM plan JOIN lists USING (org_id, warehouse_id, item_id) LEFT JOIN nxt USING (
 LEFT JOIN (SELECT item_id, item_code, item_name, unit_name FROM material) USING (item_id)
 LEFT JOIN (SELECT warehouse_id, warehouse_code FROM warehouse) USING (warehouse_id)
 """
+
+# A refreshed plan equals one that is built in full.
+REFRESHED_PLAN_SQL = REPLENISHMENT_PLAN_SQL

@@ -7,8 +7,12 @@ column pruning and filter push-down reach the Parquet scan.
 
 from __future__ import annotations
 
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockflow import schemas
 
@@ -17,10 +21,37 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+def stored_columns(spark: SparkSession, path: str) -> dict[str, T.DataType]:
+    """Names and types of the columns of a Parquet table, from the footer of its first file.
+
+    The footer is read where this is called. Asking Spark to infer a schema
+    would start a job for every table.
+    """
+    # Full class names: each package step of jvm.org.apache... would be a call of its own.
+    java, conf = partial(getattr, spark._jvm), spark._jsc.hadoopConfiguration()
+    found = java("org.apache.hadoop.fs.Path")(path)
+    fs = found.getFileSystem(conf)
+    if fs.getFileStatus(found).isDirectory():
+        files = [f.getPath() for f in fs.listStatus(found) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+        if not files:
+            raise ValueError(f"no data files in {path}")
+        found = min(files, key=lambda f: f.getName())
+    file = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(found, conf)
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    try:
+        message = reader.getFooter().getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    settings = spark._jsparkSession.sessionState().conf()
+    converter = java("org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+    types = converter(settings).convert(message)
+    return {f.name: f.dataType for f in T.StructType.fromJson(json.loads(types.json()))}
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema; missing columns and other types are an error."""
     path = table_path(source, name)
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    found = stored_columns(spark, path)
     wrong = [
         f"{f.name}: {found[f.name].simpleString() if f.name in found else 'missing'}, not {f.dataType.simpleString()}"
         for f in schemas.TABLES[name] if found.get(f.name) != f.dataType

@@ -159,3 +159,22 @@ def test_the_recalculated_sheet_equals_a_recalculated_plan(spark, sf0001, tmp_pa
     os.symlink(f"{sf0001}/plan_override.parquet", tmp_path / "edits" / "plan_override.parquet")
     again = replenishment.recalculated_plan_sheet_job(spark, str(tmp_path / "edits"), str(tmp_path / "a"))
     assert sorted(map(str, again.collect())) == sorted(map(str, found))
+
+
+def test_a_refreshed_plan_recomputes_only_changed_keys(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    last = {n: tables[n].agg(F.max(c)).first()[0] - dt.timedelta(hours=30) for n, c in replenishment.ARRIVED.items()}
+
+    class Earlier(dict):
+        """The tables as they were some time ago."""
+
+        __getattr__ = dict.__getitem__
+
+    earlier = Earlier({n: tables[n].filter(F.col(c) < last[n]) for n, c in replenishment.ARRIVED.items()})
+    first = replenishment.refresh_plan(spark, earlier, str(tmp_path), today="2024-04-20")
+    full = replenishment.build_plan(tables, "2024-04-20").select(*first.columns)
+    since = {n: t.isoformat() for n, t in last.items()}
+    assert 0 < replenishment.changed_plan_keys(tables, since, full).count() < full.count()
+    before = rows(first)
+    refreshed = replenishment.refresh_plan(spark, tables, str(tmp_path), today="2024-04-20")
+    assert rows(refreshed) == rows(full) != before

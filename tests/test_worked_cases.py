@@ -344,3 +344,16 @@ def test_stock_for_several_dates_in_one_pass_equals_each_snapshot(spark, odd):
         picked = together.filter(F.col("as_of") == F.lit(day).cast("date")).select(*rp.PLAN_KEY, "on_hand")
         assert one.count() > 0
         assert one.exceptAll(picked).count() == 0 and picked.exceptAll(one).count() == 0, day
+
+
+def test_sparse_ids_of_one_organisation_are_numbered_by_many_tasks(spark):
+    """Made-up rows: ids near the largest long, and one organisation with nearly all of them."""
+    ids = [(1, (i * 7919) % 2000 * 4_000_000_000_000_000 + i % 3) for i in range(2000)] + [(2, -5), (3, 1), (3, 0)]
+    rows = spark.createDataFrame(ids, "org_id long, id long").repartition(5)
+    numbered = layout.number_by_range(rows, ["id"], "n", ["org_id"])
+    expected = {}
+    for org in (1, 2, 3):
+        expected |= {(org, i): n for n, i in enumerate(sorted(i for o, i in ids if o == org), 1)}
+    assert {(r.org_id, r.id): r.n for r in numbered.collect()} == expected
+    again = layout.renumber_rows(numbered.withColumnRenamed("n", "row_no"), "org_id", "row_no").collect()
+    assert [(r.org_id, r.id) for r in sorted(again, key=lambda r: r.row_no)] == sorted(ids)
