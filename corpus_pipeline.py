@@ -1,15 +1,15 @@
 """Prepare a corpus for training: filter, remove near duplicates, decontaminate and pack.
 
 Each stage takes the documents that the one before it kept. ``run`` applies
-all of them; a scheduler can also run the ``STAGES`` one by one and store what
-each returns.
+all of them and stores what each returns; a scheduler can also run the
+``STAGES`` one by one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.llm.common import read, tokenizer_folder
+from stockflow.llm.common import read, stored, tokenizer_folder
 from stockflow.llm.decontamination import drop_contaminated
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.quality_rules import with_quality
@@ -53,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``."""
+    """Apply all stages to the documents of ``sf_dir``.
+
+    Each result is written below the shared folder and read back, so no stage
+    computes the earlier ones again.
+    """
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name}")
     return docs
