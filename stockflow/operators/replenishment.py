@@ -484,6 +484,31 @@ def apply_overrides(inputs: DataFrame, overrides: DataFrame | None) -> DataFrame
     return joined.drop(*[f"edit_{c}" for c in POLICY])
 
 
+def unusable_stock(movement: DataFrame, movement_place: DataFrame, as_of) -> DataFrame:
+    """Stock per plan key that can't be issued, being under inspection or blocked: ``unusable_qty``, above 0 only."""
+    rows = distinct_movements(movement.filter(F.col("move_date") <= date_lit(as_of)), [*PLAN_KEY, "direction", "qty"])
+    held = movement_place.filter(F.lower(F.trim("stock_status")).isin("inspection", "blocked")).select("movement_id").distinct()
+    totals = rows.join(held, "movement_id", "left_semi").groupBy(*PLAN_KEY).agg(F.sum(signed("qty")).cast(QTY_SUM).alias("unusable_qty"))
+    return totals.filter("unusable_qty > 0")
+
+
+def hidden_stockouts(plan: DataFrame, unusable: DataFrame, as_of, today=None, horizon_days: int = DEFAULT_HORIZON) -> DataFrame:
+    """Rows of a calculated plan whose stockout comes earlier once unusable stock doesn't count.
+
+    The plan is calculated again from the inputs that it holds, with less stock
+    on hand. ``order_date`` and ``order_qty`` are suggested for the earlier date.
+    """
+    stated = plan.join(unusable, PLAN_KEY).select(
+        *input_schema().names, F.col("on_hand").alias("stated_on_hand"), "unusable_qty", F.col("stockout_date").alias("stated_date")
+    )
+    usable = stated.withColumn("on_hand", (F.col("on_hand") - F.col("unusable_qty")).cast(QTY_SUM))
+    again = calculate_plan(usable, as_of, today, horizon_days).filter(~F.col("stockout_date").eqNullSafe(F.col("stated_date")))
+    return again.select(
+        *PLAN_KEY, F.col("stated_on_hand").alias("on_hand"), "unusable_qty", F.col("stated_date").alias("stockout_date"),
+        F.col("stockout_date").alias("usable_stockout_date"), "order_date", "order_qty",
+    )
+
+
 def recalculate_plan(
     inputs: DataFrame,
     as_of,

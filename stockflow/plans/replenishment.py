@@ -22,7 +22,7 @@ from stockflow.operators.clean import PLAN_KEY, current_purchase_lines
 from stockflow.session import run_dir, shared_dir
 from stockflow.sources.keyed import merge_by_key, read_keyed, read_state, upsert, write_state
 from stockflow.sources.store import path_exists, read_snapshot, scope_path, snapshot_schema, write_snapshot
-from stockflow.sources.tables import Tables
+from stockflow.sources.tables import Tables, table_path
 
 AS_OF = "2024-04-20"
 HORIZON = rp.DEFAULT_HORIZON
@@ -428,6 +428,14 @@ def recalculated_plan_sheet_job(spark: SparkSession, source: str, target: str |
     return new.join(marked, PLAN_KEY, "left").select(*new.columns, F.coalesce("edited", F.lit(False)).alias("edited"))
 
 
+def hidden_stockouts_job(spark: SparkSession, source: str, as_of=AS_OF, today=None, horizon_days: int = HORIZON) -> DataFrame:
+    """Plan rows that run short earlier than planned because stock under inspection or blocked was counted."""
+    tables = Tables(spark, source)
+    places = spark.read.schema("movement_id long, stock_status string").parquet(table_path(source, "movement_place"))
+    unusable = rp.unusable_stock(tables.movement, places, as_of)
+    return rp.hidden_stockouts(build_plan(tables, as_of, today, horizon_days), unusable, as_of, today, horizon_days)
+
+
 def surplus_before_purchase_job(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     return rp.surplus_before_purchase(build_plan(Tables(spark, source), as_of))
 

@@ -178,3 +178,24 @@ def test_a_refreshed_plan_recomputes_only_changed_keys(spark, sf0001, tmp_path):
     before = rows(first)
     refreshed = replenishment.refresh_plan(spark, tables, str(tmp_path), today="2024-04-20")
     assert rows(refreshed) == rows(full) != before
+
+
+def test_hidden_stockouts_equal_a_plan_without_unusable_stock(spark, sf0001):
+    """Both plans are built here from the ledger, the second with stock summed over usable postings in plain Python."""
+    tables, held = Tables(spark, sf0001), {}
+    status = {r.movement_id: (r.stock_status or "").strip().lower() for r in spark.read.parquet(f"{sf0001}/movement_place.parquet").collect()}
+    for r in tables.movement.filter("move_date <= '2024-04-20'").dropDuplicates(["movement_id"]).collect():
+        if status.get(r.movement_id) in ("inspection", "blocked"):
+            key = (r.org_id, r.warehouse_id, r.item_id)
+            held[key] = held.get(key, 0) + r.direction * r.qty
+    plan = replenishment.build_plan(tables)
+    stock = [(*k, r - max(held.get(tuple(k), 0), 0)) for *k, r in plan.select("org_id", "warehouse_id", "item_id", "on_hand").collect()]
+    usable = spark.createDataFrame(stock, "org_id long, warehouse_id long, item_id long, on_hand decimal(28,4)")
+    dates = lambda p: {(r.org_id, r.warehouse_id, r.item_id): (r.stockout_date, r.order_date, r.order_qty) for r in p.collect()}
+    before, after = dates(plan), dates(replenishment.build_plan(tables, on_hand=usable))
+    expected = {k: (before[k][0], *after[k], held[k]) for k in before if before[k][0] != after[k][0]}
+    found = replenishment.hidden_stockouts_job(spark, sf0001).collect()
+    assert expected and expected == {
+        (r.org_id, r.warehouse_id, r.item_id): (r.stockout_date, r.usable_stockout_date, r.order_date, r.order_qty, r.unusable_qty) for r in found
+    }
+    assert all(r.stockout_date is None or r.usable_stockout_date < r.stockout_date for r in found)
