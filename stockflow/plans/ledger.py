@@ -84,6 +84,7 @@ def stock_aging_job(spark: SparkSession, source: str, as_of=END) -> DataFrame:
 
 
 MONTH_ENDS = ("2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30")
+COSTED_MONTHS = ("2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01")
 POSTING_COLUMNS = ["movement_id", *PLAN_KEY, "move_date", "direction", "qty", "amount"]
 # Columns of the stored stock history.
 _KEY_DDL = "org_id long, warehouse_id long, item_id long"
@@ -102,6 +103,10 @@ def month_end_restatement_job(spark: SparkSession, source: str, month_ends=MONTH
     return sh.month_end_restatement(Tables(spark, source).movement, month_ends)
 
 
+def month_end_costing_job(spark: SparkSession, source: str, months=COSTED_MONTHS) -> DataFrame:
+    return sh.month_end_costing(Tables(spark, source).movement, months)
+
+
 def read_stock_history(spark: SparkSession, target: str) -> sh.StockHistory:
     """The history that ``advance_stock_history`` keeps at ``target``."""
     months = [as_date(m) for m in (read_state(spark, target) or {"months": []})["months"]]

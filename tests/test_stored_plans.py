@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from decimal import Decimal as D
+from decimal import ROUND_HALF_UP, Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -199,3 +199,28 @@ def test_hidden_stockouts_equal_a_plan_without_unusable_stock(spark, sf0001):
         (r.org_id, r.warehouse_id, r.item_id): (r.stockout_date, r.usable_stockout_date, r.order_date, r.order_qty, r.unusable_qty) for r in found
     }
     assert all(r.stockout_date is None or r.usable_stockout_date < r.stockout_date for r in found)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_month_end_costing_equals_a_ledger_kept_by_hand(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    postings = {}
+    for r in Tables(spark, folder).movement.filter("move_date <= '2024-04-30'").dropDuplicates(["movement_id"]).collect():
+        if r.kind.strip().lower() != "transfer" or r.peer_org_id != r.org_id:
+            postings.setdefault((r.org_id, r.item_id), []).append(r)
+    expected, cents = set(), lambda value: value.quantize(D("0.01"), ROUND_HALF_UP)
+    for key, rows_of_key in postings.items():
+        old = [r for r in rows_of_key if r.move_date.year < 2024]
+        qty, amount, cost = sum((r.direction * r.qty for r in old), D(0)), sum((r.direction * (r.amount or 0) for r in old), D(0)), D(0)
+        for month in range(1, 5):
+            here = [r for r in rows_of_key if (r.move_date.year, r.move_date.month) == (2024, month)]
+            received, issued = sum((r.qty for r in here if r.direction == 1), D(0)), sum((r.qty for r in here if r.direction == -1), D(0))
+            priced = [r for r in here if r.direction == 1 and r.amount is not None]
+            posted, size = sum((r.amount for r in priced), D(0)), sum((r.qty for r in priced), D(0))
+            if amount + posted > 0 and qty + size > 0:
+                cost = ((amount + posted) / (qty + size)).quantize(D("0.000001"), ROUND_HALF_UP)
+            into, out = posted + cents((received - size) * cost), cents(issued * cost)
+            opening, qty, amount = (qty, amount), qty + received - issued, amount + into - out
+            expected.add((*key, dt.date(2024, month, 1), *opening, received, into, cost, issued, out, qty, amount))
+    found = ledger.month_end_costing_job(spark, folder).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
