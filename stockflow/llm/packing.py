@@ -7,17 +7,17 @@ How pieces combine is decided on the histogram of their lengths alone, which
 has one entry per length whatever the size of the corpus. The configuration
 linear program (choose patterns of lengths that fit a sequence, cover every
 piece, use few sequences) is solved by multiplicative weights: each round
-prices the lengths, finds the best pattern by knapsack dynamic programming and
-lowers the price of what it covers. The solution is rounded down, a bounded
-rest of pieces is packed best fit, and pieces are then dealt to patterns by
-their number within their length, on the executors.
+prices the lengths, finds the best patterns by knapsack dynamic programming
+and lowers the price of what they cover. The solution is rounded by largest
+remainders and solved again for the rest; the last few pieces of each length
+are packed best fit. Pieces are then dealt to patterns by their number within
+their length, on the executors.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stockflow.llm.bins import Pattern, best_fit, place
 from stockflow.llm.common import frozen, number_within, read, tokenizer_folder
 
 # The split of text into pre-tokens that byte-level BPE vocabularies of this kind use.
@@ -106,8 +107,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     )
 
 
-def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> Counter:
-    """The most valuable multiset of ``sizes`` that fits ``capacity`` (unbounded knapsack)."""
+def best_patterns(prices: np.ndarray, sizes: np.ndarray, capacity: int, slack: float) -> list[tuple]:
+    """For each of ``sizes``, the most valuable multiset that holds it and fits ``capacity``.
+
+    One unbounded knapsack gives them all. Those worth less than 1 - ``slack``
+    of the best are left out.
+    """
     value, chosen = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     worth = prices[sizes]
     fitting = np.searchsorted(sizes, np.arange(capacity + 1), side="right")
@@ -118,20 +123,23 @@ def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> Counte
             best = totals.argmax()
             if totals[best] > value[room]:
                 value[room], chosen[room] = totals[best], sizes[best]
-    pattern, room = Counter(), capacity
-    while room:
-        pattern[int(chosen[room])] += 1
-        room -= max(1, int(chosen[room]))
-    del pattern[0]
-    return pattern
-
-
-def fractional_patterns(counts: np.ndarray, rounds: int, step: float) -> tuple[Counter, np.ndarray]:
-    """A fractional solution of the configuration linear program, by multiplicative weights.
-
-    Returns how many sequences follow each pattern and how many pieces of each
-    length that covers. A length starts at a price equal to itself, which is
-    the optimal dual if nothing is wasted, and gets cheaper as it is covered.
+    patterns = {}
+    for size in sizes[worth + value[capacity - sizes] >= (1 - slack) * value[capacity]][::-1].tolist():
+        pattern, room = Counter([size]), capacity - size
+        while room:
+            pattern[int(chosen[room])] += 1
+            room -= max(1, int(chosen[room]))
+        del pattern[0]
+        patterns[tuple(sorted(pattern.items(), reverse=True))] = None
+    return list(patterns)
+
+
+def fractional_patterns(counts: np.ndarray, rounds: int, step: float, slack: float, sharpness: float) -> Counter:
+    """How many sequences follow each pattern in a fractional solution of the configuration linear program.
+
+    A length starts at a price equal to itself, which is the optimal dual if
+    nothing is wasted, and gets cheaper as it is covered. A round covers at
+    most the share ``step`` of any length. No length is used beyond its pieces.
     """
     capacity = len(counts) - 1
     sizes = np.flatnonzero(counts)
@@ -139,70 +147,42 @@ def fractional_patterns(counts: np.ndarray, rounds: int, step: float) -> tuple[C
     for _ in range(rounds):
         share = covered[sizes] / counts[sizes]
         prices = np.zeros(capacity + 1)
-        prices[sizes] = sizes * np.exp(-step * (share - share.min()))
-        pattern = tuple(best_pattern(prices, sizes, capacity).items())
-        amount = step * min(counts[size] / n for size, n in pattern)
-        uses[pattern] += amount
-        for size, n in pattern:
-            covered[size] += n * amount
-    return uses, covered
+        prices[sizes] = sizes * np.exp(-sharpness * (share - share.min()))
+        free = step * counts
+        for pattern in best_patterns(prices, sizes, capacity, slack):
+            amount = min(free[size] / n for size, n in pattern)
+            if amount > 0:
+                uses[pattern] += amount
+                for size, n in pattern:
+                    free[size] -= n * amount
+                    covered[size] += n * amount
+    return Counter({p: amount / max(1, *(covered[size] / counts[size] for size, _ in p)) for p, amount in uses.items()})
 
 
-def best_fit(counts: np.ndarray) -> Counter:
-    """Best-fit decreasing for a bounded rest of pieces: patterns with how often each is used."""
-    capacity = len(counts) - 1
-    rooms: list[tuple[int, int]] = []
-    contents: list[list[int]] = []
-    for size in np.flatnonzero(counts)[::-1].tolist():
-        for _ in range(counts[size]):
-            at = bisect_left(rooms, (size, -1))
-            if at < len(rooms):
-                room, i = rooms.pop(at)
-            else:
-                room, i = capacity, len(contents)
-                contents.append([])
-            contents[i].append(size)
-            if room > size:
-                insort(rooms, (room - size, i))
-    return Counter(tuple(Counter(c).items()) for c in contents)
-
-
-def solve_patterns(counts: np.ndarray, rounds: int = 500, step: float = 0.3, rest: int = 100_000) -> list[tuple[tuple, int]]:
-    """Patterns, as (length, pieces) pairs, with the number of sequences that follow each.
+def solve_patterns(counts: np.ndarray, rounds: int = 20, step: float = 0.1, slack: float = 0.05,
+                   sharpness: float = 0.3) -> tuple[list[Pattern], int]:
+    """Patterns with the number of sequences that follow each, and how many pieces best fit had to place.
 
     ``counts[l]`` is the number of pieces of length ``l``, and the last index
-    is the capacity. The patterns hold exactly these pieces. The program is
-    solved again for what rounding down leaves, until at most ``rest`` pieces
-    remain for best fit, so the time hardly grows with the number of pieces.
+    is the capacity. The patterns hold exactly these pieces. A solution is
+    rounded down; then patterns get one more sequence in the order of their
+    remainders, while pieces last. The program is solved again for the pieces
+    left, until about two of each length remain or it places hardly any more.
     """
     left, chosen = counts.copy(), []
-    while left.any():
-        uses, covered = fractional_patterns(left, rounds, step)
-        whole = left.copy()
-        for pattern, amount in uses.items():
-            # Shared among patterns by coverage, no length is used beyond its pieces.
-            times = int(amount * min(1, *(whole[size] / covered[size] for size, _ in pattern)))
-            times = min([times, *(left[size] // n for size, n in pattern)])
+    while left.sum() > 2 * np.count_nonzero(left):
+        uses, before = fractional_patterns(left, rounds, step, slack, sharpness), left.sum()
+        more = sorted(uses, key=lambda p: -(uses[p] % 1))
+        for pattern, wanted in [*((p, int(amount)) for p, amount in uses.items()), *((p, 1) for p in more)]:
+            times = min([wanted, *(int(left[size]) // n for size, n in pattern)])
             if times:
-                chosen.append((pattern, int(times)))
+                chosen.append((pattern, times))
                 for size, n in pattern:
                     left[size] -= n * times
-        if left.sum() <= rest or left.sum() > 0.9 * whole.sum():
+        if left.sum() > 0.98 * before:
             break
-    return chosen + list(best_fit(left).items())
-
-
-def places(patterns: list[tuple[tuple, int]], capacity: int) -> dict[int, np.ndarray]:
-    """By length: rows of first piece number, pieces in a sequence, first sequence and offset."""
-    dealt, rows, sequence = Counter(), {size: [] for size in range(capacity + 1)}, 0
-    for pattern, times in patterns:
-        offset = 0
-        for size, n in pattern:
-            rows[size].append((dealt[size], n, sequence, offset))
-            dealt[size] += n * times
-            offset += n * size
-        sequence += times
-    return {size: np.array(r, np.int64) for size, r in rows.items() if r}
+    rest = [(size, int(left[size])) for size in np.flatnonzero(left)[::-1].tolist()]
+    return chosen + best_fit(rest, len(counts) - 1), int(left.sum())
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -217,22 +197,12 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, e
     counts = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most one row per length up to the capacity
         counts[row["length"]] = row["count"]
-    shared = documents.sparkSession.sparkContext.broadcast(places(solve_patterns(counts), capacity))
-
-    @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
-    def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
-        size, number = lengths.to_numpy(zero_copy_only=False), numbers.to_numpy(zero_copy_only=False)
-        sequence, offset = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
-        for s in np.unique(size):
-            at = np.flatnonzero(size == s)
-            table = shared.value[int(s)]
-            first, n, base, start = table[np.searchsorted(table[:, 0], number[at], side="right") - 1].T
-            sequence[at] = base + (number[at] - first) // n
-            offset[at] = start + (number[at] - first) % n * s
-        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
-
-    numbered = number_within(pieces, "length", "_number").withColumn("_place", place("length", "_number"))
-    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "_place.sequence_id", "_place.offset")
+    patterns, _ = solve_patterns(counts)
+    numbered = number_within(pieces, "length", "_number")
+    placed = numbered.withColumn("_place", place(documents.sparkSession, patterns, "length", "_number"))
+    return placed.select(
+        "doc_id", "piece", "start", "length", "ids_crc32", F.col("_place.bin").alias("sequence_id"), "_place.offset"
+    )
 
 
 def training_sequences(documents: DataFrame, packed: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:

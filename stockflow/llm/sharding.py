@@ -1,63 +1,63 @@
-"""Shards of near-equal size from indivisible groups of equal texts.
+"""Shards of near-equal size, or of a fixed capacity, from indivisible groups of equal texts.
 
 Groups are packed best-fit decreasing: sorted by size, each enters the shard
 with the least room that still holds it. The shards are kept in order of their
-room, so the right one is found by binary search. The capacity is the smallest
-for which the wanted number of shards suffices.
+room, so the right one is found by binary search. For a wanted number of
+shards, the capacity is the smallest found for which that number suffices.
 
-Only large groups are packed one by one, and a size bound limits their number.
-All others are gathered by hash into a fixed number of units first, so the
-packing handles a few thousand items however many documents there are.
+The packing reads how many groups there are of each size. Groups of different
+sizes are few beside the corpus: n sizes take at least n * n / 2 bytes of text.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.bins import Pattern, best_fit, place
 from stockflow.llm.common import frozen, number_within, read
 
-UNITS = 4096
+# A group with more than this share of all rows is joined by a broadcast; there are fewer of them than its inverse.
+HOT_SHARE = 1 / 4096
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
-    """The shard of each item; ``sizes`` are in falling order and none exceeds ``capacity``."""
-    rooms: list[tuple[int, int]] = []
-    shards, opened = [], 0
-    for size in sizes:
-        at = bisect_left(rooms, (size, -1))
-        if at < len(rooms):
-            room, shard = rooms.pop(at)
-        else:
-            room, shard, opened = capacity, opened, opened + 1
-        insort(rooms, (room - size, shard))
-        shards.append(shard)
-    return shards
+def fixed_capacity(groups: list[tuple[int, int]], capacity: int) -> list[Pattern]:
+    """Few shards of at most ``capacity`` for (size, count) pairs in falling order; a larger group is a shard of its own."""
+    alone = [(((size, 1),), count) for size, count in groups if size > capacity]
+    return alone + best_fit(groups[len(alone):], capacity)
 
 
-def near_equal(sizes: list[int], count: int) -> list[int]:
-    """The shard (0 to ``count`` - 1) of each item of ``sizes``, which are in falling order.
+def near_equal(groups: list[tuple[int, int]], count: int) -> list[Pattern]:
+    """At most ``count`` shards for (size, count) pairs in falling order.
 
-    An item larger than a fair share of what is left gets a shard of its own.
+    A group larger than a fair share of what is left gets a shard of its own.
     """
-    alone = 0
-    while alone < min(count - 1, len(sizes)) and sizes[alone] * (count - alone) >= sum(sizes[alone:]):
-        alone += 1
-    rest, left = sizes[alone:], count - alone
-    low, high = max([-(-sum(rest) // left), *rest[:1]]), sum(rest) + 1
+    rest, left, alone = list(groups), count, []
+    total = sum(size * n for size, n in rest)
+    while rest and left > 1 and rest[0][0] * left >= total:
+        size, n = rest.pop(0)
+        alone.append((((size, 1),), 1))
+        rest[:0] = [(size, n - 1)] if n > 1 else []
+        total, left = total - size, left - 1
+    if not rest:
+        return alone
+    # With room for one more group than a fair share, a further shard is never opened.
+    low = max(-(-total // left), rest[0][0])
+    high = low + rest[0][0]
     while low < high:
         middle = (low + high) // 2
-        if max(best_fit_decreasing(rest, middle), default=0) < left:
+        if sum(times for _, times in best_fit(rest, middle)) <= left:
             high = middle
         else:
             low = middle + 1
-    return [*range(alone), *(alone + s for s in best_fit_decreasing(rest, low))]
+    return alone + best_fit(rest, high)
+
 
+def shard_documents(documents: DataFrame, count: int = 8, capacity: int | None = None) -> DataFrame:
+    """Put each document into one of ``count`` shards of near-equal bytes; equal texts stay together.
 
-def shard_documents(documents: DataFrame, count: int = 8) -> DataFrame:
-    """Put each document into one of ``count`` shards; equal texts stay together.
+    With a ``capacity`` in bytes, there are as many shards as best fit needs
+    instead, and only a group of equal texts above it exceeds it.
 
     Returns ``doc_id``, ``size`` (bytes of the text and one more), the text's
     ``text_crc32`` and ``text_hash``, ``shard`` and ``slot``, its place there
@@ -69,24 +69,16 @@ def shard_documents(documents: DataFrame, count: int = 8) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
     ))
     group = ["text_hash", "text_crc32"]
-    groups = rows.groupBy(*group).agg(F.sum("size").alias("bytes"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    # At most UNITS groups can be this large.
-    is_large = F.col("bytes") * UNITS > total
-    large = groups.filter(is_large).collect()
-    unit = F.pmod("text_hash", F.lit(UNITS))
-    small = groups.filter(~is_large).groupBy(unit.alias("unit")).agg(F.sum("bytes").alias("bytes")).collect()
-    items = sorted([*large, *small], key=lambda r: (-r["bytes"], tuple(r)))
-    placed = list(zip(items, near_equal([r["bytes"] for r in items], count)))
-    spark = documents.sparkSession
-    of_group = spark.createDataFrame(
-        [(r["text_hash"], r["text_crc32"], s) for r, s in placed if "unit" not in r], "text_hash long, text_crc32 long, own int"
-    )
-    of_unit = spark.createDataFrame([(r["unit"], s) for r, s in placed if "unit" in r], "unit long, shared int")
-    sharded = (
-        rows.withColumn("unit", unit).join(F.broadcast(of_group), group, "left").join(F.broadcast(of_unit), "unit", "left")
-        .select("doc_id", "size", *reversed(group), F.coalesce("own", "shared").alias("shard"))
-    )
+    groups = frozen(rows.groupBy(*group).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")))
+    sizes = sorted(map(tuple, groups.groupBy("bytes").count().collect()), reverse=True)
+    patterns = fixed_capacity(sizes, capacity) if capacity else near_equal(sizes, count)
+    numbered = number_within(groups, "bytes", "_number")
+    home = place(documents.sparkSession, patterns, "bytes", "_number")["bin"].cast("int")
+    homes = frozen(numbered.select(*group, "rows", home.alias("shard")))
+    is_hot = F.col("rows") > HOT_SHARE * (groups.agg(F.sum("rows")).first()[0] or 0)
+    hot = rows.join(F.broadcast(homes.filter(is_hot).drop("rows")), group, "left")
+    others = hot.filter("shard is null").drop("shard").join(homes.filter(~is_hot).drop("rows"), group)
+    sharded = hot.filter("shard is not null").unionByName(others).select("doc_id", "size", *reversed(group), "shard")
     return number_within(frozen(sharded), "shard", "slot")
 
 
