@@ -191,6 +191,42 @@ def _by_unit(a: Column, b: Column) -> Column:
             .when(x < y, -1).when(x > y, 1).otherwise(0))
 
 
+def corrected_pick_lines(shop_order: DataFrame, shop_order_change: DataFrame, route_header: DataFrame,
+                         route_stop: DataFrame) -> DataFrame:
+    """Every pick line as published and as it stands after the shops' later changes.
+
+    An order line counts with its highest approved revision, or its own
+    quantity if there is none. Pick lists are published when the delivery date
+    begins: ``published_qty`` knows the lines and changes entered before then,
+    ``corrected_qty`` all of them. ``changed_lines`` counts the order lines
+    whose two quantities differ. Revisions meet their order line in the one
+    shuffle that also reduces them, whatever their order of arrival.
+    """
+    orders = approved_demand(shop_order, ["org_id", "shop_id", "item_id", "unit_id", "delivery_date", "qty", "entered_at"])
+    approved = F.col("doc_status") == "C"
+    changes = shop_order_change.filter(approved).select("order_line_id", "revision", F.col("qty").alias("new_qty"), "changed_at")
+    in_time = F.col("changed_at") < F.col("delivery_date")
+    lines = orders.join(changes, "order_line_id", "left").groupBy(*orders.columns).agg(
+        F.max_by("new_qty", "revision").alias("latest"),
+        F.max_by(F.when(in_time, F.col("new_qty")), F.when(in_time, F.col("revision"))).alias("early"),
+    )
+    known = F.col("entered_at") < F.col("delivery_date")
+    lines = lines.withColumn("published", F.when(known, F.coalesce("early", "qty")).otherwise(0).cast(QTY_SUM))
+    lines = lines.withColumn("corrected", F.coalesce("latest", "qty").cast(QTY_SUM))
+    stops = shop_stops(route_header, route_stop).select("shop_id", "route_no")
+    return lines.join(stops, "shop_id").groupBy("org_id", "delivery_date", "route_no", "item_id", "unit_id").agg(
+        F.sum("published").cast(QTY_SUM).alias("published_qty"),
+        F.sum("corrected").cast(QTY_SUM).alias("corrected_qty"),
+        F.count_if(F.col("published") != F.col("corrected")).alias("changed_lines"),
+    )
+
+
+def pick_list_corrections(lines: DataFrame) -> DataFrame:
+    """The pick lines whose quantity changed after publication, with what to do: add, drop or change."""
+    action = F.when(F.col("published_qty") == 0, "add").when(F.col("corrected_qty") == 0, "drop").otherwise("change")
+    return lines.filter(F.col("published_qty") != F.col("corrected_qty")).withColumn("action", action)
+
+
 def pick_stock_check(routed: DataFrame, material: DataFrame, movement: DataFrame) -> DataFrame:
     """Whether the organisation's stock before each delivery date covers the demand of that date.
 

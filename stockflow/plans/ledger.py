@@ -16,6 +16,7 @@ from stockflow.operators import layout
 from stockflow.operators import ledger as lg
 from stockflow.operators import stock_history as sh
 from stockflow.operators.clean import PLAN_KEY
+from stockflow.operators.recall import recall_trace
 from stockflow.plans.ingest import insert_new
 from stockflow.session import run_dir, shared_dir
 from stockflow.sources.keyed import read_state, write_state
@@ -324,3 +325,8 @@ def consolidated_stock_summary_job(spark: SparkSession, source: str, target: str
     stored = read_snapshot(spark, target, snapshot_schema(report, {"start": T.DateType(), "end": T.DateType()}))
     stored = stored.filter((F.col("start") == date_lit(start)) & (F.col("end") == date_lit(end)))
     return stored.select(*report.columns)
+
+
+def recall_trace_job(spark: SparkSession, source: str, receipt_date="2024-03-01") -> DataFrame:
+    """Where the goods received on one day can be by now."""
+    return recall_trace(Tables(spark, source).movement, receipt_date)

@@ -366,3 +366,22 @@ SELECT row_number() OVER (ORDER BY org_id, month, group_code, level, warehouse_i
        ra AS received_amount, ia AS issued_amount, CAST(oa + ra - ia AS DECIMAL(38,2)) AS closing_amount
 FROM u
 """
+
+RECALL_TRACE_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT movement_id, item_id, warehouse_id, peer_warehouse_id AS peer, move_date, lower(trim(kind)) AS kind, direction, qty
+  FROM movement
+),
+reach AS (
+  SELECT item_id, warehouse_id, move_date AS reached_on FROM m
+  WHERE kind = 'receipt' AND direction = 1 AND qty > 0 AND move_date = DATE '2024-03-01'
+  UNION
+  SELECT r.item_id, m.peer, m.move_date FROM reach r JOIN m USING (item_id, warehouse_id)
+  WHERE m.kind = 'transfer' AND m.direction = -1 AND m.qty > 0 AND m.peer IS NOT NULL AND m.move_date >= r.reached_on
+),
+first_day AS (SELECT item_id, warehouse_id, min(reached_on) AS reached_on FROM reach GROUP BY ALL)
+SELECT f.item_id, f.warehouse_id, f.reached_on,
+  CAST(coalesce(sum(m.qty) FILTER (m.kind = 'issue' AND m.direction = -1 AND m.move_date >= f.reached_on), 0) AS DECIMAL(38,4)) AS issued_qty,
+  CAST(coalesce(sum(m.direction * m.qty), 0) AS DECIMAL(38,4)) AS on_hand
+FROM first_day f LEFT JOIN m USING (item_id, warehouse_id) GROUP BY ALL
+"""

@@ -17,6 +17,7 @@ from stockflow.functions.columns import as_date, date_lit
 from stockflow.operators import layout
 from stockflow.operators import picking as pk
 from stockflow.session import run_dir, shared_dir
+from stockflow.sources.keyed import read_keyed, read_state, upsert
 from stockflow.sources.store import read_snapshot, snapshot_schema, write_snapshot
 from stockflow.sources.tables import Tables
 
@@ -126,6 +127,24 @@ def publish_documents(spark: SparkSession, lines: DataFrame, doc_type: str, doc_
     return stored.select(*docs.columns)
 
 
+def store_route_documents(spark: SparkSession, lines: DataFrame, scope: DataFrame, material: DataFrame, path: str) -> None:
+    """Store the route documents of ``lines`` in place of those that ``scope`` names by ``ROUTE_DOC``.
+
+    A document of ``scope`` without lines is withdrawn. All other stored
+    documents stay as they are.
+    """
+    docs = fold_documents(_numbered(lines, ROUTE_DOC, material), ROUTE_DOC)
+    # Keeps the named documents that have no lines, as rows without a number.
+    changes = scope.select(*ROUTE_DOC).distinct().join(docs, ROUTE_DOC, "left").select(*docs.columns)
+    upsert(spark, path, ROUTE_DOC, changes, F.col("row_no").isNotNull())
+
+
+def stored_route_documents(spark: SparkSession, path: str, material: DataFrame) -> DataFrame | None:
+    """The route documents that ``store_route_documents`` keeps at ``path``, or None before the first are stored."""
+    empty = spark.createDataFrame([], "org_id long, delivery_date date, route_no int, item_id long, unit_id long, qty decimal(28,4)")
+    return read_keyed(spark, path, fold_documents(_numbered(empty, ROUTE_DOC, material), ROUTE_DOC).schema)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -166,6 +185,30 @@ def pick_stock_check_job(spark: SparkSession, source: str) -> DataFrame:
     return pk.pick_stock_check(routed(t), t.material, t.movement)
 
 
+def pick_list_corrections_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Correct the published route documents after late order changes; return the pick lines that changed.
+
+    Without documents at ``target`` yet, those known when each delivery date
+    began are published there first. Then only the documents of routes with a
+    change are built anew and replaced.
+    """
+    t = Tables(spark, source)
+    target = target or run_dir(spark, "pick_list_corrections")
+    shared_dir(spark)
+    lines = pk.corrected_pick_lines(t.shop_order, t.shop_order_change, t.route_header, t.route_stop).checkpoint(eager=True)
+
+    def listed(qty: str) -> DataFrame:
+        return lines.filter(F.col(qty) > 0).select(*ROUTE_DOC, "item_id", "unit_id", F.col(qty).alias("qty"))
+
+    if read_state(spark, target) is None:
+        published = listed("published_qty")
+        store_route_documents(spark, published, published, t.material, target)
+    corrections = pk.pick_list_corrections(lines)
+    changed = corrections.select(*ROUTE_DOC).distinct()
+    store_route_documents(spark, listed("corrected_qty").join(changed, ROUTE_DOC, "left_semi"), changed, t.material, target)
+    return corrections
+
+
 def delivery_scope_job(spark: SparkSession, source: str, delivery_date=DELIVERY_DATE, org_id=None, route_no=None,
                        batch_no=None) -> DataFrame:
     scoped = pk.delivery_scope(routed(Tables(spark, source), delivery_date, org_id), delivery_date, org_id,

@@ -164,3 +164,24 @@ SELECT org_id, delivery_date, item_id, CAST(demand_qty AS DECIMAL(28,4)) AS dema
        CAST(greatest(demand_qty - greatest(on_hand, 0), 0) AS DECIMAL(28,4)) AS short_qty
 FROM s
 """
+
+PICK_LIST_CORRECTIONS_SQL = ROUTED + """,
+revised AS (SELECT DISTINCT c.order_line_id, c.revision, c.qty, c.changed_at < o.delivery_date AS early
+            FROM shop_order_change c JOIN shop_order o USING (order_line_id) WHERE c.doc_status = 'C'),
+latest AS (SELECT order_line_id, qty FROM revised QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY revision DESC) = 1),
+early AS (SELECT order_line_id, qty FROM revised WHERE early
+          QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY revision DESC) = 1),
+late AS (SELECT DISTINCT order_line_id FROM shop_order WHERE entered_at >= delivery_date),
+lines AS (
+  SELECT r.*, CASE WHEN late.order_line_id IS NOT NULL THEN 0 ELSE coalesce(early.qty, r.qty) END AS published,
+    coalesce(latest.qty, r.qty) AS corrected
+  FROM routed r LEFT JOIN latest USING (order_line_id) LEFT JOIN early USING (order_line_id) LEFT JOIN late USING (order_line_id)
+),
+totals AS (
+  SELECT org_id, delivery_date, route_no, item_id, unit_id, CAST(sum(published) AS DECIMAL(28,4)) AS published_qty,
+    CAST(sum(corrected) AS DECIMAL(28,4)) AS corrected_qty, count(*) FILTER (published <> corrected) AS changed_lines
+  FROM lines GROUP BY ALL
+)
+SELECT *, CASE WHEN published_qty = 0 THEN 'add' WHEN corrected_qty = 0 THEN 'drop' ELSE 'change' END AS action
+FROM totals WHERE published_qty <> corrected_qty
+"""

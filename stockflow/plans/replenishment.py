@@ -19,6 +19,7 @@ from stockflow.functions.columns import as_date, date_lit
 from stockflow.operators import layout
 from stockflow.operators import replenishment as rp
 from stockflow.operators.clean import PLAN_KEY, current_purchase_lines
+from stockflow.operators.forecast import demand_forecast
 from stockflow.session import run_dir, shared_dir
 from stockflow.sources.keyed import merge_by_key, read_keyed, read_state, upsert, write_state
 from stockflow.sources.store import path_exists, read_snapshot, scope_path, snapshot_schema, write_snapshot
@@ -489,3 +490,8 @@ def exclude_destinations_job(spark: SparkSession, source: str, codes=EXCLUDED_DE
     """Postings without the transfer documents whose receiving warehouse has a listed code."""
     tables = Tables(spark, source)
     return rp.exclude_destinations(tables.movement, tables.warehouse, codes)
+
+
+def demand_forecast_job(spark: SparkSession, source: str, since="2024-01-01", as_of="2024-04-20") -> DataFrame:
+    """Outbound to expect on each of the next ten days, per plan row."""
+    return demand_forecast(Tables(spark, source).movement, since, as_of)

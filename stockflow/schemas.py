@@ -139,6 +139,14 @@ SHOP_ORDER = _struct(
     ("entered_at", T.TimestampNTZType()),
 )
 
+SHOP_ORDER_CHANGE = _struct(
+    ("order_line_id", T.LongType()),
+    ("revision", T.IntegerType()),
+    ("qty", QTY),
+    ("doc_status", T.StringType()),
+    ("changed_at", T.TimestampNTZType()),
+)
+
 ITEM_SLOT = _struct(
     ("slot_id", T.LongType()),
     ("doc_id", T.LongType()),
@@ -173,6 +181,7 @@ TABLES: dict[str, T.StructType] = {
     "route_stop": ROUTE_STOP,
     "route_stop_added": ROUTE_STOP_ADDED,
     "shop_order": SHOP_ORDER,
+    "shop_order_change": SHOP_ORDER_CHANGE,
     "item_slot": ITEM_SLOT,
     "plan_override": PLAN_OVERRIDE,
 }
