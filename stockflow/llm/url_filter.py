@@ -22,18 +22,23 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 
 # Labelled URLs to start from: names typical of spam and of ordinary sites, invented for training.
 BLOCKED_NAMES = """
-casino-royal online-casino casino-win live-casino slots-online mega-slots poker-stars poker-room free-bets best-bets
-sports-betting betting-tips bet-win lottery-win jackpot-city roulette-pro cheap-pills diet-pills pills-online
-buy-viagra cheap-meds online-pharmacy pharmacy-discount payday-loans fast-loans easy-credit replica-watches
-cheap-watches free-porn porn-tube xxx-videos adult-cams hot-singles escort-girls crack-download warez-keygen
-free-followers crypto-profit earn-money-fast get-rich-quick
+casino-royal online-casino live-casino grand-casino slots-online mega-slots poker-room video-poker best-bets bets-today
+sports-betting betting-tips bet-bonus lottery-win win-prizes jackpot-city roulette-pro diet-pills pills-online
+buy-viagra cheap-meds cheap-loans online-pharmacy pharmacy-discount payday-loans fast-loans easy-credit replica-watches
+cheap-watches free-porn porn-tube xxx-videos adult-cams hot-singles escort-girls crack-download warez-keygen free-spins
+free-followers crypto-profit earn-money-fast get-rich-quick banner-ads ads-server popup-ads ads-network click-tracker
+pixel-track track-clicks link-farm content-farm click-farm spam-links mail-spam spam-blast malware-drop phishing-login
 """.split()
 ALLOWED_NAMES = """
 daily-news city-library weather travel-notes garden-club history-museum science-journal recipes football-league
 open-source-docs music-school physics-forum health-center university local-council book-reviews photography
-math-lessons bird-watching language-course railway-fans poetry theatre software-blog data-report energy-research
+math-lessons bird-watching farm-shop organic-farm railway-track running-track race-track loads-of-maps free-library language-course railway-fans poetry theatre software-blog data-report energy-research
 the-other-side thunder another-thing nation-and-region this-that theory thinking anderson hering nothing within
 thinner something center planet student parent together weather-station northern thursday authentic wealth
+old-houses village-stories city-archives natural-sciences stone-bridges local-voices churches theses clothes themes
+mothers brothers world-maps film-reviews car-repair bike-routes school-news town-hall art-gallery chess-club tea-house
+family-history wood-craft home-garden river-walks mountain-huts choir-practice food-market night-sky sea-birds
+web-design game-design data-science public-transport city-council medical-journal credit-union sports-club
 """.split()
 
 
