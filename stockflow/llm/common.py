@@ -39,10 +39,15 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once as Parquet to a fresh shared folder, so later steps read only the columns they need."""
+def stored(df: DataFrame, job: str, rows_at_once: int | None = None) -> DataFrame:
+    """``df`` written once as Parquet to a fresh shared folder, so later steps read only the columns they need.
+
+    A reader unpacks thousands of rows of a row group at once. Where a row
+    takes a megabyte, ``rows_at_once`` keeps the row groups small.
+    """
     folder = run_dir(df.sparkSession, job)
-    df.write.parquet(folder)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -23,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ from stockflow.llm.packing import encoding
 
 # Bytes of text whose matrices are multiplied at once, and bytes of text in a block.
 SLAB, BLOCK = 1 << 20, 1 << 20
+# Blocks that a task unpacks at once when it reads them back.
+BLOCKS_READ = 8
 
 
 class Csr(NamedTuple):
@@ -261,40 +264,33 @@ def align_tokens(documents: DataFrame, vocabulary_file: str, piece_file: str) ->
     keep byte for byte, has zeros and an empty digest. Repeated rows count as
     documents of their own.
     """
-    blocks = stored(token_blocks(documents, vocabulary_file, piece_file), "token-alignment")
+    blocks = stored(token_blocks(documents, vocabulary_file, piece_file), "token-alignment", rows_at_once=BLOCKS_READ)
     held = blocks.select(F.explode(F.arrays_zip("pairs", "holders")).alias("p"))
     counts = held.groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.holders").alias("n"))
     top = F.max("n").over(Window.partitionBy(F.shiftright("pair", 32)))
     counts = counts.select("pair", "n", (F.col("n") == top).alias("best"))
     places = blocks.select("block", F.posexplode("pairs").alias("place", "pair"))
-    given = places.join(counts, "pair").groupBy("block").agg(F.collect_list(F.struct("place", "n", "best")).alias("counts"))
-
-    @F.arrow_udf("array<struct<n_best: long, count_sum: long>>")
-    def summed(links: pa.Array, n_links: pa.Array, counts: pa.Array) -> pa.Array:
-        rows = []
-        for link, sizes, count in zip(links, n_links, counts):
-            sizes = sizes.values.to_numpy(zero_copy_only=False)
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            totals = [np.zeros(len(sizes), np.int64)] * 2
-            if len(text):
-                place = count.values.field("place").to_numpy()
-                link = link.values.to_numpy()
-                for i, name in enumerate(("best", "n")):
-                    value = np.empty(len(place), np.int64)
-                    value[place] = count.values.field(name).to_numpy(zero_copy_only=False)
-                    # Whole numbers stay exact in running sums; weighted bin counts are floats.
-                    running = np.append(0, np.cumsum(value[link]))
-                    ends = np.cumsum(sizes)
-                    totals[i] = running[ends] - running[ends - sizes]
-            rows.append(pa.StructArray.from_arrays([pa.array(t) for t in totals], ["n_best", "count_sum"]))
-        bounds = np.append(0, np.cumsum([len(r) for r in rows]))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.concat_arrays(rows))
-
-    per_text = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_group_links", "groups_sha256"]
-    full = blocks.select("block", "links", *per_text).join(given, "block", "left")
-    full = full.select(*per_text, summed("links", "n_links", "counts").alias("sums"))
-    rows = full.select(F.explode(F.arrays_zip(*per_text, "sums")).alias("r"))
-    return rows.select(*[f"r.{c}" for c in per_text[:5]], "r.sums.n_best", "r.sums.count_sum", "r.groups_sha256", "r.n_group_links")
+    given = places.join(counts, "pair").select(F.col("block").alias("given_to"), "place", "n", "best")
+    per_text = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_group_links"]
+
+    def summed(block: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = {c: pc.list_flatten(block[c]) for c in per_text}
+        links, place, sizes = pc.list_flatten(block["links"]).to_numpy(), counts["place"].to_numpy(), texts["n_links"].to_numpy()
+        ends = np.cumsum(sizes)
+        for name, source in (("n_best", "best"), ("count_sum", "n")):
+            value = np.empty(len(place), np.int64)
+            value[place] = counts[source].to_numpy()
+            # Whole numbers stay exact in running sums; weighted bin counts are floats.
+            running = np.append(0, np.cumsum(value[links]))
+            texts[name] = running[ends] - running[ends - sizes]
+        return pa.table({c: texts[c] for c in names})
+
+    names = [*per_text[:5], "n_best", "count_sum", *per_text[5:]]
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    schema = ", ".join(f"{c} {({'doc_id': kind, 'groups_sha256': 'string'}).get(c, 'long')}" for c in names)
+    # Grouping hands one block at a time to Python, however many a task has.
+    full = blocks.select("block", "links", *per_text).groupBy("block").cogroup(given.groupBy("given_to"))
+    return full.applyInArrow(summed, schema)
 
 
 def token_links(documents: DataFrame, vocabulary_file: str, piece_file: str, shared_groups: bool = False) -> DataFrame:

@@ -7,12 +7,14 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from stockflow.llm import mixing, token_alignment
+from stockflow.llm.common import stored
 from stockflow.llm.packing import byte_characters
 from stockflow.llm.prefix_trie import prefix_trie
 
@@ -49,6 +51,13 @@ def token_spans(text: str | None, a: Tokenizer, b: SentencePieceProcessor) -> li
     return out
 
 
+def test_large_rows_are_read_back_a_few_at_a_time(spark):
+    rows = stored(spark.range(100).coalesce(1), "large-rows", rows_at_once=8)
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in rows.inputFiles()]
+    assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 8
+    assert rows.count() == 100
+
+
 def test_token_alignment_matches_spans(spark, files):
     a, b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
     a.encode_special_tokens = True
