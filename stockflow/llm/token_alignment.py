@@ -94,10 +94,31 @@ def overlap_links(ends_a: np.ndarray, ends_b: np.ndarray, shared: np.ndarray) ->
         start = stop
 
 
-def group_links(groups_a: np.ndarray, groups_b: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of tokens in one group, given the group of each token."""
-    a, b = (Csr(counting(len(g) + 1), g) for g in (groups_a, groups_b))
-    return product(a, transposed(b, count))[:2]
+def group_links(groups_a: np.ndarray, groups_b: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of tokens in one group, given the group of each token. Rows of the product are made some at a time."""
+    right = transposed(Csr(counting(len(groups_b) + 1), groups_b), count)
+    ends, start = np.cumsum(np.diff(right.starts)[groups_a]), 0
+    while start < len(groups_a):
+        stop = max(start + 1, np.searchsorted(ends, (ends[start - 1] if start else 0) + SLAB, side="right"))
+        a, b, _ = product(Csr(counting(stop - start + 1), groups_a[start:stop]), right)
+        yield a + start, b
+        start = stop
+
+
+def links_in_groups(groups_a: np.ndarray, groups_b: np.ndarray, count: int) -> np.ndarray:
+    """For each token of A, its pairs with tokens of B in the same group.
+
+    They are the entries of its row in the product. A group with more than
+    ``SLAB`` pairs, as in a long run of one letter, is a block of ones whose
+    sides give its entries, so it isn't written out.
+    """
+    size_a, size_b = (np.bincount(g, minlength=count) for g in (groups_a, groups_b))
+    large = size_a * size_b > SLAB
+    found = np.where(large, size_b, 0)[groups_a]
+    rows = np.flatnonzero(~large[groups_a])
+    for a, _ in group_links(groups_a[rows], groups_b[~large[groups_b]], count):
+        found[rows[a[0]:a[-1] + 1]] += np.bincount(a - a[0])
+    return found
 
 
 class Tokens(NamedTuple):
@@ -216,7 +237,7 @@ def token_blocks(documents: DataFrame, vocabulary_file: str, piece_file: str) ->
         links, pairs = pd.factorize(pair)
         holders = pd.unique(text * len(pairs) + links) % max(len(pairs), 1)
         text_of_group = text_of_a[np.searchsorted(groups_a, np.arange(len(ends)))]
-        in_group = np.bincount(groups_b, minlength=len(ends))[groups_a]
+        in_group = links_in_groups(groups_a, groups_b, len(ends))
         count = lambda of, weights=None: np.bincount(of, weights, minlength=len(texts)).astype(np.int64)
         measured = [a.per_text, b.per_text, count(text_of_group), count(text), count(text_of_a, in_group)]
         digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in group_texts(a, b, groups_a, groups_b)]
@@ -308,7 +329,7 @@ def token_links(documents: DataFrame, vocabulary_file: str, piece_file: str, sha
             for row, text in enumerate(batch["text"]):
                 a, b = encode([text.as_py()])
                 ends, groups_a, groups_b = grouped(a, b)
-                parts = [group_links(groups_a, groups_b, len(ends))] if shared_groups else overlap_links(a.ends, b.ends, ends)
+                parts = group_links(groups_a, groups_b, len(ends)) if shared_groups else overlap_links(a.ends, b.ends, ends)
                 for x, y, *_ in parts:
                     doc_id = batch["doc_id"].take(pa.array(np.full(len(x), row)))
                     yield pa.RecordBatch.from_arrays([doc_id, *(pa.array(v, pa.int64()) for v in (x, y, a.ids[x], b.ids[y]))], ["doc_id", "a", "b", "a_id", "b_id"])

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,21 @@ def test_large_rows_are_read_back_a_few_at_a_time(spark):
     assert rows.count() == 100
 
 
+def test_group_links_are_entries_of_the_product(monkeypatch):
+    a, b = np.array([0, 0, 1, 2, 2, 2, 3]), np.array([0, 1, 1, 2, 2, 2, 3, 3])
+    expected = [(i, j) for i in range(len(a)) for j in range(len(b)) if a[i] == b[j]]
+    made = []
+    multiply = token_alignment.product
+    monkeypatch.setattr(token_alignment, "product", lambda *m: made.append(multiply(*m)) or made[-1])
+    for slab in (1 << 20, 5, 1):
+        monkeypatch.setattr(token_alignment, "SLAB", slab)
+        made.clear()
+        assert token_alignment.links_in_groups(a, b, 4).tolist() == [1, 1, 2, 3, 3, 3, 2]
+        assert sum(len(rows) for rows, *_ in made) == sum(n for n in (2, 2, 9, 2) if n <= slab)
+        parts = list(token_alignment.group_links(a, b, 4))
+        assert [(int(i), int(j)) for x, y in parts for i, j in zip(x, y)] == expected
+
+
 def test_token_alignment_matches_spans(spark, files):
     a, b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
     a.encode_special_tokens = True
