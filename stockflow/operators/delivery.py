@@ -120,13 +120,21 @@ def sheet_name(route_no: Column) -> Column:
     return F.concat(F.lit(SHEET_PREFIX), route_no.cast("string"), F.lit(SHEET_SUFFIX))
 
 
+def route_caption(route_no: Column) -> Column:
+    return F.concat(F.lit(ROUTE_CAPTION + "  "), route_no.cast("string"))
+
+
+def date_caption(delivery_date: Column) -> Column:
+    return F.concat(F.lit(DATE_CAPTION + "  "), F.date_format(delivery_date, "yyyy-MM-dd"))
+
+
 def sheet_captions(routes: DataFrame, delivery_date: Column) -> DataFrame:
     """Sheet name, route caption and date caption per route."""
     return routes.select(
         "route_no",
         sheet_name(F.col("route_no")).alias("sheet_name"),
-        F.concat(F.lit(ROUTE_CAPTION + "  "), F.col("route_no").cast("string")).alias("route_caption"),
-        F.concat(F.lit(DATE_CAPTION + "  "), F.date_format(delivery_date, "yyyy-MM-dd")).alias("date_caption"),
+        route_caption(F.col("route_no")).alias("route_caption"),
+        date_caption(delivery_date).alias("date_caption"),
     )
 
 
@@ -160,17 +168,10 @@ def sheet_lines(matrix: DataFrame, delivery_date: Column) -> DataFrame:
     lower = F.concat(fixed_lower, F.transform(tokens, lambda t: F.get(t, 0)), F.array(F.lit(TOTAL_LABEL)))
     upper = F.concat(fixed_upper, F.transform(tokens, lambda t: F.coalesce(F.get(t, 1), F.lit(""))), F.array(F.lit("")))
     heads = matrix.select("route_no", "destinations").dropDuplicates(["route_no"])
-    captions = sheet_captions(heads, delivery_date)
-    head_lines = heads.join(captions, "route_no").select(
-        "route_no",
-        F.array(
-            F.struct(F.lit(1).alias("line_no"), F.col("route_caption").alias("line")),
-            F.struct(F.lit(2).alias("line_no"), F.col("date_caption").alias("line")),
-            F.struct(F.lit(3).alias("line_no"), F.array_join(upper, "\t").alias("line")),
-            F.struct(F.lit(4).alias("line_no"), F.array_join(lower, "\t").alias("line")),
-        ).alias("l"),
-    ).select("route_no", F.explode("l").alias("l")).select("route_no", "l.line_no", "l.line")
-    order = Window.partitionBy("route_no").orderBy(F.col("item_seq").asc_nulls_last(), "item_id", "unit_id")
+    texts = F.array(
+        route_caption(F.col("route_no")), date_caption(delivery_date), F.array_join(upper, "\t"), F.array_join(lower, "\t")
+    )
+    head_lines = heads.select("route_no", F.posexplode(texts).alias("_head", "line"))
     values = F.transform("destinations", lambda d: F.coalesce(F.element_at("cells", d).cast("string"), F.lit("")))
     item_text = F.concat(
         F.array(F.coalesce(F.col("item_seq").cast("string"), F.lit("")), F.coalesce("item_name", F.lit("")),
@@ -178,7 +179,9 @@ def sheet_lines(matrix: DataFrame, delivery_date: Column) -> DataFrame:
         values,
         F.array(F.col("total").cast("string")),
     )
-    item_lines = matrix.select(
-        "route_no", (F.row_number().over(order) + 4).alias("line_no"), F.array_join(item_text, "\t").alias("line")
-    )
-    return head_lines.unionByName(item_lines)
+    item_lines = matrix.select("route_no", "item_seq", "item_id", "unit_id", F.array_join(item_text, "\t").alias("line"))
+    # Numbering finished lines of both kinds at once clusters them by route, as the export needs them.
+    order = [F.col("_head").asc_nulls_last(), F.col("item_seq").asc_nulls_last(), "item_id", "unit_id"]
+    number = F.row_number().over(Window.partitionBy("route_no").orderBy(*order))
+    lines = head_lines.unionByName(item_lines, allowMissingColumns=True)
+    return lines.select("route_no", number.alias("line_no"), "line")

@@ -8,7 +8,7 @@ destinations into columns; their number is bounded by the stops of one route.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,11 +165,16 @@ def export_route_sheets(spark: SparkSession, lines: DataFrame, target: str) -> D
     out = lines.repartition("route_no").sortWithinPartitions("route_no", "line_no")
     writer = out.select("route_no", "line").write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("route_no").text(target)
-    back = spark.read.schema("value string, route_no int").text(target)
-    back = back.withColumn("_pos", F.monotonically_increasing_id())
-    return layout.number_lines(back, ["route_no"], ["_pos"], "line_no").select(
-        "route_no", F.col("line_no").cast("int"), F.col("value").alias("line")
+    back = spark.read.schema("value string, route_no int").text(target).select(
+        "route_no", "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
+    # Each piece of a file is read in order by one task. So only the pieces are numbered on, and no line has to move.
+    pieces = back.groupBy("route_no", "_file", "_start").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("route_no").orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
+    placed = back.join(F.broadcast(pieces.select("_file", "_start", shift.alias("_shift"))), ["_file", "_start"])
+    return placed.select("route_no", (F.col("_pos") + F.col("_shift")).cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
 def export_route_sheets_job(spark: SparkSession, source: str, target: str | None = None,

@@ -62,6 +62,18 @@ def test_route_sheets_round_trip(spark, sf001, tmp_path):
     assert heads.filter(F.col("count") != 4).count() == 0
 
 
+def test_large_sheets_are_read_back_by_several_tasks(spark, tmp_path):
+    lines = spark.range(3000).selectExpr("int(id % 2) AS route_no", "int(id div 2) + 1 AS line_no", "concat('line ', id) AS line")
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        back = delivery.export_route_sheets(spark, lines, str(tmp_path / "sheets")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+    assert sorted(tuple(r)[:3] for r in back) == sorted(tuple(r) for r in lines.collect())
+    assert len({r["task"] for r in back if r["route_no"] == 0}) > 1
+
+
 def test_load_tables_registers_queryable_views(spark, sf001):
     report = {r["view_name"]: r["rows"] for r in masterdata.load_tables_job(spark, sf001).collect()}
     t = Tables(spark, sf001)
