@@ -9,7 +9,9 @@ rows are keyed by (movement_id, reason) the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import ingest as ig
@@ -37,19 +39,25 @@ def insert_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
         for column in partition_by:
             values = [r[0] for r in rows.select(column).distinct().collect()]
             current = current.filter(F.col(column).isin([v for v in values if v is not None]) | F.col(column).isNull())
-        rows = rows.join(current.select(*keys).distinct(), keys, "left_anti")
+        held = current.select(*[F.col(k).alias(f"_held_{k}") for k in keys]).distinct()
+        rows = rows.join(held, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys]), "left_anti")
     rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def ingest_movements(spark: SparkSession, movement: DataFrame, warehouse: DataFrame, material: DataFrame,
-                     target: str) -> DataFrame:
-    """Merge raw postings into ``target``/ledger and ``target``/quarantine; return the ledger."""
-    checked = ig.check_movements(movement, warehouse, material)
+def store_checked(spark: SparkSession, checked: DataFrame, target: str) -> None:
+    """Insert postings from ``check_movements`` into ``target``/ledger and ``target``/quarantine, each once."""
     accepted = checked.filter(F.col("reject_reason").isNull()).drop("reject_reason").dropDuplicates(["movement_id"])
     rejected = checked.filter(F.col("reject_reason").isNotNull()).dropDuplicates(["movement_id", "reject_reason"])
     insert_new(spark, rejected, f"{target}/quarantine", ["movement_id", "reject_reason"], ["reject_reason"])
     insert_new(spark, accepted, f"{target}/ledger", ["movement_id"], ["move_date"])
-    return spark.read.schema(accepted.schema).parquet(f"{target}/ledger").select(*ig.MOVEMENT_COLUMNS)
+
+
+def ingest_movements(spark: SparkSession, movement: DataFrame, warehouse: DataFrame, material: DataFrame,
+                     target: str) -> DataFrame:
+    """Merge raw postings into ``target``/ledger and ``target``/quarantine; return the ledger."""
+    checked = ig.check_movements(movement, warehouse, material)
+    store_checked(spark, checked, target)
+    return spark.read.schema(checked.drop("reject_reason").schema).parquet(f"{target}/ledger").select(*ig.MOVEMENT_COLUMNS)
 
 
 def ingest_movements_job(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

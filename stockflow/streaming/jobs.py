@@ -1,9 +1,9 @@
 """Structured Streaming jobs: running stock, daily outbound, ingest, purchase-line CDC and pick totals.
 
-Each job reads its fact table as a stream of files, de-duplicates re-sent
+Most jobs read their fact table as a stream of files, de-duplicate re-sent
 rows in the stream's state store (keyed by the business id, so copies that
-arrive in later batches are dropped too), aggregates with Spark's stateful
-aggregation in update mode and puts the changed keys into a keyed table with
+arrive in later batches are dropped too), aggregate with Spark's stateful
+aggregation in update mode and put the changed keys into a keyed table with
 ``foreachBatch``, which rewrites only the parts of the table that they touch.
 The checkpoint folder makes restarts resume from the last committed batch. A
 replayed batch puts the same totals in place again, so no posting is ever
@@ -21,7 +21,7 @@ from stockflow.functions.columns import QTY_SUM, QTY_TOTAL, is_outbound, signed
 from stockflow.operators import ingest as ig
 from stockflow.operators import picking as pk
 from stockflow.operators.clean import PLAN_KEY, PURCHASE_COLUMNS, current_purchase_lines
-from stockflow.plans.ingest import insert_new
+from stockflow.plans.ingest import store_checked
 from stockflow.session import run_dir
 from stockflow.sources.keyed import merge_by_key, read_keyed, upsert
 from stockflow.sources.streams import stream_table
@@ -113,31 +113,20 @@ def movement_ingest_stream(spark: SparkSession, source: str, target: str | None
     """Continuously load postings into the clean ledger and quarantine, exactly once per movement_id.
 
     Master tables are read as static frames. Each batch inserts only ids the
-    ledger does not hold yet, so a batch replayed after a failure adds nothing
-    it already wrote.
+    ledger does not hold yet. So neither a re-sent copy nor a batch replayed
+    after a failure adds anything, and no state store has to hold all ids.
     """
-    _prepare(spark)
     target = target or run_dir(spark, "movement_ingest_stream")
     t = Tables(spark, source)
-    checked = ig.check_movements(_postings(spark, source, max_files), t.warehouse, t.material)
-    ledger, quarantine = f"{target}/ledger", f"{target}/quarantine"
+    checked = ig.check_movements(stream_table(spark, source, "movement", max_files), t.warehouse, t.material)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        # The batch feeds two writes; keeping it avoids computing the micro-batch twice.
-        batch = batch.persist()
-        try:
-            accepted = batch.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-            rejected = batch.filter(F.col("reject_reason").isNotNull())
-            insert_new(s, rejected, quarantine, ["movement_id", "reject_reason"], ["reject_reason"])
-            insert_new(s, accepted, ledger, ["movement_id"], ["move_date"])
-        finally:
-            batch.unpersist()
+        store_checked(batch.sparkSession, batch, target)
 
     writer = checked.writeStream.foreachBatch(handle).option("checkpointLocation", f"{target}/checkpoint")
     writer.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
     schema = checked.drop("reject_reason").schema
-    return spark.read.schema(schema).parquet(ledger).select(
+    return spark.read.schema(schema).parquet(f"{target}/ledger").select(
         "movement_id", "org_id", "warehouse_id", "item_id", "move_date", "kind", "direction", "qty", "amount",
         "posted_at",
     )

@@ -51,6 +51,21 @@ def test_posting_streams_survive_batches_copies_and_restarts(spark, sf001, split
     assert _rows(rerun) == _rows(again)
 
 
+def test_ingest_stream_tells_copies_by_the_ledger(spark, split_source, tmp_path):
+    target, postings = tmp_path / "out", spark.read.parquet(f"{split_source}/movement.parquet")
+    # Made up: postings of an unknown kind, which are rejected.
+    bad = postings.limit(5).withColumn("movement_id", -F.col("movement_id") - 1).withColumn("kind", F.lit("unknown"))
+    bad.write.mode("append").parquet(f"{split_source}/movement.parquet")
+    once = _rows(jobs.movement_ingest_stream(spark, split_source, str(target), max_files=2))
+    assert spark.read.parquet(f"{target}/quarantine").count() == 5
+    resent = spark.read.parquet(f"{split_source}/movement.parquet").filter("kind = 'unknown'").unionByName(postings.limit(500))
+    resent.write.mode("append").parquet(f"{split_source}/movement.parquet")
+    assert _rows(jobs.movement_ingest_stream(spark, split_source, str(target))) == once
+    assert spark.read.parquet(f"{target}/quarantine").count() == 5
+    # No list of all ids grows beside the ledger.
+    assert not (target / "checkpoint" / "state").exists()
+
+
 def test_purchase_line_cdc_applies_any_order(spark, sf001, split_source, tmp_path):
     target = str(tmp_path / "cdc")
     out = jobs.purchase_line_cdc_stream(spark, split_source, target, max_files=1)
