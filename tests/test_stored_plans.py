@@ -129,6 +129,16 @@ def test_stock_is_valued_at_the_cost_of_its_receipt_days(spark):
     assert found == {"0-30": (4, 12, 0), "91-180": (10, 50, 0), "unaged": (3, 0, 3)}
 
 
+def test_valuing_stock_is_shared_among_all_shuffle_partitions(spark):
+    movement = spark.range(1000).selectExpr(
+        "id AS movement_id", "1L AS org_id", "1L AS warehouse_id", "id AS item_id", "DATE '2024-04-20' AS move_date", "'receipt' AS kind",
+        "1 AS direction", "CAST(2 AS DECIMAL(18,4)) AS qty", "CAST(6 AS DECIMAL(18,2)) AS amount",
+    )
+    tasks = stock_aging_value(movement.union(movement), "2024-04-30").groupBy(F.spark_partition_id()).agg(F.sum("qty"), F.sum("amount")).collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert (sum(t[1] for t in tasks), sum(t[2] for t in tasks)) == (2000, 6000)
+
+
 @pytest.mark.parametrize("basis", ["warehouse_code", "category_code"])
 def test_subtotals_by_another_basis_add_up_to_the_same_stock(spark, sf0001, basis):
     total = lambda df: df.filter("level = 'subtotal'").agg(F.sum("closing_qty"), F.sum("closing_amount")).first()
