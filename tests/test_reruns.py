@@ -108,6 +108,17 @@ def test_other_postings_with_the_number_of_an_excluded_transfer_stay(spark):
     assert [r.movement_id for r in kept.collect()] == [3]
 
 
+def test_copies_of_postings_are_removed_in_all_shuffle_partitions(spark):
+    movement = spark.range(1000).selectExpr(
+        "id AS movement_id", "'D' AS doc_no", "1 AS line_no", "1L AS org_id", "1L AS warehouse_id", "1L AS item_id", "DATE '2024-04-20' AS move_date",
+        "-1 AS direction", "CAST(1 AS DECIMAL(18,4)) AS qty", "CAST(NULL AS LONG) AS peer_warehouse_id", "'issue' AS kind",
+    )
+    kept = exclude_destinations(movement.union(movement), None, [])
+    tasks = kept.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert sum(t["count"] for t in tasks) == 1000
+
+
 def test_a_local_session_without_a_checkpoint_folder_stores_results(sf0001, tmp_path):
     (tmp_path / "spark-defaults.conf").write_text("")
     code = (
