@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import ROUND_HALF_UP, Decimal as D
 
 import pytest
@@ -171,6 +172,12 @@ def test_the_recalculated_sheet_equals_a_recalculated_plan(spark, sf0001, tmp_pa
     assert sorted(map(str, again.collect())) == sorted(map(str, found))
 
 
+def test_a_plan_removes_copies_of_postings_in_all_shuffle_partitions(spark, sf0001, capsys):
+    replenishment.build_inputs(Tables(spark, sf0001)).explain()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert re.search(rf"hashpartitioning\(movement_id#\d+L?, {partitions}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
 def test_a_refreshed_plan_recomputes_only_changed_keys(spark, sf0001, tmp_path):
     tables = Tables(spark, sf0001)
     last = {n: tables[n].agg(F.max(c)).first()[0] - dt.timedelta(hours=30) for n, c in replenishment.ARRIVED.items()}
