@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow import schemas
+from stockflow.operators import clean
 from stockflow.operators.delivery import route_destinations
 from stockflow.operators.stock_history import closing_stock, stock_aging_value, stock_on, summary_from_history
 from stockflow.plans import ledger, picking, replenishment
@@ -178,6 +179,17 @@ def test_a_plan_removes_copies_of_postings_in_all_shuffle_partitions(spark, sf00
     assert re.search(rf"hashpartitioning\(movement_id#\d+L?, {partitions}\), REPARTITION_BY_NUM", capsys.readouterr().out)
 
 
+def test_a_larger_ledger_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "movement")
+    spark.range(1000).selectExpr("id AS movement_id", "1L AS org_id").write.parquet(path)
+    size = sum(f.stat().st_size for f in (tmp_path / "movement").glob("*.parquet"))
+    monkeypatch.setattr(clean, "PARTITION_BYTES", size // 50)
+    once = clean.distinct_movements(spark.read.parquet(path), ["org_id"])
+    tasks = once.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 50 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(t["count"] for t in tasks) == 1000
+
+
 def test_a_refreshed_plan_recomputes_only_changed_keys(spark, sf0001, tmp_path):
     tables = Tables(spark, sf0001)
     last = {n: tables[n].agg(F.max(c)).first()[0] - dt.timedelta(hours=30) for n, c in replenishment.ARRIVED.items()}
