@@ -111,8 +111,10 @@ def exclude_destinations(movement: DataFrame, warehouse: DataFrame, codes) -> Da
             .select("doc_no")
             .distinct()
         )
+        # Hashing the few marked documents spares sorting all postings.
+        marked = marked.select(F.col("doc_no").alias("marked_doc")).hint("shuffle_hash")
         leg = (rows["doc_no"] == F.col("marked_doc")) & (canonical_kind(rows["kind"]) == "transfer")
-        rows = rows.join(marked.select(F.col("doc_no").alias("marked_doc")), leg, "left_anti")
+        rows = rows.join(marked, leg, "left_anti")
     return rows.select(*EXCLUDED_COLUMNS)
 
 

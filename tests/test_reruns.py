@@ -119,6 +119,19 @@ def test_copies_of_postings_are_removed_in_all_shuffle_partitions(spark):
     assert sum(t["count"] for t in tasks) == 1000
 
 
+def test_postings_are_not_sorted_to_leave_out_excluded_transfers(spark, capsys):
+    movement = spark.range(1000).selectExpr(
+        "id AS movement_id", "CAST(id DIV 2 AS STRING) AS doc_no", "1 AS line_no", "1L AS org_id", "1L AS warehouse_id", "1L AS item_id",
+        "DATE '2024-04-20' AS move_date", "-1 AS direction", "CAST(1 AS DECIMAL(18,4)) AS qty", "id % 10 AS peer_warehouse_id", "'transfer' AS kind",
+    )
+    warehouse = spark.createDataFrame([(9, "CK")], "warehouse_id long, warehouse_code string")
+    kept = exclude_destinations(movement, warehouse, ["CK"])
+    assert {r.movement_id % 10 for r in kept.collect()} == set(range(8))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [doc_no#" in plan and "Sort [doc_no#" not in plan
+
+
 def test_a_local_session_without_a_checkpoint_folder_stores_results(sf0001, tmp_path):
     (tmp_path / "spark-defaults.conf").write_text("")
     code = (
